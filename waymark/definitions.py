@@ -16,3 +16,7 @@ def definition(name: str, log: str = _EVENT_LOG) -> str:
     """A complete statement over views named like the input tables."""
     text = _FILES[log if name == _EVENT_LOG else name].read_text(encoding="utf-8")
     return re.sub(r"\{([a-z_]+)(?::([a-z_]+))?\}", lambda use: f"(\n{definition(use[1], use[2] or log)})", text)
+
+
+def is_defined(name: str) -> bool:
+    return name in _FILES

@@ -19,9 +19,9 @@ def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon
         return F.pow(F.sin(F.radians(degrees) * 0.5), 2.0)
 
     h = hav(lat2 - lat1) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * hav(lon2 - lon1)
-    # Floating-point error can push h out of [0, 1]. Both limits use greatest(), as least() would hide a NaN.
-    clamped = -F.greatest(-F.greatest(h, F.lit(0.0)), F.lit(-1.0))
-    return F.asin(F.sqrt(clamped)) * (2 * EARTH_RADIUS_KM)
+    # Floating-point error can push h just below 0, or just above 1 for antipodes.
+    antipodal = F.when(is_finite(lat1 + lon1 + lat2 + lon2), math.pi / 2).otherwise(math.nan)
+    return F.nanvl(F.asin(F.sqrt(F.abs(h))), antipodal) * (2 * EARTH_RADIUS_KM)
 
 
 def is_finite(*values: ColumnOrName) -> Column:
@@ -40,11 +40,6 @@ def cartesian_km(lat: ColumnOrName, lon: ColumnOrName) -> dict[str, Column]:
     return {"x": ring * F.cos(lam), "y": ring * F.sin(lam), "z": F.sin(phi) * EARTH_RADIUS_KM}
 
 
-def unit_vector(lat: float, lon: float) -> tuple[float, float, float]:
-    phi, lam = math.radians(lat), math.radians(lon)
-    return math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)
-
-
 def chord_km(arc_km: float) -> float:
     """Straight-line length of a great-circle arc."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))

@@ -1,25 +1,30 @@
 """Reverse geocoding: the nearest city of every point.
 
-A city list of checked, small size becomes part of the query, so points are geocoded as they are scanned, with no
-join and no shuffle. A longer list goes through the distributed nearest-neighbour join, with the same result.
+A city list of checked, small size becomes part of the query, along with a grid that names the few cities that can
+be nearest in each cell. Points are then geocoded as they are scanned, with no join and no shuffle. A longer list
+goes through the distributed nearest-neighbour join, with the same result.
 """
 
 import json
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from waymark.functions.geo import cartesian_km, haversine_km, unit_vector
+from waymark.functions.geo import haversine_km
 from waymark.operators.nearest import nearest_sites
 from waymark.operators.ranking import first_per_key
 from waymark.operators.skew import spread_join
 
-MAX_INLINE_CITIES = 400
-# Far above the floating-point error of a score. Cities that score this close are told apart by haversine.
-SCORE_MARGIN = 1e-9
+MAX_INLINE_CITIES = 1000
+GRID_SIDE = 64
+GRID_BORDER_DEGREES = 3.0
+# Far above the floating-point error of a dot product. Cities that score this close are told apart by haversine.
+SCORE_MARGIN = 1e-12
 _LABELS = ("city_id", "city_name", "timezone")
 _CITY_LIST = "array<struct<city_id: int, city_name: string, timezone: string, lat: double, lng: double>>"
+_POSITION_LIST = "array<struct<lat: double, lng: double>>"
 
 
 def nearest_city(
@@ -36,79 +41,101 @@ def nearest_city(
     if len(listed) > max_inline:
         placed = _search(points, cities, runner_up)
     else:
-        listed.sort(key=lambda city: [(value is not None, value) for value in (city.city_id, city.city_name)])
-        placed = _screen(points if listed else points.where(F.lit(False)), listed, "_first")
-        if runner_up:
-            placed = _screen(placed, listed, "_second", other_than="_first.city_id")
-    added = [*(f"_first.{name}" for name in _LABELS), "_first_km AS distance_km"]
+        placed = _look_up(points if listed else points.where("false"), listed, runner_up)
+    added = [*(f"_first.{name}" for name in _LABELS), _distance_to(F.col("_first")).alias("distance_km")]
     if runner_up:
-        added += ["_second.city_id AS second_city_id", "_second_km AS second_km"]
-    return placed.selectExpr(*(f"`{name}`" for name in points.columns), *added)
+        placed = placed.withColumn("_second", F.expr("get(filter(_ranked, c -> !(c.city_id <=> _first.city_id)), 0)"))
+        added += [F.col("_second.city_id").alias("second_city_id"), _distance_to(F.col("_second")).alias("second_km")]
+    return placed.select(*points.columns, *added)
 
 
-def _as_literal(cities: list[Row]) -> Column:
-    return F.from_json(F.lit(json.dumps([city.asDict() for city in cities])), _CITY_LIST)
+def _distance_to(city: Column) -> Column:
+    return haversine_km("lat", "lon", city["lat"], city["lng"])
 
 
-def _screen(points: DataFrame, cities: list[Row], name: str, other_than: str | None = None) -> DataFrame:
-    """Add the nearest city as struct ``name`` and its distance as ``<name>_km``, from a sorted list.
+def _literal(value: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
-    The nearest city is the one whose direction has the greatest dot product with the point: three multiplications
-    per city and no trigonometry. Only when that leaves no clear winner is every distance worked out.
-    """
-
-    def distance(city: Column) -> Column:
-        return haversine_km("lat", "lon", city["lat"], city["lng"])
 
-    def score(city: Row) -> str:
-        product = "_x * {!r}D + _y * {!r}D + _z * {!r}D".format(*unit_vector(city.lat, city.lng))
-        city_id = "NULL" if city.city_id is None else city.city_id
-        return f"IF({other_than} <=> {city_id}, double('-inf'), {product})" if other_than else product
+def _look_up(points: DataFrame, cities: list[Row], runner_up: bool) -> DataFrame:
+    """Add ``_ranked``, the cities that come into question, nearest first, and ``_first``, the head of that list."""
+    cities = sorted(cities, key=lambda city: [(value is not None, value) for value in (city.city_id, city.city_name)])
+    listed = _literal([city.asDict() for city in cities], _CITY_LIST)
+    positions = _literal([{"lat": city.lat, "lng": city.lng} for city in cities], _POSITION_LIST)
+    contenders = F.transform("_contenders", lambda index: F.get(listed, index))
+    ranked = F.sort_array(F.transform(contenders, lambda city: F.struct(_distance_to(city), city.alias("city"))))
+    # Nearly every cell has one or two contenders. Those are settled by compiled code; array functions are interpreted.
+    is_second = F.coalesce(_distance_to(F.col("_other")) < _distance_to(F.col("_one")), F.lit(False))
+    better = F.get(listed, F.get("_contenders", is_second.cast("int")))
+    return (
+        points.withColumn("_contenders", _contenders(cities, runner_up))
+        .withColumns(
+            {
+                "_one": F.get(positions, F.get("_contenders", 0)),
+                "_other": F.get(positions, F.get("_contenders", 1)),
+                "_ranked": ranked["city"],
+            }
+        )
+        .withColumn("_first", F.when(F.size("_contenders") <= 2, better).otherwise(F.get("_ranked", 0)))
+    )
 
-    allowed = _as_literal(cities)
-    if other_than:
-        allowed = F.filter(allowed, lambda city: ~city["city_id"].eqNullSafe(F.col(other_than)))
-    nearest = F.array_min(F.transform(allowed, lambda city: F.struct(distance(city), city.alias("city"))))["city"]
 
-    contenders = {}
-    for city in cities:
+def _contenders(cities: list[Row], runner_up: bool) -> Column:
+    """The indexes of the sorted cities that can be nearest, or runner-up, in a point's grid cell; off the grid, all."""
+    everyone = list(range(len(cities)))
+    distinct = {}
+    for index, city in enumerate(cities):
         if math.isfinite(city.lat) and math.isfinite(city.lng):
-            contenders.setdefault((city.lat, city.lng, city.city_id if other_than else None), city)
-    if contenders:
-        position = {f"_{axis}": F.coalesce(value, F.lit(math.nan)) for axis, value in cartesian_km("lat", "lon").items()}
-        points = (
-            points.withColumns(position)
-            .withColumn("_scores", F.expr(f"array({', '.join(map(score, contenders.values()))})"))
-            .withColumn("_best", F.array_max("_scores"))
-            .withColumn("_rest", F.expr("array_remove(_scores, _best)"))
-        )
-        is_clear = F.expr(f"size(_rest) = {len(contenders) - 1} AND array_max(_rest) < _best - {SCORE_MARGIN}D")
-        winner = F.get(_as_literal(list(contenders.values())), F.expr("int(array_position(_scores, _best)) - 1"))
-        nearest = F.when(is_clear, winner).otherwise(nearest)
-    return points.withColumn(name, nearest).withColumn(f"{name}_km", distance(F.col(name)))
+            distinct.setdefault((city.lat, city.lng, city.city_id if runner_up else None), index)
+    if not distinct:
+        return _literal(everyone, "array<int>")
+
+    indexes, positions = np.array(list(distinct.values())), np.array([key[:2] for key in distinct])
+    low = positions.clip(-180, 180).min(axis=0) - GRID_BORDER_DEGREES
+    step = (positions.clip(-180, 180).max(axis=0) + GRID_BORDER_DEGREES - low) / GRID_SIDE
+    centres = low + step * (np.indices((GRID_SIDE, GRID_SIDE)).reshape(2, -1).T + 0.5)
+    directions = _unit_vectors(positions)
+    scores = np.einsum("ci,ki->ck", _unit_vectors(centres), directions)
+    # The nearest city has the greatest dot product. Within a cell, one city's lead over another changes by at most
+    # the cell's radius times the distance between the two.
+    swing = np.radians(np.hypot(*step) / 2) * np.linalg.norm(directions[:, None] - directions, axis=2) + SCORE_MARGIN
+
+    def can_match(leader: np.ndarray) -> np.ndarray:
+        return np.take_along_axis(scores, leader[:, None], axis=1) - scores <= swing[leader]
+
+    first = scores.argmax(axis=1)
+    possible = can_match(first)
+    if runner_up:
+        ids = np.array([str(key[2]) for key in distinct])
+        if len(set(ids)) < 2:
+            return _literal(everyone, "array<int>")
+        possible |= can_match(np.where(ids == ids[first, None], -np.inf, scores).argmax(axis=1))
+
+    choices = {tuple(everyone): 0}
+    grid = [choices.setdefault(tuple(indexes[cell].tolist()), len(choices)) for cell in possible]
+    row, column = (f"((`{name}` - {start}D) / {size}D)" for name, start, size in zip(("lat", "lon"), low, step))
+    on_grid = " AND ".join(f"{place} >= 0 AND {place} < {GRID_SIDE}" for place in (row, column))
+    cell = F.expr(f"IF({on_grid}, int({row}) * {GRID_SIDE} + int({column}), {len(grid)})")
+    return F.get(_literal(list(choices), "array<array<int>>"), F.get(_literal([*grid, 0], "array<int>"), cell))
+
+
+def _unit_vectors(positions: np.ndarray) -> np.ndarray:
+    lat, lon = np.radians(positions).T
+    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
 
 def _search(points: DataFrame, cities: DataFrame, runner_up: bool) -> DataFrame:
-    """Add the same columns as both passes of ``_screen``, for a city list of any length."""
-    sites = cities.withColumnRenamed("lng", "lon").distinct()
+    """Add the same columns as ``_look_up``, for a city list of any length."""
+    sites = cities.distinct().select(F.struct("*").alias("city"), "lat", F.col("lng").alias("lon"))
     # Among this many nearest rows, two are bound to differ in id.
-    k = sites.groupBy("city_id").count().agg(F.max("count")).first()[0] + 1 if runner_up else 1
+    k = sites.groupBy("city.city_id").count().agg(F.max("count")).first()[0] + 1 if runner_up else 1
     found = (
         nearest_sites(points.select("lat", "lon").distinct(), sites, ["lat", "lon"], k)
         .groupBy("lat", "lon")
-        .agg(F.sort_array(F.collect_list(F.struct("distance_km", "site.*"))).alias("_found"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "site.city")))["city"].alias("_found"))
     )
     # Where no distance is a number, the lowest ids win.
     lowest = first_per_key(cities, ["city_id"], ["city_name"]).orderBy("city_id").limit(2).collect()
-    last_resort = F.transform(
-        _as_literal(lowest),
-        lambda city: F.struct(F.lit(math.nan).alias("distance_km"), *(city[name].alias(name) for name in _LABELS)),
-    )
-    ranked = F.concat(F.coalesce("_found", F.array()), last_resort)
-    others = F.filter(ranked, lambda city: ~city["city_id"].eqNullSafe(F.col("_first.city_id")))
-    return (
-        spread_join(points, found, ["lat", "lon"], "left")
-        .withColumn("_first", F.get(ranked, 0))
-        .withColumn("_second", F.get(others, 0))
-        .withColumns({"_first_km": F.col("_first.distance_km"), "_second_km": F.col("_second.distance_km")})
-    )
+    ranked = F.concat(F.coalesce("_found", F.array()), _literal([city.asDict() for city in lowest], _CITY_LIST))
+    placed = spread_join(points, found, ["lat", "lon"], "left").withColumn("_ranked", ranked)
+    return placed.withColumn("_first", F.get("_ranked", 0))
