@@ -177,5 +177,6 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
         (rng.choice([str(2**40 + number)] * 9 + ["x"]), rng.choice(["Hill", "Dale", None]), str(lat), str(lon))
         for number, (lat, lon) in enumerate(scattered_places(rng, 200))
     ]
-    lines = ["id;city;lat;lng", "", ";;;", '1;"Sydney; West";-33,9;151,19;extra', ";Perth;-32;115.9", "3;;-12;131", "8;Short"]
+    lines = ["id;city;lat;lng", "", ";;;", '1;"Sydney; West";-33,9;151,19;extra']
+    lines += [";Perth;-32;115.9", "3;;-12;131", "8;Short"]
     return write_folder(folder, events, new_events, AWKWARD_CITIES, [*localities, ("1", "Lost", "NaN", "0")], lines)

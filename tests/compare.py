@@ -59,7 +59,7 @@ def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
 
     extra = sorted((Counter(found) - Counter(expected)).elements(), key=exact_part_first)
     missing = sorted((Counter(expected) - Counter(found)).elements(), key=exact_part_first)
-    assert len(extra) == len(missing), f"{len(found)} rows, not {len(expected)}: extra {extra[:3]}, missing {missing[:3]}"
+    assert len(extra) == len(missing), f"extra {extra[:3]}, missing {missing[:3]}"
     for one, other in zip(extra, missing):
         assert all(map(close, one, other)), f"found {one}, expected {other}"
 

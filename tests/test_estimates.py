@@ -67,6 +67,8 @@ def test_sketches_stay_accurate_beyond_their_capacity(spark):
     overlap = estimates.zone_overlap(members.toDF("user_id", "city_id"))
     assert_estimates(rows_of(overlap), [(1, 2, 100_000), (1, 3, 15_000), (2, 3, 5_000)], 0.1, 0)
 
-    daily = members.toDF("user_id", "zone_id").selectExpr("*", "DATE '2024-01-01' + pmod(hash(*), 9) AS day", "1 AS events")
+    daily = members.toDF("user_id", "zone_id").selectExpr(
+        "*", "DATE '2024-01-01' + pmod(hash(*), 9) AS day", "1 AS events"
+    )
     totals = estimates.roll_up_zone_users(estimates.zone_day_summaries(daily)).where("month_start IS NULL")
     assert_estimates(rows_of(totals, "zone_id", "users"), [(None, 3e5), (1, 3e5), (2, 1e5), (3, 15e3)], 0.05, 0)

@@ -46,7 +46,8 @@ def exact_page_rank(arcs) -> dict[str, float]:
     for src, dst in arcs:
         links[index[dst], index[src]] = 1
     links[:, links.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * links / links.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+    links /= links.sum(axis=0)
+    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * links, np.full(len(index), 0.15 / len(index)))
     return dict(zip(index, scores))
 
 
@@ -116,7 +117,7 @@ def test_components_when_no_task_sees_more_than_a_few_edges(spark):
     neighbours = neighbours_of(edges)
     groups = {node: distances_from(node, neighbours) for node in neighbours}
     expected = sorted((node, min(group), len(group)) for node, group in groups.items())
-    assert rows_of(graphs.connected_components(frame(session, edges, EDGES))) == expected
+    assert rows_of(graphs.connected_components(frame(session, edges, EDGES), arcs_per_merge=80)) == expected
 
 
 def test_triangle_counts(spark):

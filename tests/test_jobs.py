@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import DARWIN, PERTH, START, day, event, message, reaction, subscription, write_events
+from tests.builders import DARWIN, PERTH, RAW_CITIES, START, day, event, message, reaction, subscription, write_events
 from tests.compare import rows_of
 from waymark import cli
 from waymark.marts import zones
@@ -35,7 +35,7 @@ def events(tmp_path):
 
 @pytest.fixture
 def cities(tmp_path):
-    (tmp_path / "cities.csv").write_text("id;city;lat;lng\n1;Sydney;-33,9;151,2\n2;Perth;-32;115,9\n3;Darwin;-12,5;130,8\n")
+    (tmp_path / "cities.csv").write_text("\n".join(["id;city;lat;lng", *map(";".join, RAW_CITIES)]))
     return f"{tmp_path}/cities.csv"
 
 
@@ -60,7 +60,8 @@ def test_enrichment_stores_in_time_order_and_reports_its_counts(spark, events, c
     caplog.set_level(logging.INFO, "waymark")
     jobs.build_enriched(spark, events, cities, output)
     stored = [row for path in part_files(output) for row in pq.read_table(path).to_pylist()]
-    assert [(row["message_id"], row["timezone"][10:]) for row in stored] == [("11", "Perth"), ("10", "Sydney"), ("9", "Sydney")]
+    assert [row["message_id"] for row in stored] == ["11", "10", "9"]
+    assert [row["timezone"] for row in stored] == ["Australia/Perth", "Australia/Sydney", "Australia/Sydney"]
     assert "4 located messages, 1 of them without a readable time" in caplog.text
 
 

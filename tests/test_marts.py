@@ -65,7 +65,7 @@ def test_home_city_rules(spark):
     messages = enriched(spark, log)
 
     def homes(**rule):
-        return {int(user): city for user, city in rows_of(users.home_city(messages, **rule), "user_id", "home_city_name")}
+        return {int(home.user_id): home.home_city_name for home in users.home_city(messages, **rule).collect()}
 
     strict = {just_enough: "Sydney", arrived_on_first_day: "Perth", moved: "Perth"}
     assert homes(max_gap_days=1) == strict

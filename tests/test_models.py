@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -9,16 +10,42 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import PERTH, SYDNEY, day, enriched, event_log, frame, haversine, message, subscription, write_folder
+from tests import builders
+from tests.builders import PERTH, SYDNEY, day, enriched, event_log, frame, haversine, message, subscription
 from tests.compare import assert_same_rows, in_order, rows_of, sql_rows
 from waymark.models import accounts, channels, queries
+from waymark.session import run_together
+
+# The column of each model's result that comes from the next delivery.
+OUTCOMES = {
+    "learned_zone_centres": None,
+    "user_segments": None,
+    "channel_suggestions": "joined",
+    "contact_likelihood": "contacted",
+    "user_churn": "churned",
+    "zone_message_forecast": "actual",
+    "next_city": "actual_city_id",
+}
+
+
+def run_models(spark, folder, with_outcomes: bool = True) -> dict[str, list[tuple]]:
+    def rows(name: str) -> list[tuple]:
+        result = getattr(queries, name)(spark, str(folder))
+        return rows_of(result, *(column for column in result.columns if with_outcomes or column != OUTCOMES[name]))
+
+    return dict(zip(OUTCOMES, run_together(spark, *(partial(rows, name) for name in OUTCOMES))))
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def folder(data_root):
     return f"{data_root}/sf0.1"
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_models(spark, folder)
+
+
 def share_ranked_right(rows: list[tuple]) -> float:
     """The area under the ROC curve of rows that end in a score and an outcome."""
     scores, happened = pd.Series([row[-2] for row in rows]), np.array([row[-1] for row in rows])
@@ -26,14 +53,14 @@ def share_ranked_right(rows: list[tuple]) -> float:
     return (scores.rank()[happened].mean() - (happened.sum() + 1) / 2) / (~happened).sum()
 
 
-def test_learned_centres_fit_users_better_than_the_cities(spark, folder):
+def test_learned_centres_fit_users_better_than_the_cities(results, folder):
     points = sql_rows(
         folder,
         """SELECT a.lat, a.lon, min({haversine_km}) AS km
            FROM {latest_positions} a, (SELECT lat, lng AS lon FROM {city_dimension}) b
            GROUP BY a.user_id, a.lat, a.lon HAVING km <= 500""",
     )
-    centres, assigned = rows_of(queries.learned_zone_centres(spark, folder)), defaultdict(list)
+    centres, assigned = results["learned_zone_centres"], defaultdict(list)
     for *place, _ in points:
         km, centre = min((haversine(place, centre[1:3]), centre[:3]) for centre in centres)
         assigned[centre].append(km**2)
@@ -42,12 +69,13 @@ def test_learned_centres_fit_users_better_than_the_cities(spark, folder):
     assert sum(centre[-1] for centre in centres) <= 0.8 * sum(km**2 for *_, km in points)
 
 
-def test_segments_explain_most_of_the_variance(spark, folder):
-    found = rows_of(queries.user_segments(spark, folder))
+def test_segments_explain_most_of_the_variance(results, folder):
+    found = results["user_segments"]
     counts = sql_rows(
         folder,
         """SELECT user_id, count(*) FILTER (event_type = 'message'), count(*) FILTER (event_type = 'reaction'),
-                  count(*) FILTER (event_type = 'subscription'), count(DISTINCT event_time::DATE), count(DISTINCT zone_id)
+                  count(*) FILTER (event_type = 'subscription'),
+                  count(DISTINCT event_time::DATE), count(DISTINCT zone_id)
            FROM {activity_log} GROUP BY ALL""",
     )
     assert [row[:-1] for row in found] == in_order(counts)
@@ -57,12 +85,12 @@ def test_segments_explain_most_of_the_variance(spark, folder):
     assert ((features - features.groupby(np.array(segments)).transform("mean")) ** 2).mean(axis=None) <= 0.45
 
 
-def test_channel_suggestions_beat_the_largest_channels(spark, folder):
+def test_channel_suggestions_beat_the_largest_channels(results, folder):
     members = set(sql_rows(folder, "SELECT user_id, channel_id FROM {channel_memberships}"))
     later = set(sql_rows(folder, "SELECT user_id, channel_id FROM {channel_memberships:next_delivery}"))
     sizes, lists = Counter(channel for _, channel in members), defaultdict(list)
     largest = sorted(sizes, key=lambda channel: (-sizes[channel], channel))
-    for user, rank, channel, score, joined in rows_of(queries.channel_suggestions(spark, folder)):
+    for user, rank, channel, score, joined in results["channel_suggestions"]:
         assert (user, channel) not in members and joined == ((user, channel) in later)
         lists[user].append((rank, channel, score, joined))
     assert lists.keys() == {user for user, _ in members}
@@ -81,8 +109,8 @@ def test_a_user_with_nearly_every_channel_gets_all_that_are_left(spark):
     assert rows_of(found.groupBy("user_id").count()) == [("most", 3), ("one", 10)]
 
 
-def test_contacted_pairs_score_higher(spark, folder):
-    found = rows_of(queries.contact_likelihood(spark, folder))
+def test_contacted_pairs_score_higher(results, folder):
+    found = results["contact_likelihood"]
     expected = sql_rows(
         folder,
         """SELECT user_left, user_right, two_way IS NOT NULL
@@ -92,8 +120,8 @@ def test_contacted_pairs_score_higher(spark, folder):
     assert share_ranked_right(found) >= 0.6
 
 
-def test_churned_users_score_higher(spark, folder):
-    found = rows_of(queries.user_churn(spark, folder))
+def test_churned_users_score_higher(results, folder):
+    found = results["user_churn"]
     expected = sql_rows(
         folder,
         """SELECT user_id, max(event_time) AS last_time, user_id NOT IN (
@@ -106,12 +134,13 @@ def test_churned_users_score_higher(spark, folder):
     assert share_ranked_right(found) >= 0.7
 
 
-def test_the_forecast_beats_the_flat_baseline(spark, folder):
-    found = rows_of(queries.zone_message_forecast(spark, folder))
+def test_the_forecast_beats_the_flat_baseline(results, folder):
+    found = results["zone_message_forecast"]
     expected = sql_rows(
         folder,
         """SELECT city_id, day, baseline, count(event_time)
-           FROM (SELECT city_id, count(*) FILTER (event_time >= '2024-12-09' AND event_time < '2025-01-06') / 28 AS baseline
+           FROM (SELECT city_id,
+                        count(*) FILTER (event_time >= '2024-12-09' AND event_time < '2025-01-06') / 28 AS baseline
                  FROM {enriched_messages} WHERE city_id IS NOT NULL GROUP BY ALL)
            CROSS JOIN (SELECT DATE '2025-01-06' + n::INT AS day FROM range(28) days(n))
            LEFT JOIN (SELECT *, event_time::DATE AS day FROM {enriched_messages:next_delivery}) USING (city_id, day)
@@ -122,8 +151,8 @@ def test_the_forecast_beats_the_flat_baseline(spark, folder):
     assert (forecast >= 0).all() and abs(forecast - actual).sum() < abs(baseline - actual).sum()
 
 
-def test_the_next_city_is_often_right(spark, folder):
-    found = rows_of(queries.next_city(spark, folder))
+def test_the_next_city_is_often_right(results, folder):
+    found = results["next_city"]
     expected = sql_rows(
         folder,
         """SELECT a.user_id, a.city_id, first(b.city_id ORDER BY b.n)
@@ -153,31 +182,24 @@ def test_one_sign_alone_flags_nobody_and_flagged_accounts_can_be_left_out(spark)
     assert accounts.without_accounts(event_log(spark, log), screened.where("is_automated")).count() == len(log) - 300
 
 
-# The column of each model's result that comes from the next delivery.
-OUTCOMES = {
-    "learned_zone_centres": None,
-    "user_segments": None,
-    "channel_suggestions": "joined",
-    "contact_likelihood": "contacted",
-    "user_churn": "churned",
-    "zone_message_forecast": "actual",
-    "next_city": "actual_city_id",
-}
-
-
-@pytest.mark.parametrize("name", OUTCOMES)
-def test_predictions_depend_neither_on_row_order_nor_on_the_next_delivery(spark, awkward_dir, tmp_path, name):
+def test_predictions_depend_neither_on_row_order_nor_on_the_next_delivery(spark, large_spark, awkward_dir, tmp_path):
     for path in Path(awkward_dir).iterdir():
         rows = pq.read_table(path)
         pq.write_table(rows[:0] if path.stem == "geo_events_new" else rows[::-1], tmp_path / path.name)
-    found, again = (getattr(queries, name)(spark, str(data)) for data in (awkward_dir, tmp_path))
-    columns = [column for column in found.columns if column != OUTCOMES[name]]
-    predictions = rows_of(found, *columns)
-    assert predictions and not {None, "NaN", math.inf} & {value for row in predictions for value in row}
-    assert_same_rows(rows_of(again, *columns), predictions)
+    again = run_models(large_spark, tmp_path, with_outcomes=False)
+    for name, predictions in run_models(spark, awkward_dir, with_outcomes=False).items():
+        assert predictions and not {None, "NaN", math.inf} & {value for row in predictions for value in row}, name
+        assert_same_rows(again[name], predictions)
 
 
-@pytest.mark.parametrize(("name", "rows"), zip(OUTCOMES, (1, 2, 0, 1, 2, 28, 2)))
-def test_models_answer_even_with_nothing_to_learn_from(spark, tmp_path, name, rows):
+def test_models_answer_even_with_nothing_to_learn_from(spark, tmp_path):
     log = [row for user in (1, 2) for row in (message(user, day(365)), subscription(user, 5, day(365)))]
-    assert getattr(queries, name)(spark, write_folder(tmp_path, log)).count() == rows
+    assert {name: len(rows) for name, rows in run_models(spark, builders.write_folder(tmp_path, log)).items()} == {
+        "learned_zone_centres": 1,
+        "user_segments": 2,
+        "channel_suggestions": 0,
+        "contact_likelihood": 1,
+        "user_churn": 2,
+        "zone_message_forecast": 28,
+        "next_city": 2,
+    }

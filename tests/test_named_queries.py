@@ -1,4 +1,8 @@
-"""Every named query against its plain SQL definition: on sample data, on an awkward log, and on no events at all."""
+"""Every named query against its plain SQL definition: on an awkward log, on sample data, and on no events at all.
+
+The awkward log runs without broadcasts, as on a cluster. On the other two, all but the stored jobs are marked
+``exhaustive``.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,6 +12,7 @@ from tests.builders import write_folder
 from tests.compare import assert_matches_sql
 from waymark.catalog import QUERIES
 from waymark.definitions import definition, is_defined
+from waymark.plans import queries as stored_jobs
 
 # Queries whose definition is named for its result, where that differs from the query's name.
 DEFINED_AS = {
@@ -21,14 +26,14 @@ DEFINED_AS = {
 }
 DEFINITIONS = {name: DEFINED_AS.get(name, name.removeprefix("stream_")) for name in QUERIES}
 CASES = [
-    (name, data)
-    for data in ("sample", "awkward", "empty")
+    pytest.param(name, data, marks=[] if data == "awkward" or hasattr(stored_jobs, name) else pytest.mark.exhaustive)
+    for data in ("awkward", "sample", "empty")
     for name in QUERIES
     if data == "empty" or is_defined(DEFINITIONS[name])
 ]
 
 
-def check(spark, name: str, folder: str) -> None:
+def check(name: str, spark, folder: str) -> None:
     result = QUERIES[name](spark, folder)
     if is_defined(DEFINITIONS[name]):
         assert_matches_sql(result, folder, definition(DEFINITIONS[name]))
@@ -37,19 +42,17 @@ def check(spark, name: str, folder: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory):
-    """The selected cases, started several at a time, because on small tables a query mostly waits for its planning."""
-    folders = {
-        "sample": f"{data_root}/sf0.01",
-        "awkward": awkward_dir,
-        "empty": write_folder(tmp_path_factory.mktemp("empty")),
+def outcomes(request, spark, large_spark, data_root, awkward_dir, tmp_path_factory):
+    """The selected cases, started several at a time, since on small tables a query mostly waits for its planning."""
+    inputs = {
+        "awkward": (large_spark, awkward_dir),
+        "sample": (spark, f"{data_root}/sf0.01"),
+        "empty": (spark, write_folder(tmp_path_factory.mktemp("empty"))),
     }
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["name"], case["data"]) for case in selected]
     with ThreadPoolExecutor(6) as pool:
-        yield {
-            (case["name"], case["data"]): pool.submit(check, spark, case["name"], folders[case["data"]])
-            for case in selected
-        }
+        yield {(name, data): pool.submit(check, name, *inputs[data]) for name, data in cases}
         pool.shutdown(cancel_futures=True)
 
 

@@ -10,11 +10,8 @@ from waymark.marts import enrichment, friends, users, zones
 
 
 @pytest.fixture
-def data(spark, awkward_dir):
-    """A session that plans as if every table were too large to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return Dataset(session, awkward_dir)
+def data(large_spark, awkward_dir):
+    return Dataset(large_spark, awkward_dir)
 
 
 @pytest.fixture
@@ -54,8 +51,9 @@ def test_the_graphs_read_two_payload_fields_each(data, plan_of):
 
 def test_the_marts_use_neither_python_nor_cross_joins(data, plan_of):
     messages, events = data.stored_messages, data.events
-    for mart in (users.user_mart(messages), zones.zone_mart(messages, events), friends.recommend_friends(messages, events)):
-        assert not [step for step in operators(plan_of(mart)) if re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", step)]
+    marts = users.user_mart(messages), zones.zone_mart(messages, events), friends.recommend_friends(messages, events)
+    for mart in marts:
+        assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", " ".join(operators(plan_of(mart))))
 
 
 @pytest.mark.parametrize("build", [users.city_visits, users.travel_history, users.city_stays, mobility.hops])

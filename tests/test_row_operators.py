@@ -20,7 +20,8 @@ def timeline_rows(seed: int, size: int = 500) -> list[tuple]:
     """Sorted rows of a hot key and several sparse ones, with crowded, single-row and empty hours, and equal times."""
     rng = random.Random(seed)
     keys = ["hot"] * 6 + ["a", "b", "c", "d"]
-    times = [START + timedelta(hours=int(rng.expovariate(0.15)), minutes=rng.choice([0, 0, 30, 59])) for _ in range(size)]
+    hours = [int(rng.expovariate(0.15)) for _ in range(size)]
+    times = [START + timedelta(hours=hour, minutes=rng.choice([0, 0, 30, 59])) for hour in hours]
     return sorted((rng.choice(keys), time, number, rng.choice([1, 1, 1, 2, None])) for number, time in enumerate(times))
 
 
@@ -67,19 +68,21 @@ def test_as_of_join_takes_the_last_fact_at_or_before(spark):
 
 
 @pytest.fixture
-def skewed(spark):
+def skewed(large_spark):
     rows = [("hot", number % 150) for number in range(300)] + [("cold", 1), ("lone", 2), (None, 3), (None, 3)]
-    return frame(spark, rows, "key string, n int")
+    return frame(large_spark, rows, "key string, n int")
 
 
 @pytest.fixture
-def lookup(spark):
-    return frame(spark, [("hot", 1), ("hot", 2), ("cold", 3), ("unused", 4), (None, 5)], "key string, value int")
+def lookup(large_spark):
+    rows = [("hot", 1), ("hot", 2), ("cold", 3), ("unused", 4), (None, 5)]
+    return frame(large_spark, rows, "key string, value int")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(skewed, lookup, how):
-    assert rows_of(spread_join(skewed, lookup, ["key"], how, rows_per_block=1)) == rows_of(skewed.join(lookup, "key", how))
+    found = spread_join(skewed, lookup, ["key"], how, rows_per_block=1)
+    assert rows_of(found) == rows_of(skewed.join(lookup, "key", how))
 
 
 def test_block_join_and_spread_table_equal_a_plain_join(skewed, lookup):

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import AWKWARD_CITIES, event_log, frame, message, write_events
 from tests.compare import in_order, rows_of
+from waymark.sources import files
 from waymark.sources.changelog import ADDED, ChangeLog, difference, signed
 from waymark.sources.cities import read_cities, read_city_text, write_city_text
 from waymark.sources.events import read_events, typed_events
 from waymark.sources.schemas import INT, RAW_PLACES, STRING, SchemaError, schema_of
-from waymark.sources.scratch import scratch_root, stage
+from waymark.sources.scratch import scratch_root, scratch_scope, stage, stage_together
 from waymark.sources.snapshots import write_snapshot
 
 
@@ -26,12 +27,14 @@ def test_a_partitioned_log_with_text_ids_extra_fields_and_no_load_date_is_accept
     log = event_log(spark, [message(1)]).withColumn("event", payload).drop("load_date")
     log.write.partitionBy("event_type").parquet(f"{tmp_path}/log")
     typed = typed_events(read_events(spark, f"{tmp_path}/log"))
-    assert rows_of(typed, "event_type", "user_id", "load_date") == [("message", "anna", None)]
+    assert rows_of(typed, "event_type", "user_id") == [("message", "anna")]
+    assert "load_date" not in typed.columns
 
 
 def test_a_malformed_city_file_gives_its_usable_lines(spark, tmp_path):
     # The faulty lines are made up for this test.
-    lines = ["id;city;lat;lng", "", '1;"Perth";-32,0;115,9;extra', 'x;" A; B ";1.5;2', "1.5;;3;4", "4;Short;1", '5;"Open;1']
+    lines = ["id;city;lat;lng", "", '1;"Perth";-32,0;115,9;extra', 'x;" A; B ";1.5;2', "1.5;;3;4"]
+    lines += ["4;Short;1", '5;"Open;1']
     (tmp_path / "cities.csv").write_text("\r\n".join(lines))
     assert rows_of(read_cities(spark, f"{tmp_path}/cities.csv")) == [
         (None, None, 3.0, 4.0, "Australia/Sydney"),
@@ -62,6 +65,14 @@ def test_staged_rows_go_to_the_configured_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    outside = stage(spark.range(3))
+    with scratch_scope(spark):
+        inside = [path for table in stage_together(spark.range(1), spark.range(2)) for path in table.inputFiles()]
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -40,8 +40,8 @@ def test_distance_join_finds_each_close_pair_once(spark, radius_km):
 
 
 def test_distance_join_is_exact_at_the_limit_and_in_a_crowd(spark):
-    crowd = [(0.0, 0.0)] * 600
-    found = distance_join(frame(spark, numbered([(0.00899, 0.0), (0.009, 0.0)]), POINTS), frame(spark, numbered(crowd), POINTS), 1.0)
+    crowd = frame(spark, numbered([(0.0, 0.0)] * 600), POINTS)
+    found = distance_join(frame(spark, numbered([(0.00899, 0.0), (0.009, 0.0)]), POINTS), crowd, 1.0)
     assert rows_of(found, "id_left", "id_right") == [(0, number) for number in range(600)]
 
 
@@ -99,7 +99,7 @@ def test_nearest_city_equals_brute_force_for_short_and_long_lists(spark, kind, m
 @pytest.mark.parametrize("max_inline", [MAX_INLINE_CITIES, 0])
 def test_a_point_midway_goes_to_the_lower_city_id(spark, max_inline):
     points = frame(spark, [(0, 20.0, 10.0), (1, 20.0, 12.0)], POINTS)
-    cities = frame(spark, [(9, "a", 20.0, 9.0, "UTC"), (10, "b", 20.0, 11.0, "UTC"), (2, "c", 20.0, 13.0, "UTC")], CITIES)
+    cities = frame(spark, [(n, "a", 20.0, lng, "UTC") for n, lng in ((9, 9.0), (10, 11.0), (2, 13.0))], CITIES)
     assert rows_of(nearest_city(points, cities, max_inline=max_inline), "id", "city_id") == [(0, 9), (1, 2)]
     assert nearest_city(points, cities.limit(0), max_inline=max_inline).isEmpty()
 
@@ -117,9 +117,7 @@ def test_density_clusters_equal_brute_force(spark):
             if point not in cluster:
                 cluster[point] = start
                 waiting += near[point] if len(near[point]) >= 4 else []
-    expected = [
-        (point, "core" if len(others) >= 4 else "border" if point in cluster else "noise", cluster.get(point), len(others))
-        for point, others in near.items()
-    ]
+    roles = {point: "core" if len(near[point]) >= 4 else "border" for point in cluster}
+    expected = [(point, roles.get(point, "noise"), cluster.get(point), len(others)) for point, others in near.items()]
     assert {role for _, role, *_ in expected} == {"core", "border", "noise"}
     assert rows_of(density_clusters(frame(spark, [*rows, (-1, *BROKEN[0])], POINTS), "id", 1.0, 4)) == expected

@@ -1,13 +1,13 @@
 """How users move, from their enriched messages in message order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.clock import month_start, seconds_between
 from waymark.functions.columns import sum_of
 from waymark.functions.geo import cartesian_km, haversine_km, is_finite
 from waymark.marts.enrichment import MESSAGE_ORDER
-from waymark.marts.users import HOME_DAYS, STAY, home_city, opens_visit, stay_days
+from waymark.marts.users import HOME_DAYS, STAY, arrivals, home_city, stay_days
 from waymark.operators.ranking import cumulative_histogram, percentile_of
 from waymark.operators.skew import spread_join
 from waymark.operators.timeline import number_runs, with_previous
@@ -32,16 +32,6 @@ def home_city_history(messages: DataFrame, min_days: int = HOME_DAYS) -> DataFra
     )
 
 
-def arrivals(messages: DataFrame) -> DataFrame:
-    """The messages that open a visit, with ``departed_at``, the time of the last message of the visit before."""
-    trail = messages.select("user_id", *MESSAGE_ORDER, "city_id", "city_name")
-    return (
-        with_previous(trail, "user_id", MESSAGE_ORDER, ["event_time", "city_name"])
-        .where(opens_visit(F.col("previous.city_name"), F.col("city_name")))
-        .select(*trail.columns, F.col("previous.event_time").alias("departed_at"))
-    )
-
-
 def city_flows(messages: DataFrame) -> DataFrame:
     """Monthly origin-destination matrix: moves, travellers and the exact median time between the two cities."""
     flow = ["month_start", "from_city_id", "to_city_id"]
@@ -136,7 +126,7 @@ def user_mobility(messages: DataFrame) -> DataFrame:
     )
 
 
-def is_impossible(min_km: float = MIN_JUMP_KM, max_kmh: float = MAX_SPEED_KMH):
+def is_impossible(min_km: float = MIN_JUMP_KM, max_kmh: float = MAX_SPEED_KMH) -> Column:
     return (F.col("distance_km") > min_km) & (F.col("distance_km") * 3600 > F.col("seconds") * max_kmh)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waymark.marts.friends import PAIR, exclude_contacts
 from waymark.marts.users import latest_zones
 from waymark.operators import graphs, sets, walks
+from waymark.operators.skew import splittable
 from waymark.sources.scratch import stage
 
 
@@ -23,7 +24,7 @@ def channels_by_user(members: DataFrame) -> DataFrame:
 
 def channel_overlap(members: DataFrame) -> DataFrame:
     """Related channels: pairs with at least two members in common, with their sizes and Jaccard similarity."""
-    sizes = members.groupBy("channel_id").count().hint("rebalance")
+    sizes = splittable(members.groupBy("channel_id").count())
     return (
         sets.overlapping_pairs(members.selectExpr("channel_id AS owner", "user_id AS element"))
         .toDF("channel_left", "channel_right", "shared_members")
@@ -36,7 +37,8 @@ def channel_overlap(members: DataFrame) -> DataFrame:
 
 def similar_subscribers(members: DataFrame, threshold: float = 0.5, min_channels: int = 5) -> DataFrame:
     """Pairs of users whose sets of channels are much alike. No qualifying pair is missed."""
-    return sets.similar_pairs(channels_by_user(members), threshold, min_channels).toDF(*PAIR, "shared_channels", "jaccard")
+    pairs = sets.similar_pairs(channels_by_user(members), threshold, min_channels)
+    return pairs.toDF(*PAIR, "shared_channels", "jaccard")
 
 
 def friends_of_friends(contacts: DataFrame, members: DataFrame) -> DataFrame:
@@ -60,7 +62,8 @@ def contact_components(contacts: DataFrame) -> DataFrame:
     """Groups of users linked by chains of friends. A user with only one-way contacts is a group alone."""
     # A friendship links its users; a one-way contact only makes each of them known, through a loop.
     edges = contacts.selectExpr(
-        "stack(2, user_left, IF(two_way, user_right, user_left), IF(two_way, NULL, user_right), user_right) AS (src, dst)"
+        """stack(2, user_left, IF(two_way, user_right, user_left),
+                    IF(two_way, NULL, user_right), user_right) AS (src, dst)"""
     )
     components = graphs.connected_components(edges.where("src IS NOT NULL").distinct())
     return components.toDF("user_id", "component_id", "component_size")

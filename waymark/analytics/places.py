@@ -44,26 +44,31 @@ def user_encounters(messages: DataFrame, radius_km: float = RADIUS_KM, max_secon
     grid cell and time slot, and only then their messages. A busy account's messages never meet each other.
     """
     reach = proximity.reach_km(radius_km)
-    edge, slot_seconds, place = 4 * reach, 2 * max(max_seconds, 1), [*proximity.CELL, "slot"]
+    # Cells and slots several times the search range keep the copies of a message to two or three.
+    edge, slot_seconds = 6 * reach, 3 * max(max_seconds, 1)
     points = messages.selectExpr(
         "user_id AS user", "unix_seconds(event_time) AS second", "lat_msg AS lat", "lon_msg AS lon"
     )
     sightings = proximity.in_space(stage(points.groupBy(*points.columns).count()))
 
-    slot, last_slot = (F.floor((F.col("second") + ahead) / slot_seconds) for ahead in (0, max_seconds))
-    later = proximity.in_own_cell(sightings, edge).withColumn("slot", slot)
-    earlier = proximity.in_reached_cells(sightings.withColumn("slot", F.explode(F.sequence(slot, last_slot))), edge, reach)
-    around = later.groupBy(*place, F.col("user").alias("user_right")).agg(
+    def in_slots(rows: DataFrame, seconds_ahead: int) -> DataFrame:
+        first, last = (F.floor((F.col("second") + ahead) / slot_seconds) for ahead in (0, seconds_ahead))
+        slotted = rows.withColumn("slot", F.explode(F.sequence(first, last)))
+        return slotted.withColumn("cell", F.xxhash64("cell", "slot")).drop("slot")
+
+    earlier = in_slots(proximity.in_reached_cells(sightings, edge, reach), max_seconds)
+    later = in_slots(proximity.in_own_cell(sightings, edge), 0)
+    around = later.groupBy("cell", F.col("user").alias("user_right")).agg(
         F.min("second").alias("arrived"), F.max("second").alias("gone"), *proximity.bounding_box()
     )
     leads = (
-        block_join(around, proximity.as_side(earlier, "left", place), place)
-        .where(f"user_left != user_right AND gone >= second_left AND arrived <= second_left + {max_seconds}")
+        block_join(around, proximity.as_side(earlier, "left", ["cell"]), ["cell"])
+        .where(f"gone >= second_left AND arrived <= second_left + {max_seconds} AND user_left != user_right")
         .where(proximity.box_distances("left")[0] <= reach)
     )
     met_at = F.timestamp_seconds("second_left")
     return (
-        block_join(proximity.as_side(later, "right", place), leads, [*place, "user_right"])
+        leads.join(proximity.as_side(later, "right", ["cell"]).hint("merge"), ["cell", "user_right"])
         .where(f"second_right - second_left BETWEEN IF(user_left < user_right, 0, 1) AND {max_seconds}")
         .where(proximity.pair_is_within(radius_km))
         .select(*ordered_pair("user_left", "user_right"), met_at.alias("met_at"), "count_left", "count_right")

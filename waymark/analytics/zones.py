@@ -12,6 +12,7 @@ from waymark.marts.zones import REGISTRATION, responses
 from waymark.operators.ranking import first_per_key, top_per_key
 from waymark.operators.skew import spread_join
 from waymark.operators.timeline import as_of_join
+from waymark.sources.scratch import stage
 
 
 def zoned_messages(messages: DataFrame) -> DataFrame:
@@ -158,13 +159,14 @@ def zone_daily_population(messages: DataFrame) -> DataFrame:
 
 
 def zone_activity_spikes(daily: DataFrame, lookback_days: int = 28, factor: int = 3, min_events: int = 5) -> DataFrame:
-    """Days on which a zone has ``factor`` times its recent daily mean of some activity, once a full look-back exists."""
-    counts = daily.groupBy("zone_id", "event_type", "day").agg(F.sum("events").alias("events"))
+    """Days on which a zone has ``factor`` times its recent daily mean of an activity, given a full look-back."""
+    counts = stage(daily.groupBy("zone_id", "event_type", "day").agg(F.sum("events").alias("events")))
     recent = Window.partitionBy("zone_id", "event_type").orderBy(F.unix_date("day")).rangeBetween(-lookback_days, -1)
-    first_day = counts.where("events > 0").agg(F.min("day")).scalar()
+    first_day = F.lit(counts.agg(F.min("day")).first()[0])
     return (
-        counts.withColumn("previous_events", F.coalesce(F.sum("events").over(recent), F.lit(0)))
-        .where(F.when(F.col("zone_id").isNotNull(), F.col("events")) >= min_events)
+        counts.where("zone_id IS NOT NULL")
+        .withColumn("previous_events", F.coalesce(F.sum("events").over(recent), F.lit(0)))
+        .where(F.col("events") >= min_events)
         .where(F.col("events") * lookback_days >= F.col("previous_events") * factor)
         .where(F.datediff("day", first_day) >= lookback_days)
     )

@@ -12,6 +12,7 @@ from waymark.plans import jobs, refresh, revisions, validation
 from waymark.session import create_session
 from waymark.sources.cities import read_cities
 from waymark.sources.events import read_events
+from waymark.sources.scratch import scratch_scope
 from waymark.sources.snapshots import Paths, write_snapshot
 from waymark.streaming import runner
 
@@ -121,6 +122,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("waymark").setLevel(logging.INFO)
-    result = COMMANDS[command][0](create_session(f"waymark {command}"), **arguments)
-    if result is not None and "output_path" not in arguments:
-        result.show(SHOWN_ROWS)
+    spark = create_session(f"waymark {command}")
+    with scratch_scope(spark):
+        result = COMMANDS[command][0](spark, **arguments)
+        if result is not None and "output_path" not in arguments:
+            result.show(SHOWN_ROWS)

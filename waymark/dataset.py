@@ -35,12 +35,12 @@ class Dataset:
 
     @cached_property
     def events(self) -> DataFrame:
-        return read_events(self.spark, self.path(EVENTS))
+        return read_events(self.spark, self.path(EVENTS), schemas.DATED_EVENTS)
 
     @cached_property
     def new_events(self) -> DataFrame:
         """The next delivery to the log."""
-        return read_events(self.spark, self.path(NEW_EVENTS))
+        return read_events(self.spark, self.path(NEW_EVENTS), schemas.DATED_EVENTS)
 
     @cached_property
     def raw_cities(self) -> DataFrame:

@@ -7,10 +7,10 @@ reduced per hour or per day, which leaves each user a number of rows that the ca
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.clock import local_time, time_slot
+from waymark.functions.clock import local_time, month_start
 from waymark.marts.enrichment import MESSAGE_ORDER
 from waymark.operators.ranking import first_per_key
-from waymark.operators.timeline import number_runs
+from waymark.operators.timeline import number_runs, with_previous
 from waymark.sources.schemas import USER_MART, conform
 
 # Active days in one city that make it a home.
@@ -66,30 +66,28 @@ def city_visits(messages: DataFrame) -> DataFrame:
     )
 
 
-def travel_history(messages: DataFrame) -> DataFrame:
-    """Per user, the number of visits and the names of the cities visited, in order."""
-    name = F.col("city_name")
-    in_hour = Window.partitionBy("user_id", "hour").orderBy(*MESSAGE_ORDER)
-    marked = messages.withColumn("hour", time_slot("event_time")).withColumns(
-        {
-            "position": F.row_number().over(in_hour),
-            "is_last": F.lead("hour").over(in_hour).isNull(),
-            "opens": opens_visit(F.lag(name).over(in_hour), name),
-        }
-    )
-    # Whether the first message of an hour opens a visit depends on the hour before, and is settled below.
-    opens_inside = F.col("opens") & (F.col("position") > 1)
-    hours = marked.groupBy("user_id", "hour").agg(
-        F.max(F.when(F.col("position") == 1, name)).alias("first_name"),
-        F.max(F.when(F.col("is_last"), name)).alias("last_name"),
-        F.sort_array(F.collect_list(F.when(opens_inside, F.struct("position", name))))["city_name"].alias("names"),
+def arrivals(messages: DataFrame) -> DataFrame:
+    """The messages that open a visit, with ``departed_at``, the time of the last message of the visit before."""
+    trail = messages.select("user_id", *MESSAGE_ORDER, "city_id", "city_name")
+    return (
+        with_previous(trail, "user_id", MESSAGE_ORDER, ["event_time", "city_name"])
+        .where(opens_visit(F.col("previous.city_name"), F.col("city_name")))
+        .select(*trail.columns, F.col("previous.event_time").alias("departed_at"))
     )
-    arrives = opens_visit(F.lag("last_name").over(Window.partitionBy("user_id").orderBy("hour")), F.col("first_name"))
+
+
+def travel_history(messages: DataFrame) -> DataFrame:
+    """Per user, the number of visits and the names of the cities visited, in order.
+
+    Visits are sorted month by month, and only the finished lists of names meet in the user's row.
+    """
+    in_month = F.sort_array(F.collect_list(F.struct(*MESSAGE_ORDER, "city_name")))["city_name"]
     return (
-        hours.withColumn("names", F.when(arrives, F.concat(F.array("first_name"), "names")).otherwise(F.col("names")))
-        .where(F.size("names") > 0)
+        arrivals(messages)
+        .groupBy("user_id", month_start("event_time").alias("month"))
+        .agg(in_month.alias("names"))
         .groupBy("user_id")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("hour", "names")))["names"]).alias("names"))
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("month", "names")))["names"]).alias("names"))
         .selectExpr("user_id", "bigint(size(names)) AS travel_count", "array_compact(names) AS travel_array")
     )
 

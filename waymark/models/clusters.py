@@ -6,9 +6,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.columns import sum_of
 from waymark.functions.geo import cartesian_km
 from waymark.marts.zones import total_of
-from waymark.models.learning import as_vector, fit_k_means
+from waymark.models.learning import k_means
 from waymark.operators.geocoding import nearest_city
 from waymark.sources.events import TYPE_COUNTERS
 from waymark.sources.scratch import stage
@@ -21,11 +22,10 @@ def learned_zone_centres(positions: DataFrame, cities: DataFrame, k: int = 60, m
     """
     placed = nearest_city(positions.select("user_id", "lat", "lon"), cities)
     points = stage(placed).where(F.col("distance_km") <= max_km).select("user_id", "lat", "lon")
-    model = fit_k_means(points.withColumn("features", as_vector(cartesian_km("lat", "lon").values())), "user_id", k)
     # Six decimals are a tenth of a metre, and hide the order in which tasks added up their sums.
     found = sorted(
         (round(math.degrees(math.atan2(z, math.hypot(x, y))), 6), round(math.degrees(math.atan2(y, x)), 6))
-        for x, y, z in (model.clusterCenters() if model else [])
+        for x, y, z in k_means(points, "user_id", list(cartesian_km("lat", "lon").values()), k)
     )
     listed = pd.DataFrame([(number, *centre) for number, centre in enumerate(found, 1)], columns=["id", "lat", "lng"])
     centres = positions.sparkSession.createDataFrame(listed, "city_id int, lat double, lng double")
@@ -54,9 +54,7 @@ def user_segments(daily: DataFrame, k: int = 5) -> DataFrame:
     logs = [F.log1p(name) for name in counts.columns[1:]]
     moments = counts.agg(*(F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs)).first()
     scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
-    rows = counts.withColumn("features", as_vector(scaled))
-    model = fit_k_means(rows, "user_id", k)
-    if model is None:
-        return counts.withColumn("segment", F.lit(0))
-    segment_of = pd.Series([centre.sum() for centre in model.clusterCenters()]).rank(method="first").astype(int) - 1
-    return model.transform(rows).select(*counts.columns, F.get(F.lit(segment_of.tolist()), "prediction").alias("segment"))
+    centres = sorted(k_means(counts, "user_id", scaled, k), key=sum)
+    distances = F.array(*(sum_of(F.pow(x - mean, 2.0) for x, mean in zip(scaled, centre)) for centre in centres))
+    nearest = F.expr("int(array_position(distances, array_min(distances))) - 1 AS segment")
+    return counts.withColumn("distances", distances.cast("array<double>")).select(*counts.columns, nearest)

@@ -10,6 +10,7 @@ from waymark.models.churn import activity_profiles
 from waymark.models.learning import Backtest, score_present
 from waymark.operators.proximity import as_side, distance_join
 from waymark.operators.ranking import first_per_key
+from waymark.operators.skew import spread_join
 from waymark.sources.scratch import stage, stage_together
 
 
@@ -35,7 +36,8 @@ def contact_scores(messages: DataFrame, events: DataFrame, backtest: Backtest) -
         .withColumn("label", (met_in == F.col("view") - 1) & F.col("met_at").isNotNull())
     )
     ends = backtest.in_views(contacts, "met_at").select("view", F.explode(F.array(*PAIR)).alias("user_id"))
-    people = profiles.join(ends.groupBy("user_id", "view").agg(F.count("*").alias("contacts")), ["user_id", "view"], "left")
+    degrees = ends.groupBy("user_id", "view").agg(F.count("*").alias("contacts"))
+    people = profiles.join(degrees, ["user_id", "view"], "left")
     for side in ("left", "right"):
         person = as_side(people.withColumnRenamed("user_id", "user"), side, ["view"])
         examples = examples.join(person, [f"user_{side}", "view"], "left")
@@ -53,8 +55,8 @@ def contact_scores(messages: DataFrame, events: DataFrame, backtest: Backtest) -
 
 def _candidates(positions: DataFrame, members: DataFrame) -> DataFrame:
     """Per view, the nearby pairs that share a channel. All views go through one distance join."""
-    sizes = members.groupBy("view", "channel_id").agg(F.count("*").alias("size")).hint("rebalance")
-    located = members.join(sizes, ["view", "channel_id"]).join(positions, ["user_id", "view"])
+    sizes = members.groupBy("view", "channel_id").agg(F.count("*").alias("size"))
+    located = spread_join(members, sizes, ["view", "channel_id"]).join(positions, ["user_id", "view"])
     located = stage(located.withColumnRenamed("user_id", "user"))
     return (
         distance_join(located, located, RADIUS_KM, on=["view", "channel_id"])

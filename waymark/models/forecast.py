@@ -1,7 +1,7 @@
 """Daily messages per zone for the weeks ahead."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.analytics.zones import zoned_messages
@@ -26,40 +26,43 @@ def forecast_messages(messages: DataFrame, backtest: Backtest) -> DataFrame:
     The forecast blends the zone's recent levels, shaped by the weekly pattern of all zones, with the zone's own mean
     for that weekday. One regression over all zones and earlier views learns the blend, and with it the growth.
     """
-    daily = stage(daily_messages(messages))
+    shaped = [F.col(f"level_{days}") * F.col("pattern") for days in LEVEL_SPANS]
+    baseline = F.col(f"level_{BASELINE_DAYS}")
+    # Counts scatter in proportion to their level; without weights the largest zone would decide the fit.
+    rows = stage(_horizon_days(stage(daily_messages(messages)), backtest)).withColumns(
+        {"features": as_vector([*shaped, "weekday_level"]), "baseline": baseline, "weight": 1 / (1 + baseline)}
+    )
+    past, present = rows.where("view > 0 AND baseline > 0"), rows.where("view = 0")
+    if past.where("count > 0").count() < MIN_TRAINING_DAYS:
+        predicted = present.withColumn("prediction", F.col("baseline") * F.col("pattern"))
+    else:
+        regression = LinearRegression(labelCol="count", weightCol="weight", fitIntercept=False, solver="normal")
+        predicted = regression.fit(past).transform(present)
+    return predicted.select("zone_id", "day", F.greatest("prediction", F.lit(0.0)).alias("forecast"), "baseline")
+
+
+def _horizon_days(daily: DataFrame, backtest: Backtest) -> DataFrame:
+    """Per zone, view and day of its horizon: the levels known beforehand, and the ``count`` that the log shows."""
     longest = max(LEVEL_SPANS)
 
-    def mean_over(days: int, also: str = "true") -> str:
-        return f"sum(IF(days_ago BETWEEN 1 AND {days} AND {also}, count, 0)) / {days}"
+    def mean_over(days: int, also: str = "true") -> Column:
+        return F.expr(f"sum(IF(days_ago BETWEEN 1 AND {days} AND {also}, count, 0)) / {days}")
 
-    by_weekday = ", ".join(f"7 * {mean_over(longest, f'weekday(day) = {weekday}')}" for weekday in range(7))
+    levels = [mean_over(days).alias(f"level_{days}") for days in LEVEL_SPANS]
+    week = F.array(*(mean_over(longest, f"weekday(day) = {weekday}") * 7 for weekday in range(7)))
+    first_day = F.date_sub(F.to_date(instant(backtest.cut_off)), F.col("view") * backtest.horizon_days)
     all_zones = Window.partitionBy("view", "day")
     pattern = F.try_divide(F.sum("weekday_level").over(all_zones), F.sum(f"level_{longest}").over(all_zones))
-    first_day = F.date_sub(F.to_date(instant(backtest.cut_off)), F.col("view") * backtest.horizon_days)
-    rows = stage(
+    return (
         backtest.in_views(daily, "day")
         .groupBy("zone_id", "view")
-        .agg(*(F.expr(f"{mean_over(days)} AS level_{days}") for days in LEVEL_SPANS), F.expr(f"array({by_weekday}) AS week"))
+        .agg(*levels, week.alias("week"))
         .withColumn("day", F.explode(F.sequence(first_day, F.date_add(first_day, backtest.horizon_days - 1))))
-        .withColumn("weekday_level", F.expr("week[weekday(day)]"))
+        .withColumn("weekday_level", F.get("week", F.weekday("day")))
         .withColumn("pattern", F.coalesce(pattern, F.lit(1.0)))
         .join(daily, ["zone_id", "day"], "left")
         .fillna({"count": 0})
-    ).withColumns(
-        {
-            "features": as_vector([*(F.col(f"level_{days}") * F.col("pattern") for days in LEVEL_SPANS), "weekday_level"]),
-            "baseline": F.col(f"level_{BASELINE_DAYS}"),
-            # Counts scatter in proportion to their level; without weights the largest zone would decide the fit.
-            "weight": 1 / (1 + F.col(f"level_{BASELINE_DAYS}")),
-        }
     )
-    past, present = rows.where("view > 0 AND baseline > 0"), rows.where("view = 0")
-    if past.where("count > 0").count() < MIN_TRAINING_DAYS:
-        predicted = present.withColumn("prediction", F.col("baseline") * F.col("pattern"))
-    else:
-        regression = LinearRegression(labelCol="count", weightCol="weight", fitIntercept=False, solver="normal")
-        predicted = regression.fit(past).transform(present)
-    return predicted.select("zone_id", "day", F.greatest("prediction", F.lit(0.0)).alias("forecast"), "baseline")
 
 
 def with_actuals(forecast: DataFrame, later_messages: DataFrame) -> DataFrame:

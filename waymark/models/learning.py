@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -70,14 +70,17 @@ def score_present(examples: DataFrame, keep: Sequence[str], features: Mapping[st
     return regression.fit(past).transform(present).select(*keep, "score")
 
 
-def fit_k_means(rows: DataFrame, key: str, k: int) -> KMeansModel | None:
-    """Cluster the ``features`` vectors of rows with a unique ``key``; None without rows.
+def k_means(rows: DataFrame, key: str, features: Sequence[Column], k: int) -> list[list[float]]:
+    """At most ``k`` cluster centres of rows with a unique ``key``.
 
     Seeding depends on how rows are partitioned and ordered, so they are laid out by their number and keys alone.
     """
-    size = rows.count()
-    if not size:
-        return None
+    point = F.array(*features)
+    size, lowest, highest = rows.agg(F.count("*"), F.min(point), F.max(point)).first()
+    if lowest == highest:
+        # Spark's k-means fails on fewer than two distinct points.
+        return [lowest] if size else []
     tasks = min(-(-size // ROWS_PER_TRAINING_TASK), MAX_TRAINING_TASKS)
-    laid_out = rows.select(key, "features").repartition(tasks, key).sortWithinPartitions(key)
-    return KMeans(k=k, seed=SEED, initSteps=3, maxIter=20, tol=1e-2).fit(laid_out)
+    laid_out = rows.select(key, as_vector(features).alias("features")).repartition(tasks, key).sortWithinPartitions(key)
+    model = KMeans(k=k, seed=SEED, initSteps=3, maxIter=20, tol=1e-2).fit(laid_out)
+    return [centre.tolist() for centre in model.clusterCenters()]

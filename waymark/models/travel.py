@@ -7,7 +7,7 @@ from waymark.marts.enrichment import MESSAGE_ORDER
 from waymark.marts.users import last_messages
 from waymark.models.learning import Backtest, score_present
 from waymark.operators.ranking import first_per_key, top_per_key
-from waymark.operators.skew import spread_join
+from waymark.operators.skew import splittable, spread_join
 from waymark.operators.timeline import with_previous
 from waymark.sources.scratch import stage
 
@@ -53,7 +53,7 @@ def predict_next_city(messages: DataFrame, cities: DataFrame, backtest: Backtest
     users = habits.where("city_id = current_city_id").select(*_USER, "current_city_id")
 
     origin = ["view", "current_city_id"]
-    routes = (
+    routes = stage(
         backtest.in_views(steps.where(is_move), "last.event_time")
         .groupBy("view", F.col("from_city_id").alias("current_city_id"), "city_id")
         .agg(F.count_distinct("user_id").alias("travellers"))
@@ -66,9 +66,9 @@ def predict_next_city(messages: DataFrame, cities: DataFrame, backtest: Backtest
         .agg(F.min("first")["city_id"].alias("next_city_id"))
     )
     examples = (
-        users.join(usual.select(*origin, "city_id").hint("rebalance"), origin)
+        users.join(splittable(usual.select(*origin, "city_id")), origin)
         .join(habits.where("city_id != current_city_id"), ["user_id", *origin, "city_id"], "full")
-        .join(routes.hint("rebalance"), [*origin, "city_id"], "left")
+        .join(routes, [*origin, "city_id"], "left")
         .join(next_moves, _USER, "left")
         .where("view = 0 OR next_city_id IS NOT NULL")
         .withColumn("label", F.col("city_id") == F.col("next_city_id"))
@@ -82,7 +82,8 @@ def predict_next_city(messages: DataFrame, cities: DataFrame, backtest: Backtest
         "recency": F.col("recency"),
         "route_share": F.log(F.col("route_share") + 0.01),
     }
-    best = first_per_key(score_present(examples, ["user_id", "city_id"], features), ["user_id"], [F.desc("score"), "city_id"])
+    scored = score_present(examples, ["user_id", "city_id"], features)
+    best = first_per_key(scored, ["user_id"], [F.desc("score"), "city_id"])
     # A user in a city that nobody ever left gets the lowest other id.
     lowest = cities.select("city_id").where("city_id IS NOT NULL").distinct().orderBy("city_id").limit(2).collect()
     guesses = [F.nullif(F.lit(city.city_id), F.col("current_city_id")) for city in lowest]

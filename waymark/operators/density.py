@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from waymark.functions.geo import chord_km, is_finite
 from waymark.operators.graphs import connected_components
 from waymark.operators.proximity import (
-    CELL,
     MARGIN_KM,
     as_side,
     bounding_box,
     box_distances,
+    cube_of,
     in_own_cell,
     in_reached_cells,
     in_space,
@@ -59,16 +59,16 @@ def density_clusters(points: DataFrame, key: str, radius_km: float, min_neighbou
 def _spots_in_clumps(points: DataFrame, key: str, edge_km: float, min_neighbours: int) -> DataFrame:
     """The distinct positions with their number of ``points`` and their ``clump``, named by its smallest key."""
     spots = points.groupBy("lat", "lon").agg(F.count("*").alias("points"), F.min(key).alias("clump"))
-    spots = in_own_cell(in_space(spots), edge_km)
+    spots = in_space(spots).withColumn("cell", F.struct(*cube_of(edge_km)))
     full_cells = (
-        spots.groupBy(*CELL)
+        spots.groupBy("cell")
         .agg(F.sum("points").alias("in_cell"), F.min("clump").alias("cell_clump"))
         .where(F.col("in_cell") > min_neighbours)
     )
     return (
-        spread_join(spots, full_cells, CELL, "left")
+        spread_join(spots, full_cells, ["cell"], "left")
         .withColumn("clump", F.coalesce("cell_clump", "clump"))
-        .drop(*CELL, "in_cell", "cell_clump")
+        .drop("cell", "in_cell", "cell_clump")
     )
 
 
@@ -80,12 +80,12 @@ def _reached_clumps(spots: DataFrame, radius_km: float, edge_km: float) -> DataF
     reach = reach_km(radius_km)
     clumps = (
         in_own_cell(spots, edge_km)
-        .groupBy(*CELL, F.col("clump").alias("clump_right"))
+        .groupBy("cell", F.col("clump").alias("clump_right"))
         .agg(F.sum("points").alias("points"), *bounding_box())
     )
     nearest, farthest = box_distances("left")
-    visitors = as_side(in_reached_cells(spots, edge_km, reach), "left", CELL)
-    close = spread_join(visitors, clumps, CELL).where(nearest <= reach)
+    visitors = as_side(in_reached_cells(spots, edge_km, reach), "left", ["cell"])
+    close = spread_join(visitors, clumps, ["cell"]).where(nearest <= reach)
     is_inside = farthest < reach - 2 * MARGIN_KM
     result = ["lat_left", "lon_left", "clump_left", "clump_right"]
     cut = (
@@ -94,4 +94,5 @@ def _reached_clumps(spots: DataFrame, radius_km: float, edge_km: float) -> DataF
         .groupBy(*result)
         .agg(F.sum("points_right"))
     )
-    return close.where(is_inside).select(*result, "points").union(cut).toDF("lat", "lon", "clump", "other_clump", "points")
+    whole = close.where(is_inside).select(*result, "points")
+    return whole.union(cut).toDF("lat", "lon", "clump", "other_clump", "points")

@@ -67,8 +67,11 @@ def _look_up(points: DataFrame, cities: list[Row], runner_up: bool) -> DataFrame
     # Nearly every cell has one or two contenders. Those are settled by compiled code; array functions are interpreted.
     is_second = F.coalesce(_distance_to(F.col("_other")) < _distance_to(F.col("_one")), F.lit(False))
     better = F.get(listed, F.get("_contenders", is_second.cast("int")))
+    # Spark evaluates projections of in-memory rows before it folds constants, which would parse the literals anew for
+    # every row. A sort on nothing holds that back, and is itself optimized away.
     return (
-        points.withColumn("_contenders", _contenders(cities, runner_up))
+        points.sortWithinPartitions(F.lit(""))
+        .withColumn("_contenders", _contenders(cities, runner_up))
         .withColumns(
             {
                 "_one": F.get(positions, F.get("_contenders", 0)),

@@ -10,9 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.skew import spread_join
+from waymark.operators.skew import splittable, spread_join
 from waymark.sources.scratch import stage
 
+ARCS_PER_MERGE = 500_000
 MIN_MODULARITY_GAIN = 0.01
 
 
@@ -33,14 +34,14 @@ def _groups(mappings: list[DataFrame]) -> DataFrame:
     """Follow successive ``node``, ``parent`` mappings to their end, and name each group after its smallest node."""
     final = mappings[-1]
     for mapping in reversed(mappings[:-1]):
-        later = final.hint("rebalance").toDF("parent", "root")
+        later = splittable(final).toDF("parent", "root")
         final = mapping.join(later, "parent", "left").select("node", F.coalesce("root", "parent").alias("parent"))
     final = stage(final) if len(mappings) > 1 else final
     names = final.groupBy("parent").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return spread_join(final, names, ["parent"]).drop("parent")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, arcs_per_merge: int = ARCS_PER_MERGE) -> DataFrame:
     """``node``, ``group_id`` and ``group_size`` for every node. A node without neighbours needs a loop to be listed.
 
     The graph is contracted until no edge is left. In each step tasks merge what is connected within a batch of
@@ -48,18 +49,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps logarithmic, even for a long chain (Bögeholz, Brand and Todor, 2020).
     """
 
-    def merge_within_batches(batches):
-        for arcs in batches:
-            ends = pd.concat([arcs["src"], arcs["dst"]], ignore_index=True)
-            by_hash = np.argsort(np.concatenate([arcs["src_hash"], arcs["dst_hash"]]))
-            codes, nodes = pd.factorize(ends.iloc[by_hash])
-            src, dst = np.split(codes[np.argsort(by_hash)], 2)
-            root = np.arange(len(nodes))
-            while (root[src] != root[dst]).any():
-                np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-                while (root[root] != root).any():
-                    root = root[root]
-            yield pd.DataFrame({"node": nodes, "parent": nodes[root]})
+    def merge(arcs: pd.DataFrame) -> pd.DataFrame:
+        by_hash = np.argsort(np.concatenate([arcs["src_hash"], arcs["dst_hash"]]))
+        codes, nodes = pd.factorize(pd.concat([arcs["src"], arcs["dst"]]).iloc[by_hash])
+        src, dst = np.split(codes[np.argsort(by_hash)], 2)
+        root = np.arange(len(nodes))
+        while (root[src] != root[dst]).any():
+            np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+            while (root[root] != root).any():
+                root = root[root]
+        return pd.DataFrame({"node": nodes, "parent": nodes[root]})
+
+    def merge_within_batches(chunks):
+        batch = []
+        for chunk in chunks:
+            batch.append(chunk)
+            if sum(map(len, batch)) >= arcs_per_merge:
+                yield merge(pd.concat(batch))
+                batch = []
+        if batch:
+            yield merge(pd.concat(batch))
 
     kind = edges.schema["src"].dataType.simpleString()
     edges, mappings = stage(edges.select("src", "dst")), []
@@ -122,7 +131,7 @@ def communities(edges: DataFrame) -> DataFrame:
 
 
 def _merge_along_picks(arcs: DataFrame, total: float) -> DataFrame:
-    volumes = arcs.groupBy("src").agg(F.sum("weight").cast("double")).hint("rebalance")
+    volumes = splittable(arcs.groupBy("src").agg(F.sum("weight").cast("double")))
     loss = F.col("src_volume") * F.col("dst_volume") - F.col("weight") * total
     best = F.min(F.when((loss < 0) & (F.col("src") != F.col("dst")), F.struct(loss, "dst")))["dst"]
     picks = stage(

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 # Tasks receive this module inside their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEAF_SIZE = 12
+LEAF_SIZE = 8
 QUERIES_PER_PASS = 4096
 
 
@@ -36,42 +36,63 @@ class KdTree:
 
     def node_of(self, queries: np.ndarray, level: int | None = None) -> np.ndarray:
         """The node at ``level``, by default the leaf, on whose side of every split each query falls."""
-        rows, node = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64)
-        for axis, cut in self.splits[:level]:
-            node = 2 * node + (queries[rows, axis[node]] >= cut[node])
-        return node
+        return self._descend(queries, level)[0]
 
     def nearest(self, queries: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index pairs (query, point) within each query's reach, and that reach: the k-th distance plus ``slack``."""
         found = []
         for start in range(0, len(queries), QUERIES_PER_PASS):
             batch = queries[start : start + QUERIES_PER_PASS]
-            bound = np.sort(_lengths(self.leaves[self.node_of(batch)] - batch[:, None]))[:, self.k - 1] + slack
-            query, leaf = boxes_in_reach(self.boxes, batch, bound, tighten_by=slack)
-            distance = _lengths(self.leaves[leaf] - batch[query, None])
-            np.minimum.at(bound, query, np.sort(distance)[:, self.k - 1] + slack)
-            row, slot = np.nonzero(distance <= bound[query, None])
-            query, point, distance = query[row], self.members[leaf[row], slot], distance[row, slot]
-            ranked = distance[np.lexsort((distance, query))]
-            reach = ranked[np.searchsorted(query, np.arange(len(batch))) + self.k - 1] + slack
+            query, point, distance = self._candidates(batch, slack)
+            order = np.lexsort((distance, query))
+            reach = distance[order[np.searchsorted(query[order], np.arange(len(batch))) + self.k - 1]] + slack
             kept = distance <= reach[query]
             found.append((query[kept] + start, point[kept], reach))
         return tuple(np.concatenate(part) for part in zip(*found))
 
-
-def boxes_in_reach(levels: list, queries: np.ndarray, reach: np.ndarray, tighten_by: float | None = None):
-    """Index pairs (query, box) for the boxes of the last level that come within each query's reach.
-
-    Where every box holds enough points to answer a query, ``tighten_by`` shrinks ``reach`` in place on the way
-    down, to that much beyond the far corner of the best box.
-    """
+    def _descend(self, queries: np.ndarray, level: int | None = None) -> tuple[np.ndarray, list]:
+        """Each query's node, and for each level the branch that it did not take and its distance from that split."""
+        rows, node, passed = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64), []
+        for axis, cut in self.splits[:level]:
+            offset = queries[rows, axis[node]] - cut[node]
+            node = 2 * node + (offset >= 0)
+            passed.append((node ^ 1, np.abs(offset)))
+        return node, passed
+
+    def _candidates(self, queries: np.ndarray, slack: float) -> list[np.ndarray]:
+        """Query, point and distance of a superset of the answers.
+
+        A query's own leaf bounds its search, and only branches within that bound are entered. Every node holds at
+        least ``k`` points, so its far corner tightens the bound on the way down.
+        """
+        bound = np.full(len(queries), np.inf)
+
+        def scan(query: np.ndarray, leaf: np.ndarray):
+            distance = _lengths(self.leaves[leaf] - queries[query, None])
+            np.minimum.at(bound, query, np.partition(distance, self.k - 1)[:, self.k - 1] + slack)
+            row, slot = np.nonzero(distance <= bound[query, None])
+            return query[row], self.members[leaf[row], slot], distance[row, slot]
+
+        leaf, passed = self._descend(queries)
+        own = scan(np.arange(len(queries)), leaf)
+        query = node = np.empty(0, dtype=np.int64)
+        for (branch, gap), (low, high) in zip(passed, self.boxes[1:]):
+            crossing = np.flatnonzero(gap <= bound)
+            query = np.concatenate([np.repeat(query, 2), crossing])
+            node = np.concatenate([_children(node), branch[crossing]])
+            near, far = _box_distances(low[node], high[node], queries[query])
+            np.minimum.at(bound, query, far + slack)
+            kept = near <= bound[query]
+            query, node = query[kept], node[kept]
+        return [np.concatenate(parts) for parts in zip(own, scan(query, node))]
+
+
+def boxes_in_reach(levels: list, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs (query, box) for the boxes of the last level that come within each query's reach."""
     query, node = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64)
     for low, high in levels[1:]:
-        query, node = np.repeat(query, 2), (2 * node[:, None] + (0, 1)).ravel()
-        below, above = low[node] - queries[query], queries[query] - high[node]
-        if tighten_by is not None:
-            np.minimum.at(reach, query, _lengths(np.minimum(below, above)) + tighten_by)
-        kept = _lengths(np.maximum(np.maximum(below, above), 0)) <= reach[query]
+        query, node = np.repeat(query, 2), _children(node)
+        kept = _box_distances(low[node], high[node], queries[query])[0] <= reach[query]
         query, node = query[kept], node[kept]
     return query, node
 
@@ -90,5 +111,14 @@ def coordinates(table) -> np.ndarray:
     return np.column_stack([table[axis].to_numpy() for axis in "xyz"])
 
 
+def _children(nodes: np.ndarray) -> np.ndarray:
+    return (2 * nodes[:, None] + (0, 1)).ravel()
+
+
+def _box_distances(low: np.ndarray, high: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    below, above = low - points, points - high
+    return _lengths(np.maximum(np.maximum(below, above), 0)), _lengths(np.minimum(below, above))
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("...i,...i", vectors, vectors))

@@ -20,9 +20,9 @@ from waymark.operators.ranking import top_per_key
 from waymark.operators.skew import ROWS_PER_BLOCK, deal_into_blocks
 from waymark.sources.scratch import stage
 
-SITES_PER_TILE = 4096
+SITES_PER_TILE = 32_768
 MAX_TILE_LEVEL = 15
-SAMPLES_PER_TILE = 48
+SAMPLES_PER_TILE = 256
 MAX_SAMPLES = 2_000_000
 MAX_POINTS_PER_BLOCK = 2_000_000
 # Tiles measure chords. They also return sites this close behind the last one, and haversine decides.
@@ -56,7 +56,7 @@ def nearest_sites(
             found = found.append_column(f"_site_{name}", tile[name].take(site))
         return found
 
-    points_per_block = min(max(ROWS_PER_BLOCK, 8 * (size >> level)), MAX_POINTS_PER_BLOCK)
+    points_per_block = min(max(ROWS_PER_BLOCK, 2 * (size >> level)), MAX_POINTS_PER_BLOCK)
     routed, tiled = deal_into_blocks(routed, tiled, ["tile"], points_per_block)
     schema = StructType(
         [StructField(field.name, field.dataType) for field in points.schema]
@@ -81,8 +81,8 @@ def _assign_tiles(points: DataFrame, sites: DataFrame, size: int, level: int, k:
         return points.withColumn("tile", F.lit(0)), sites.withColumn("tile", F.lit(0))
 
     # The sample only places the tile borders and bounds the search; results don't depend on it.
-    wanted = min(max(SAMPLES_PER_TILE, 4 * k) << level, MAX_SAMPLES)
-    sample = sites.select(*AXES).sample(fraction=min(1.0, wanted / size), seed=0).limit(2 * wanted).toArrow()
+    wanted = min(k * SAMPLES_PER_TILE << level, size // 4 + 1, MAX_SAMPLES)
+    sample = sites.select(*AXES).sample(fraction=wanted / size, seed=0).limit(2 * wanted).toArrow()
     if sample.num_rows < k:
         return _assign_tiles(points, sites, size, 0, k)
     guide = KdTree(coordinates(sample), k)

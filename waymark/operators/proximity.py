@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.columns import sum_of
-from waymark.functions.geo import AXES, cartesian_km, chord_km, haversine_km, is_finite
+from waymark.functions.geo import AXES, EARTH_RADIUS_KM, cartesian_km, chord_km, haversine_km, is_finite
 from waymark.operators.skew import block_join
 
-CELL = tuple(f"cell_{axis}" for axis in AXES)
 # Far above the floating-point error of a chord. Pairs this close to the radius are settled by haversine.
 MARGIN_KM = 1e-6
 
@@ -30,16 +29,25 @@ def reach_km(radius_km: float) -> float:
     return chord_km(radius_km) + MARGIN_KM
 
 
+def cube_of(edge_km: float) -> list[Column]:
+    return [F.floor(F.col(axis) / edge_km) for axis in AXES]
+
+
 def in_own_cell(points: DataFrame, edge_km: float) -> DataFrame:
-    return points.withColumns({cell: F.floor(F.col(axis) / edge_km) for cell, axis in zip(CELL, AXES)})
+    """Add ``cell``, a hash of the point's cube. One number sorts fast, and a collision only adds candidates."""
+    return points.withColumn("cell", F.xxhash64(*cube_of(edge_km)))
 
 
 def in_reached_cells(points: DataFrame, edge_km: float, reach: float) -> DataFrame:
-    """One copy of each point for every cell that has a part within ``reach`` along all three axes."""
-    for cell, axis in zip(CELL, AXES):
-        low, high = (F.floor((F.col(axis) + offset) / edge_km) for offset in (-reach, reach))
-        points = points.withColumn(cell, F.explode(F.sequence(low, high)))
-    return points
+    """One copy of each point for every ``cell`` that may hold a point of the surface within ``reach``."""
+    copies = points
+    for axis in AXES:
+        # Along an axis the surface gives only so much room: its slope there, plus its curvature.
+        slope = f"sqrt(abs(1 - pow({axis} / {EARTH_RADIUS_KM}D, 2)))"
+        room = f"({reach}D * {slope} + {reach**2 / (2 * EARTH_RADIUS_KM) + MARGIN_KM}D)"
+        cubes = f"sequence(floor(({axis} - {room}) / {edge_km}D), floor(({axis} + {room}) / {edge_km}D))"
+        copies = copies.selectExpr("*", f"explode({cubes}) AS _cube_{axis}")
+    return copies.select(*points.columns, F.xxhash64(*(f"_cube_{axis}" for axis in AXES)).alias("cell"))
 
 
 def as_side(rows: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame:
@@ -81,12 +89,12 @@ def distance_join(left: DataFrame, right: DataFrame, radius_km: float, on: Seque
     ``on`` is part of the join key, so rows that differ in it are never compared.
     """
     reach = reach_km(radius_km)
-    edge, keys = 2 * reach, [*CELL, *on]
+    edge, keys = 2 * reach, ["cell", *on]
     residents = as_side(in_own_cell(in_space(right), edge), "right", keys)
     visitors = as_side(in_reached_cells(in_space(left), edge, reach), "left", keys)
     return (
         block_join(residents, visitors, keys)
         .where(pair_is_within(radius_km))
         .withColumn("distance_km", pair_distance_km())
-        .drop(*CELL, *(f"{axis}_{side}" for axis in AXES for side in ("left", "right")))
+        .drop("cell", *(f"{axis}_{side}" for axis in AXES for side in ("left", "right")))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.columns import ordered_pair
 from waymark.operators.proximity import as_side
-from waymark.operators.skew import block_join, spread_join
+from waymark.operators.skew import block_join, splittable, spread_join
 from waymark.sources.scratch import stage
 
 PAIR = ["owner_left", "owner_right"]
@@ -58,11 +58,9 @@ def with_shared_count(pairs: DataFrame, sides: list[str], sets: DataFrame, name:
     Only the smaller set of a pair is gone through, so a huge set costs no more than its partners do.
     """
     sets = stage(sets)
-    sizes = sets.groupBy("owner").count()
-    # Rebalancing parts the sizes from their aggregation, which lets adaptive execution split a hot owner's pairs.
-    sized = pairs
+    sizes, sized = splittable(sets.groupBy("owner").count()), pairs
     for side in sides:
-        sized = sized.join(sizes.hint("rebalance").toDF(side, f"_size_{side}"), side, "left")
+        sized = sized.join(sizes.toDF(side, f"_size_{side}"), side, "left")
     by_size = [F.struct(F.col(f"_size_{side}").alias("size"), F.col(side).alias("owner")) for side in sides]
     smaller, larger = F.least(*by_size)["owner"], F.greatest(*by_size)["owner"]
     return (

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.session import is_broadcastable, shuffle_width
 from waymark.sources.scratch import stage
 
 ROWS_PER_BLOCK = 20_000
@@ -53,13 +54,26 @@ def deal_into_blocks(
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
-    """Join skewed ``rows`` to a ``lookup`` that has few rows per key but may be too large to broadcast."""
+    """Join skewed ``rows`` to a ``lookup`` with few rows per key.
+
+    A small lookup is broadcast, and then ``rows`` are not shuffled at all. Otherwise they are read twice.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return unmatched lookup rows once per block")
+    if is_broadcastable(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     rows, lookup = deal_into_blocks(rows, lookup, keys, rows_per_block)
     return rows.join(lookup, [*keys, "_block"], how).drop("_block")
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Part an aggregate from its own shuffle, so that adaptive execution can split a skewed join against it.
+
+    This suits a skewed side that is too costly to read twice.
+    """
+    return lookup if is_broadcastable(lookup) else lookup.hint("rebalance")
+
+
 def block_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_PAIRING_BLOCK
 ) -> DataFrame:
@@ -67,7 +81,7 @@ def block_join(
 
     The partition count is fixed, because adaptive execution would merge partitions that are small but expensive.
     """
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = shuffle_width(rows.sparkSession)
     rows, partners = (
         side.repartition(width, *keys, "_block") for side in deal_into_blocks(rows, partners, keys, rows_per_block)
     )
@@ -85,5 +99,5 @@ class SpreadTable:
     def join(self, lookup: DataFrame) -> DataFrame:
         if self._heavy is None:
             return self.rows.join(lookup, self.key)
-        rows, lookup = _in_one_block(self.rows, self._heavy, [self.key]), _in_every_block(lookup, self._heavy, [self.key])
-        return rows.join(lookup, [self.key, "_block"]).drop("_block")
+        rows = _in_one_block(self.rows, self._heavy, [self.key])
+        return rows.join(_in_every_block(lookup, self._heavy, [self.key]), [self.key, "_block"]).drop("_block")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waymark.functions.columns import sum_of
 from waymark.operators.graphs import both_ways
 from waymark.operators.ranking import first_per_key
-from waymark.operators.skew import SpreadTable, spread_join
+from waymark.operators.skew import SpreadTable
 from waymark.sources.scratch import stage
 
 STEPS_PER_JOB = 6

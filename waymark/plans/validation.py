@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waymark.functions.geo import is_on_map
 from waymark.session import run_together
 from waymark.sources.events import EVENT_TYPES, MESSAGE, SUBSCRIPTION, read_events, typed_fields
-from waymark.sources.schemas import DATED_EVENTS, require_fields
+from waymark.sources.schemas import DATED_EVENTS
 from waymark.sources.snapshots import Paths, write_snapshot
 
 OK = "ok"
@@ -29,9 +29,7 @@ def event_status() -> Column:
 
 def validate_events(spark: SparkSession, events_path: Paths, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Store sound rows unchanged and all others with their ``status``; return the stored counts per load day."""
-    events = read_events(spark, events_path)
-    require_fields(events, DATED_EVENTS, str(events_path))
-    checked = events.withColumn("status", event_status())
+    checked = read_events(spark, events_path, DATED_EVENTS).withColumn("status", event_status())
     accepted, quarantined = run_together(
         spark,
         lambda: write_snapshot(checked.where(F.col("status") == OK).drop("status"), accepted_path),

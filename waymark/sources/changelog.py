@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waymark.functions.clock import time_slot
 from waymark.functions.columns import same_keys
+from waymark.session import is_broadcastable
 from waymark.sources import files
 from waymark.sources.schemas import INT, LONG, conform, schema_of
 
 ADDED, RETRACTED = 1, -1
+MAX_DAYS = 250
+_DAY = 86_400
 
 
 def signed(rows: DataFrame, sign: int) -> DataFrame:
@@ -28,6 +32,26 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
 
+def on_days_of(stored: DataFrame, batch: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
+    """Narrow a large table to the days on which ``batch`` has rows, give or take a margin, before the two are joined.
+
+    Plain time ranges reach the Parquet scan, so history that a batch can't affect is skipped instead of shuffled.
+    A table that is small anyway, or a batch with too many days, is left as it is.
+    """
+    if is_broadcastable(stored):
+        return stored
+    days = sorted(row[0] for row in batch.select(time_slot(time, _DAY)).distinct().limit(MAX_DAYS + 1).collect())
+    if len(days) > MAX_DAYS:
+        return stored
+    starts, ends = (sorted(set(days) - {day + step for day in days}) for step in (1, -1))
+    ranges = [
+        f"`{time}` >= timestamp_seconds({start * _DAY - margin_seconds})"
+        f" AND `{time}` < timestamp_seconds({(end + 1) * _DAY + margin_seconds})"
+        for start, end in zip(starts, ends)
+    ]
+    return stored.where(" OR ".join(ranges) or "false")
+
+
 class ChangeLog:
     """A table at ``path`` with at most one row per key, written by one job at a time. Null is a key like any other."""
 

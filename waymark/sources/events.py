@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waymark.functions.parsing import activity_time, as_id, message_time, payload
 from waymark.sources.schemas import EVENTS
@@ -16,9 +17,9 @@ ACTOR_FIELDS = {MESSAGE: "message_from", REACTION: "reaction_from", SUBSCRIPTION
 TYPE_COUNTERS = {"messages": MESSAGE, "reactions": REACTION, "subscriptions": SUBSCRIPTION}
 
 
-def read_events(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read one or more Parquet locations as one log. Each is refused if it lacks a needed field."""
-    parts = [read_checked(spark, path, EVENTS) for path in path_list(paths)]
+def read_events(spark: SparkSession, paths: Paths, schema: StructType = EVENTS) -> DataFrame:
+    """Read one or more Parquet locations as one log. Each is refused if it lacks a field of ``schema``."""
+    parts = [read_checked(spark, path, schema) for path in path_list(paths)]
     return reduce(lambda log, part: log.unionByName(part, allowMissingColumns=True), parts)
 
 
@@ -66,8 +67,8 @@ def typed_events(events: DataFrame, *kinds: str) -> DataFrame:
     """
     kinds = kinds or EVENT_TYPES
     fields = [value.alias(name) for name, value in typed_fields(kinds).items()]
-    load_date = F.col("load_date") if "load_date" in events.columns else F.lit(None)
-    return events_of(events, *kinds).select("event_type", *fields, load_date.cast("date").alias("load_date"))
+    load_date = ["load_date"] if "load_date" in events.columns else []
+    return events_of(events, *kinds).select("event_type", *fields, *load_date)
 
 
 def user_events(events: DataFrame, *kinds: str) -> DataFrame:

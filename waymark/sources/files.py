@@ -1,5 +1,9 @@
 """The few file operations that DataFrames lack, for any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -47,6 +51,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name inside ``parent``, and remove just that folder afterwards."""
+    folder = f"{parent}/waymark-{uuid.uuid4().hex}"
+    system, made_here = _resolve(spark, folder)
+    system.mkdirs(made_here)
+    try:
+        yield folder
+    finally:
+        system.delete(made_here, True)
+
+
 def fingerprint(spark: SparkSession, pattern: str) -> list[tuple]:
     """Path, change time, bytes and file count of whatever matches: it changes when the input does."""
     system, _ = _resolve(spark, pattern)

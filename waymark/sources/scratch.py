@@ -2,32 +2,51 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.session import run_together
+from waymark.session import is_local, run_together
+from waymark.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's own folder under ``spark.checkpoint.dir``.
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out: on a cluster a temporary folder is not shared.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="waymark-"))
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="waymark-"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or scratch_root(spark)}/waymark-{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a block into a new folder, and remove that folder when the block ends.
+
+    Outside a scope they stay, as Spark's own checkpoints do, because a returned DataFrame may still read them.
+    """
+    with files.temporary_folder(spark, scratch_root(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

@@ -2,17 +2,19 @@
 
 import threading
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from waymark.plans.incremental import LiveTable
+from waymark.session import SHUFFLE_PARTITIONS, shuffle_width
 from waymark.sources import files
 from waymark.sources.schemas import DATED_EVENTS
-from waymark.sources.scratch import scratch_path
+from waymark.sources.scratch import scratch_path, scratch_scope
 
 COMPACT_EVERY_BATCHES = 50
 _STATE_SETTINGS = {
@@ -32,8 +34,11 @@ class StatefulTable(LiveTable):
         """The aggregation over the event stream, which Spark keeps in its state store."""
 
 
-def read_event_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(DATED_EVENTS).option("recursiveFileLookup", True)
+def read_event_stream(
+    spark: SparkSession, path: str, max_files_per_batch: int | None = None, schema: StructType = DATED_EVENTS
+) -> DataFrame:
+    """The Parquet event files that appear anywhere under ``path``, oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader).parquet(path)
 
 
@@ -58,7 +63,8 @@ def start(live: LiveTable, events: DataFrame, interval: str | None = None) -> St
             # The table already has this batch, but Spark saves its own state only if the batch is read.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            live.apply(batch, batch_id)
+            with scratch_scope(live.spark):
+                live.apply(batch, batch_id)
         if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
             live.compact()
 
@@ -81,13 +87,10 @@ def catch_up(tables: Sequence[LiveTable], events: DataFrame) -> None:
             query.stop()
 
 
-def replay(
-    log: DataFrame, tables: Sequence[LiveTable], deliveries: int = 3, after_each: Callable[[str], None] | None = None
-) -> None:
+def replay(log: DataFrame, tables: Sequence[LiveTable], deliveries: int = 3) -> None:
     """Backfill live tables from a stored log, which is cut by load date into consecutive deliveries.
 
     Each delivery lands in a scratch folder, and the streams resume from their checkpoints, take it in and stop.
-    ``after_each`` is then called with that folder.
     """
     spark, folder = log.sparkSession, scratch_path(log.sparkSession, "replay")
     day = F.unix_date("load_date")
@@ -96,22 +99,21 @@ def replay(
     log.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{folder}/waiting")
 
     files.make_folder(spark, f"{folder}/landed")
-    stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", True).parquet(f"{folder}/landed")
+    stream = read_event_stream(spark, f"{folder}/landed", schema=log.schema)
     for delivery in range(deliveries):
         if files.exists(spark, f"{folder}/waiting/delivery={delivery}"):
             files.move(spark, f"{folder}/waiting/delivery={delivery}", f"{folder}/landed/{delivery}")
             catch_up(tables, stream)
-            if after_each:
-                after_each(f"{folder}/landed")
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
     """State that never expires outgrows the heap, so queries start with RocksDB unless the session says otherwise."""
     with _STARTING:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

@@ -9,7 +9,7 @@ from waymark.marts.enrichment import geocode_events
 from waymark.marts.friends import PAIR, message_edges
 from waymark.operators.ranking import top_per_key
 from waymark.plans.incremental import LiveTable
-from waymark.sources.changelog import ADDED, ChangeLog, difference
+from waymark.sources.changelog import ADDED, ChangeLog, difference, on_days_of, signed
 from waymark.sources.events import SUBSCRIPTION, TYPE_COUNTERS, count_by_type, user_events
 from waymark.sources.schemas import DATE, INT, LONG, STRING, TIMESTAMP, schema_of
 from waymark.sources.scratch import stage
@@ -47,7 +47,11 @@ class ZoneHours(LiveTable):
             .agg(*count_by_type()),
             self.spark,
         )
-        newcomers = self.present.insert_new(delivery, per_user).withColumn("users", F.lit(1))
+
+        def unseen(stored: DataFrame) -> DataFrame:
+            return signed(per_user.join(on_days_of(stored, per_user, "hour_start"), stored.columns, "left_anti"), ADDED)
+
+        newcomers = self.present.commit(delivery, unseen).withColumnRenamed("sign", "users")
         _add_counts(self.table, delivery, per_user.unionByName(newcomers, allowMissingColumns=True).drop("user_id"))
 
 
@@ -105,7 +109,8 @@ class MessageReplies(LiveTable):
             sent = message_edges(events).withColumnRenamed("event_time", "sent_at").where("sent_at IS NOT NULL")
             fresh = stage(sent.distinct(), self.spark)
             reopened = self._in_slots(fresh, -1, 0, 1)
-            old = self._in_slots(stored, 0).join(reopened, [*PAIR, "slot"], "left_semi").select(*stored.columns)
+            nearby = on_days_of(stored, fresh, "sent_at", self.wait_seconds)
+            old = self._in_slots(nearby, 0).join(reopened, [*PAIR, "slot"], "left_semi").select(*stored.columns)
             known = old.unionByName(fresh, allowMissingColumns=True)
             return difference(old, self._match(known))
 
@@ -113,7 +118,8 @@ class MessageReplies(LiveTable):
 
     def _in_slots(self, messages: DataFrame, *shifts: int) -> DataFrame:
         """Copies of each message under its conversation and its own slot moved by each of ``shifts``."""
-        copies = messages.select("*", *ordered_pair("sender", "recipient"), F.explode(F.lit(list(shifts))).alias("shift"))
+        shift = F.explode(F.lit(list(shifts))).alias("shift")
+        copies = messages.select("*", *ordered_pair("sender", "recipient"), shift)
         return copies.withColumn("slot", time_slot("sent_at", self.wait_seconds) + F.col("shift"))
 
     def _match(self, messages: DataFrame) -> DataFrame:
