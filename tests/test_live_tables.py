@@ -86,6 +86,15 @@ def test_a_reply_may_arrive_before_its_message_or_replace_a_later_one(spark, tmp
     assert waits == [[], [None, 3600, None], [1260, 1200, None]]
 
 
+def test_a_log_partitioned_by_load_date_is_replayed_in_place(spark, tmp_path):
+    log = [message(1, minute(20 * number), loaded=day(number).date()) for number in range(6)]
+    event_log(spark, log).write.partitionBy("load_date").parquet(f"{tmp_path}/log")
+    live = users.UserSessions(spark, f"{tmp_path}/live")
+    runner.replay(spark, f"{tmp_path}/log", [live])
+    assert live.table.versions() == [0, 1, 2]
+    assert rows_of(live.read()) == [("1", minute(0), minute(100), 6, 0, 0)]
+
+
 def test_every_stream_recovers_from_a_crash_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
     log = builders.awkward_events(random.Random(2), 900, datetime(2024, 10, 20), 25, range(1, 900), range(7, 30))
     folder = builders.write_folder(tmp_path / "data", log, cities=builders.AWKWARD_CITIES)

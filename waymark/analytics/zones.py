@@ -29,11 +29,13 @@ def _zone_at_the_time(rows: DataFrame, messages: DataFrame) -> DataFrame:
 def zone_activity_as_of(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Monthly reactions and subscriptions by where the user was then, and how many the zone mart puts elsewhere."""
     group = ["month_start", "event_type", "zone_id"]
+    # Copies of an event would all fall into one hour of one user, so they are counted first.
+    distinct = responses(events).groupBy("user_id", "event_time", "event_type").count()
     per_user = (
-        _zone_at_the_time(responses(events), messages)
+        _zone_at_the_time(distinct, messages)
         .withColumn("month_start", month_start("event_time"))
         .groupBy(*group, "user_id")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     return (
         per_user.join(latest_zones(messages).toDF("user_id", "zone_now"), "user_id", "left")

@@ -27,13 +27,13 @@ def located_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def timed_messages(located: DataFrame) -> DataFrame:
-    return located.where(F.col("event_time").isNotNull())
+def timed_messages(messages: DataFrame) -> DataFrame:
+    return messages.where("event_time IS NOT NULL")
 
 
 def place_messages(located: DataFrame, cities: DataFrame) -> DataFrame:
-    """Every timed version of every message in the enriched layout, followed by ``distance_km`` to its city."""
-    placed = nearest_city(timed_messages(located), cities).withColumnsRenamed({"lat": "lat_msg", "lon": "lon_msg"})
+    """Every version of every message in the enriched layout, followed by ``distance_km`` to its city."""
+    placed = nearest_city(located, cities).withColumnsRenamed({"lat": "lat_msg", "lon": "lon_msg"})
     return placed.select(*(name for name in ENRICHED.names if name in placed.columns), "distance_km")
 
 
@@ -44,8 +44,11 @@ def version_order(placed: DataFrame) -> list[str]:
 
 
 def closest_per_message(placed: DataFrame) -> DataFrame:
-    """The winning version of each message id. All null ids count as one id."""
-    return first_per_key(placed, ["message_id"], version_order(placed))
+    """The winning timed version of each message id. All null ids count as one id.
+
+    Untimed versions rank last and are dropped afterwards: a filter ahead of the shuffle would parse each time twice.
+    """
+    return timed_messages(first_per_key(placed, ["message_id"], [F.isnull("event_time"), *version_order(placed)]))
 
 
 def enrich_located(located: DataFrame, cities: DataFrame) -> DataFrame:
@@ -59,7 +62,9 @@ def enrich_messages(events: DataFrame, cities: DataFrame, with_text: bool = True
     ``dedupe=False`` keeps every version of an id and needs no shuffle at all.
     """
     located = located_messages(events) if with_text else located_messages(events).drop("message_text")
-    return enrich_located(located, cities) if dedupe else place_messages(located, cities).drop("distance_km")
+    if dedupe:
+        return enrich_located(located, cities)
+    return place_messages(timed_messages(located), cities).drop("distance_km")
 
 
 def in_time_order(messages: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Screening for automated accounts, which would otherwise distort zone counts and recommendations.
 
 There are no labels to learn from, and someone must be able to explain each verdict. So the screen looks for
-separate signs in timing, movement and messaging. Any one may have a human cause; it takes several to flag an account.
+separate signs in timing, movement and messaging. Any one may have a human cause; it takes two to flag an account.
 """
 
 import math
@@ -15,7 +15,7 @@ from waymark.operators.skew import spread_join
 from waymark.sources.events import typed_fields, user_events
 from waymark.sources.scratch import stage
 
-SIGNS_TO_FLAG = 3
+SIGNS_TO_FLAG = 2
 # Below this many events or positions, timing and movement say too little.
 MIN_EVIDENCE = 50
 MIN_RECIPIENTS = 20

@@ -18,13 +18,14 @@ from waymark.operators.ranking import first_per_key
 from waymark.operators.skew import spread_join
 
 MAX_INLINE_CITIES = 1000
-GRID_SIDE = 64
-GRID_BORDER_DEGREES = 3.0
+# Cells along each side of a fine grid around the cities, and of a coarse one for everywhere else.
+FINE_GRID_SIDE, COARSE_GRID_SIDE = 56, 20
+FINE_GRID_BORDER_DEGREES = 2.0
 # Far above the floating-point error of a dot product. Cities that score this close are told apart by haversine.
 SCORE_MARGIN = 1e-12
 _LABELS = ("city_id", "city_name", "timezone")
 _CITY_LIST = "array<struct<city_id: int, city_name: string, timezone: string, lat: double, lng: double>>"
-_POSITION_LIST = "array<struct<lat: double, lng: double>>"
+_CHOICE_LIST = "array<struct<contenders: array<int>, normal: array<double>>>"
 
 
 def nearest_city(
@@ -58,68 +59,89 @@ def _literal(value: list, kind: str) -> Column:
 
 
 def _look_up(points: DataFrame, cities: list[Row], runner_up: bool) -> DataFrame:
-    """Add ``_ranked``, the cities that come into question, nearest first, and ``_first``, the head of that list."""
+    """Add ``_ranked``, the cities that come into question, nearest first, and ``_first``, the head of that list.
+
+    Array functions are interpreted, so ``_ranked`` is worked out only where it is needed. Nearly every cell has one
+    contender or two, and between two it is enough to see on which side of the plane midway a point lies.
+    """
     cities = sorted(cities, key=lambda city: [(value is not None, value) for value in (city.city_id, city.city_name)])
     listed = _literal([city.asDict() for city in cities], _CITY_LIST)
-    positions = _literal([{"lat": city.lat, "lng": city.lng} for city in cities], _POSITION_LIST)
-    contenders = F.transform("_contenders", lambda index: F.get(listed, index))
-    ranked = F.sort_array(F.transform(contenders, lambda city: F.struct(_distance_to(city), city.alias("city"))))
-    # Nearly every cell has one or two contenders. Those are settled by compiled code; array functions are interpreted.
-    is_second = F.coalesce(_distance_to(F.col("_other")) < _distance_to(F.col("_one")), F.lit(False))
-    better = F.get(listed, F.get("_contenders", is_second.cast("int")))
+    contenders = F.transform("_choice.contenders", lambda index: F.get(listed, index))
+    measured = F.transform(contenders, lambda city: F.struct(_distance_to(city), city.alias("city")))
+    ranked = F.sort_array(measured)["city"]
+    side = F.expr(
+        """(_choice.normal[0] * cos(radians(lon)) + _choice.normal[1] * sin(radians(lon))) * cos(radians(lat))
+           + _choice.normal[2] * sin(radians(lat))"""
+    )
+    clear_winner = F.expr(
+        f"""CASE WHEN size(_choice.contenders) = 1 OR _side > {SCORE_MARGIN}D THEN _choice.contenders[0]
+                 WHEN _side < -{SCORE_MARGIN}D THEN _choice.contenders[1] END"""
+    )
     # Spark evaluates projections of in-memory rows before it folds constants, which would parse the literals anew for
     # every row. A sort on nothing holds that back, and is itself optimized away.
     return (
         points.sortWithinPartitions(F.lit(""))
-        .withColumn("_contenders", _contenders(cities, runner_up))
-        .withColumns(
-            {
-                "_one": F.get(positions, F.get("_contenders", 0)),
-                "_other": F.get(positions, F.get("_contenders", 1)),
-                "_ranked": ranked["city"],
-            }
-        )
-        .withColumn("_first", F.when(F.size("_contenders") <= 2, better).otherwise(F.get("_ranked", 0)))
+        .withColumn("_choice", _choice_in_cell(cities, runner_up))
+        .withColumn("_side", side)
+        .withColumns({"_first": F.coalesce(F.get(listed, clear_winner), F.get(ranked, 0)), "_ranked": ranked})
     )
 
 
-def _contenders(cities: list[Row], runner_up: bool) -> Column:
-    """The indexes of the sorted cities that can be nearest, or runner-up, in a point's grid cell; off the grid, all."""
-    everyone = list(range(len(cities)))
+def _choice_in_cell(cities: list[Row], runner_up: bool) -> Column:
+    """For a point's grid cell, the indexes of the ``contenders`` and, if they are two, the ``normal`` between them.
+
+    Off both grids, which includes positions that are not finite, every city is a contender.
+    """
     distinct = {}
     for index, city in enumerate(cities):
         if math.isfinite(city.lat) and math.isfinite(city.lng):
-            distinct.setdefault((city.lat, city.lng, city.city_id if runner_up else None), index)
-    if not distinct:
-        return _literal(everyone, "array<int>")
+            distinct.setdefault((city.lat, city.lng, str(city.city_id) if runner_up else ""), index)
+    ids = np.array([key[2] for key in distinct])
+    everyone = {"contenders": list(range(len(cities)))}
+    if len(set(ids)) < 1 + runner_up:
+        return F.get(_literal([everyone], _CHOICE_LIST), 0)
 
     indexes, positions = np.array(list(distinct.values())), np.array([key[:2] for key in distinct])
-    low = positions.clip(-180, 180).min(axis=0) - GRID_BORDER_DEGREES
-    step = (positions.clip(-180, 180).max(axis=0) + GRID_BORDER_DEGREES - low) / GRID_SIDE
-    centres = low + step * (np.indices((GRID_SIDE, GRID_SIDE)).reshape(2, -1).T + 0.5)
-    directions = _unit_vectors(positions)
-    scores = np.einsum("ci,ki->ck", _unit_vectors(centres), directions)
-    # The nearest city has the greatest dot product. Within a cell, one city's lead over another changes by at most
-    # the cell's radius times the distance between the two.
-    swing = np.radians(np.hypot(*step) / 2) * np.linalg.norm(directions[:, None] - directions, axis=2) + SCORE_MARGIN
+    directions, on_map = _unit_vectors(positions), positions.clip(-180, 180)
+    grids = [
+        (on_map.min(axis=0) - FINE_GRID_BORDER_DEGREES, on_map.max(axis=0) + FINE_GRID_BORDER_DEGREES, FINE_GRID_SIDE),
+        (np.full(2, -180.0), np.full(2, 180.0), COARSE_GRID_SIDE),
+    ]
+    numbers, cells, cases = {}, [], []
+    for low, high, side in grids:
+        step = (high - low) / side
+        row, column = (f"(({name} - {start}D) / {size}D)" for name, start, size in zip(("lat", "lon"), low, step))
+        is_inside = " AND ".join(f"{place} >= 0 AND {place} < {side}" for place in (row, column))
+        cases.append(f"WHEN {is_inside} THEN {len(cells)} + int({row}) * {side} + int({column})")
+        centres = _unit_vectors(low + step * (np.indices((side, side)).reshape(2, -1).T + 0.5))
+        possible = _can_be_nearest(centres, np.radians(np.hypot(*step) / 2), directions, ids if runner_up else None)
+        cells += [numbers.setdefault(cell.tobytes(), len(numbers)) for cell in possible]
+
+    def choice(mask: np.ndarray) -> dict:
+        normal = np.subtract(*directions[mask]).tolist() if mask.sum() == 2 else None
+        return {"contenders": indexes[mask].tolist(), "normal": normal}
+
+    choices = _literal([*(choice(np.frombuffer(mask, bool)) for mask in numbers), everyone], _CHOICE_LIST)
+    cell = F.expr(f"CASE {' '.join(cases)} ELSE {len(cells)} END")
+    return F.get(choices, F.get(_literal([*cells, len(numbers)], "array<int>"), cell))
+
+
+def _can_be_nearest(centres: np.ndarray, radius: float, directions: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
+    """Per cell and city, whether it may be nearest somewhere in the cell or, given ``ids``, runner-up.
+
+    The nearest city has the greatest dot product with a point. Within a cell, one city's lead over another changes
+    by at most the cell's radius times the distance between the two.
+    """
+    scores = np.einsum("ci,ki->ck", centres, directions)
+    swing = radius * np.linalg.norm(directions[:, None] - directions, axis=2) + SCORE_MARGIN
 
     def can_match(leader: np.ndarray) -> np.ndarray:
         return np.take_along_axis(scores, leader[:, None], axis=1) - scores <= swing[leader]
 
     first = scores.argmax(axis=1)
-    possible = can_match(first)
-    if runner_up:
-        ids = np.array([str(key[2]) for key in distinct])
-        if len(set(ids)) < 2:
-            return _literal(everyone, "array<int>")
-        possible |= can_match(np.where(ids == ids[first, None], -np.inf, scores).argmax(axis=1))
-
-    choices = {tuple(everyone): 0}
-    grid = [choices.setdefault(tuple(indexes[cell].tolist()), len(choices)) for cell in possible]
-    row, column = (f"((`{name}` - {start}D) / {size}D)" for name, start, size in zip(("lat", "lon"), low, step))
-    on_grid = " AND ".join(f"{place} >= 0 AND {place} < {GRID_SIDE}" for place in (row, column))
-    cell = F.expr(f"IF({on_grid}, int({row}) * {GRID_SIDE} + int({column}), {len(grid)})")
-    return F.get(_literal(list(choices), "array<array<int>>"), F.get(_literal([*grid, 0], "array<int>"), cell))
+    if ids is None:
+        return can_match(first)
+    return can_match(first) | can_match(np.where(ids == ids[first, None], -np.inf, scores).argmax(axis=1))
 
 
 def _unit_vectors(positions: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from waymark.marts import enrichment, friends, users, zones
 from waymark.marts.friends import PAIR
 from waymark.operators.proximity import distance_join
 from waymark.operators.ranking import top_per_key
-from waymark.operators.skew import spread_join
+from waymark.operators.skew import splittable, spread_join
 from waymark.session import run_together, use_utc
 from waymark.sources import schemas
 from waymark.sources.changelog import ADDED, RETRACTED, ChangeLog, difference, signed
@@ -235,10 +235,11 @@ class FriendRecommendations(LiveTable):
         )
 
         def update(stored: DataFrame) -> DataFrame:
-            affected = moved.select("user_id").union(joined.select("user_id")).distinct().toDF("user")
-            members = friends.located_members(self.endpoints.positions(delivery), self.memberships.read(delivery + 1))
-            members = members.withColumnsRenamed({"user_id": "user", "zone_id": "zone"})
-            members = stage(members.join(affected.withColumn("is_affected", F.lit(True)), "user", "left"))
+            changed = moved.select("user_id").union(joined.select("user_id")).distinct()
+            affected = splittable(changed.selectExpr("user_id", "true AS is_affected"))
+            positions = self.endpoints.positions(delivery).join(affected, "user_id", "left")
+            members = spread_join(self.memberships.read(before=delivery + 1), positions, ["user_id"])
+            members = stage(members.withColumnsRenamed({"user_id": "user", "zone_id": "zone"}))
             found = (
                 distance_join(members.where("is_affected"), members, self.radius_km, on=["channel_id"])
                 .where("user_left < user_right OR is_affected_right IS NULL")
@@ -248,10 +249,10 @@ class FriendRecommendations(LiveTable):
                 )
                 .distinct()
             )
-            untouched = friends.exclude_contacts(stored, met)
+            marked = stored.join(met.withColumn("has_met", F.lit(True)), PAIR, "left")
             for side in PAIR:
-                untouched = untouched.join(affected.toDF(side), side, "left_anti")
-            current = untouched.unionByName(friends.exclude_contacts(found, self.contacts.read(delivery + 1)))
-            return difference(stored, current)
+                marked = marked.join(affected.toDF(side, f"affects_{side}"), side, "left")
+            old = marked.where("has_met OR affects_user_left OR affects_user_right").select(*stored.columns)
+            return difference(old, friends.exclude_contacts(found, self.contacts.read(before=delivery + 1)))
 
         return self.table.commit(delivery, update)

@@ -1,8 +1,8 @@
-"""Named queries that replay a stored log as a stream, stopping and resuming on the way, and return the end result."""
+"""Named queries that replay a stored log as a stream and return the end result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.dataset import Dataset
+from waymark.dataset import EVENTS, Dataset
 from waymark.plans import incremental
 from waymark.sources.scratch import scratch_path
 from waymark.streaming import ingest, traffic, users
@@ -12,7 +12,7 @@ from waymark.streaming.runner import replay
 def _replayed(spark: SparkSession, data_dir: str, kind: type[incremental.LiveTable], zoned: bool = False) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "stream")
     live = kind(spark, folder, data.cities) if zoned else kind(spark, folder)
-    replay(data.events, [live])
+    replay(spark, data.path(EVENTS), [live])
     return live.read()
 
 
@@ -20,7 +20,8 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream as a flat, typed table without re-delivered rows; unusable rows go to a quarantine folder."""
     folder = scratch_path(spark, "stream")
     accepted = ingest.AcceptedEvents(spark, f"{folder}/accepted")
-    replay(Dataset(spark, data_dir).events, [accepted, ingest.QuarantinedEvents(spark, f"{folder}/quarantine")])
+    quarantined = ingest.QuarantinedEvents(spark, f"{folder}/quarantine")
+    replay(spark, Dataset(spark, data_dir).path(EVENTS), [accepted, quarantined])
     return accepted.read()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from waymark.plans.incremental import LiveTable
 from waymark.session import SHUFFLE_PARTITIONS, shuffle_width
 from waymark.sources import files
+from waymark.sources.events import read_events
 from waymark.sources.schemas import DATED_EVENTS
 from waymark.sources.scratch import scratch_path, scratch_scope
 
@@ -37,8 +38,8 @@ class StatefulTable(LiveTable):
 def read_event_stream(
     spark: SparkSession, path: str, max_files_per_batch: int | None = None, schema: StructType = DATED_EVENTS
 ) -> DataFrame:
-    """The Parquet event files that appear anywhere under ``path``, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The Parquet event files that appear in ``path`` or its partition folders, oldest first."""
+    reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader).parquet(path)
 
 
@@ -87,23 +88,26 @@ def catch_up(tables: Sequence[LiveTable], events: DataFrame) -> None:
             query.stop()
 
 
-def replay(log: DataFrame, tables: Sequence[LiveTable], deliveries: int = 3) -> None:
-    """Backfill live tables from a stored log, which is cut by load date into consecutive deliveries.
+def replay(spark: SparkSession, log_path: str, tables: Sequence[LiveTable], batches: int = 3) -> None:
+    """Backfill live tables by streaming a stored log in about ``batches`` micro-batches.
 
-    Each delivery lands in a scratch folder, and the streams resume from their checkpoints, take it in and stop.
+    A log of enough files is streamed where it lies. Spark can't split a file between batches, so any other log is
+    first cut by load date into deliveries. As each lands, the streams resume from their checkpoints and stop again.
     """
-    spark, folder = log.sparkSession, scratch_path(log.sparkSession, "replay")
-    day = F.unix_date("load_date")
+    log = read_events(spark, log_path, DATED_EVENTS)
+    if (file_count := len(log.inputFiles())) >= max(batches, 2):
+        catch_up(tables, read_event_stream(spark, log_path, -(-file_count // batches), log.schema))
+        return
+
+    folder, day = scratch_path(spark, "replay"), F.unix_date("load_date")
     first, last = (value or 0 for value in log.agg(F.min(day), F.max(day)).first())
-    number = F.coalesce(F.floor((day - first) * deliveries / (last - first + 1)), F.lit(deliveries - 1))
+    number = F.coalesce(F.floor((day - first) * batches / (last - first + 1)), F.lit(batches - 1))
     log.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-
     files.make_folder(spark, f"{folder}/landed")
-    stream = read_event_stream(spark, f"{folder}/landed", schema=log.schema)
-    for delivery in range(deliveries):
+    for delivery in range(batches):
         if files.exists(spark, f"{folder}/waiting/delivery={delivery}"):
             files.move(spark, f"{folder}/waiting/delivery={delivery}", f"{folder}/landed/{delivery}")
-            catch_up(tables, stream)
+            catch_up(tables, read_event_stream(spark, f"{folder}/landed/*", schema=log.schema))
 
 
 @contextmanager
