@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import START, frame
 from tests.compare import in_order, rows_of
+from waymark.operators import timeline
 from waymark.operators.ranking import cumulative_histogram, global_rank, percentile_of
 from waymark.operators.skew import SpreadTable, block_join, deal_into_blocks, spread_join
 from waymark.operators.timeline import as_of_join, number_runs, with_previous
@@ -29,19 +30,36 @@ def by_key(rows):
     return [list(group) for _, group in groupby(rows, key=lambda row: row[0])]
 
 
+@pytest.fixture(params=["whole hours", "cut bursts"])
+def session(request, spark, large_spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_CUT", 3)
+    return spark if request.param == "whole hours" else large_spark
+
+
+def test_a_burst_within_one_second_is_shared_between_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_CUT", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    burst = session.range(30_000).selectExpr("'bot' AS key", "TIMESTAMP '2024-01-01 00:00:00' AS time", "id")
+    found = with_previous(burst, "key", ["time", "id"], ["id"]).where("previous.id = id - 1")
+    per_task = [size for _, size in rows_of(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 29_999 and max(per_task) < 7_500
+
+
 @pytest.mark.parametrize("depth", [1, 3])
-def test_with_previous_looks_across_hours(spark, depth):
+def test_with_previous_looks_across_slices(session, depth):
     rows = timeline_rows(depth)
     expected = [
         (*row, *(history[place - back][2:] if place >= back else None for back in range(1, depth + 1)))
         for history in by_key(rows)
         for place, row in enumerate(history)
     ]
-    found = with_previous(frame(spark, rows, TIMELINE), "key", ["time", "id"], ["id", "value"], depth)
+    found = with_previous(frame(session, rows, TIMELINE), "key", ["time", "id"], ["id", "value"], depth)
     assert rows_of(found) == expected
 
 
-def test_number_runs_counts_across_hours(spark):
+def test_number_runs_counts_across_slices(session):
     rows, expected = timeline_rows(4), []
     for history in by_key(rows):
         runs, previous = 0, None
@@ -50,11 +68,12 @@ def test_number_runs_counts_across_hours(spark):
             runs += opens
             expected.append((*row, previous, opens, runs))
             previous = row[3:]
-    found = number_runs(frame(spark, rows, TIMELINE), "key", ["time", "id"], ["value"], lambda a, b: ~a.eqNullSafe(b))
+    history = frame(session, rows, TIMELINE)
+    found = number_runs(history, "key", ["time", "id"], ["value"], lambda a, b: ~a.eqNullSafe(b))
     assert rows_of(found) == expected
 
 
-def test_as_of_join_takes_the_last_fact_at_or_before(spark):
+def test_as_of_join_takes_the_last_fact_at_or_before(session):
     facts = timeline_rows(5, size=60)
     probes = [row[:2] for row in timeline_rows(6)] + [("unknown", START), ("hot", START - timedelta(microseconds=1))]
     expected = [
@@ -62,7 +81,7 @@ def test_as_of_join_takes_the_last_fact_at_or_before(spark):
         for key, time in probes
     ]
     found = as_of_join(
-        frame(spark, probes, "key string, time timestamp"), frame(spark, facts, TIMELINE), "key", ["time", "id"]
+        frame(session, probes, "key string, time timestamp"), frame(session, facts, TIMELINE), "key", ["time", "id"]
     )
     assert rows_of(found) == in_order(expected)
 

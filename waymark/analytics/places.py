@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import ordered_pair
+from waymark.functions.columns import as_side, ordered_pair
 from waymark.functions.geo import is_finite, is_on_map
 from waymark.marts.friends import RADIUS_KM
 from waymark.operators import proximity
@@ -62,13 +62,13 @@ def user_encounters(messages: DataFrame, radius_km: float = RADIUS_KM, max_secon
         F.min("second").alias("arrived"), F.max("second").alias("gone"), *proximity.bounding_box()
     )
     leads = (
-        block_join(around, proximity.as_side(earlier, "left", ["cell"]), ["cell"])
+        block_join(around, as_side(earlier, "left", ["cell"]), ["cell"])
         .where(f"gone >= second_left AND arrived <= second_left + {max_seconds} AND user_left != user_right")
         .where(proximity.box_distances("left")[0] <= reach)
     )
     met_at = F.timestamp_seconds("second_left")
     return (
-        leads.join(proximity.as_side(later, "right", ["cell"]).hint("merge"), ["cell", "user_right"])
+        leads.join(as_side(later, "right", ["cell"]).hint("merge"), ["cell", "user_right"])
         .where(f"second_right - second_left BETWEEN IF(user_left < user_right, 0, 1) AND {max_seconds}")
         .where(proximity.pair_is_within(radius_km))
         .select(*ordered_pair("user_left", "user_right"), met_at.alias("met_at"), "count_left", "count_right")

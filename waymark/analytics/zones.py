@@ -29,7 +29,7 @@ def _zone_at_the_time(rows: DataFrame, messages: DataFrame) -> DataFrame:
 def zone_activity_as_of(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Monthly reactions and subscriptions by where the user was then, and how many the zone mart puts elsewhere."""
     group = ["month_start", "event_type", "zone_id"]
-    # Copies of an event would all fall into one hour of one user, so they are counted first.
+    # Copies of an event could not be parted by the as-of join, so they are counted first.
     distinct = responses(events).groupBy("user_id", "event_time", "event_type").count()
     per_user = (
         _zone_at_the_time(distinct, messages)
@@ -47,7 +47,7 @@ def zone_activity_as_of(messages: DataFrame, events: DataFrame) -> DataFrame:
 def zone_message_flows(messages: DataFrame) -> DataFrame:
     """Direct messages between zones, by where sender and recipient were when each was sent."""
     direct = messages.where("message_to != user_id").selectExpr(
-        "message_to AS user_id", "event_time", "user_id AS sender", "city_id AS from_zone_id"
+        "message_to AS user_id", "event_time", "message_id", "user_id AS sender", "city_id AS from_zone_id"
     )
     return (
         _zone_at_the_time(direct, messages)

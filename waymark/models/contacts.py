@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import ordered_pair
+from waymark.functions.columns import as_side, ordered_pair
 from waymark.marts.enrichment import MESSAGE_ORDER
 from waymark.marts.friends import PAIR, RADIUS_KM, channel_memberships, contact_pairs, message_edges
 from waymark.models.churn import activity_profiles
 from waymark.models.learning import Backtest, score_present
-from waymark.operators.proximity import as_side, distance_join
+from waymark.operators.proximity import distance_join
 from waymark.operators.ranking import first_per_key
 from waymark.operators.skew import spread_join
 from waymark.sources.scratch import stage, stage_together

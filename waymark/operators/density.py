@@ -8,11 +8,11 @@ single points only where the radius cuts through one. Clusters are then componen
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.columns import as_side
 from waymark.functions.geo import chord_km, is_finite
 from waymark.operators.graphs import connected_components
 from waymark.operators.proximity import (
     MARGIN_KM,
-    as_side,
     bounding_box,
     box_distances,
     cube_of,

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import sum_of
+from waymark.functions.columns import as_side, sum_of
 from waymark.functions.geo import AXES, EARTH_RADIUS_KM, cartesian_km, chord_km, haversine_km, is_finite
 from waymark.operators.skew import block_join
 
@@ -50,11 +50,6 @@ def in_reached_cells(points: DataFrame, edge_km: float, reach: float) -> DataFra
     return copies.select(*points.columns, F.xxhash64(*(f"_cube_{axis}" for axis in AXES)).alias("cell"))
 
 
-def as_side(rows: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame:
-    """Suffix all columns but the ``shared`` ones with ``_left`` or ``_right``."""
-    return rows.toDF(*(name if name in shared else f"{name}_{side}" for name in rows.columns))
-
-
 def pair_distance_km() -> Column:
     return haversine_km("lat_left", "lon_left", "lat_right", "lon_right")
 

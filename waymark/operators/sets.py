@@ -8,8 +8,7 @@ prefix filtering (Chaudhuri, Ganti and Kaushik, 2006; Xiao, Wang, Lin and Yu, 20
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import ordered_pair
-from waymark.operators.proximity import as_side
+from waymark.functions.columns import as_side, ordered_pair
 from waymark.operators.skew import block_join, splittable, spread_join
 from waymark.sources.scratch import stage
 

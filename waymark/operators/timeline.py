@@ -1,19 +1,53 @@
 """Order-dependent work per key, without ever sorting a key's whole history in one task.
 
-A window partitioned by key alone sends every row of a hot key to a single task. These operators work inside each
-key and clock hour first. Only a fixed number of rows per hour then meet by key, to carry state across the hours.
+A window partitioned by key alone sends every row of a hot key to a single task. These operators first work inside
+slices of a key's history: its clock hours, and parts of an hour where that holds a burst. Only a fixed number of
+rows per slice then meet by key, to carry state from one slice to the next.
+
 In every ``order`` the first column is the timestamp, and the columns together must leave no ties.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waymark.functions.clock import time_slot
+from waymark.session import is_broadcastable
+
+# Bursts are cut at a hash sample of the rows, which only places the borders. Its size bounds what is broadcast.
+ROWS_PER_CUT = 25_000
+MAX_CUTS = 2047
+MIN_CUTS_IN_BURST = 3
+
+
+def _in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, a number that never falls along a key's rows in ``order``."""
+    hours = rows.withColumn("_slice", time_slot(order[0]) * (MAX_CUTS + 1))
+    if is_broadcastable(rows):
+        return hours
+    place, draw = F.struct(*order), F.xxhash64(key, *order)
+    bursts = (
+        hours.where(draw < -(2**63) + 2**64 // ROWS_PER_CUT)
+        .orderBy(draw)
+        .limit(MAX_CUTS)
+        .groupBy(key, "_slice")
+        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+        .where(F.size("_cuts") >= MIN_CUTS_IN_BURST)
+    )
+    cuts_passed = F.aggregate(
+        F.lit([2**bit for bit in reversed(range(MAX_CUTS.bit_length()))]),
+        F.lit(0),
+        lambda passed, step: F.when(F.get("_cuts", passed + step - 1) <= place, passed + step).otherwise(passed),
+    )
+    return (
+        hours.join(F.broadcast(bursts), [key, "_slice"], "left")
+        .withColumn("_slice", F.col("_slice") + F.when(F.isnull("_cuts"), 0).otherwise(cuts_passed))
+        .select(*hours.columns)
+    )
 
 
-def _so_far(window):
+def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -24,18 +58,18 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], columns: Sequ
     """
     value = F.struct(*columns)
     names = {step: "previous" if step == 1 else f"previous_{step}" for step in range(1, depth + 1)}
-    in_hour = Window.partitionBy(key, "_hour").orderBy(*order)
-    is_inner = F.lag(F.lit(True), depth).over(in_hour) & F.lead(F.lit(True), depth).over(in_hour)
-    # Rows at either end of an hour get a null lane, and so meet the ends of the key's other hours.
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+    is_inner = F.lag(F.lit(True), depth).over(in_slice) & F.lead(F.lit(True), depth).over(in_slice)
+    # Rows at either end of a slice get a null lane, and so meet the ends of the key's other slices.
     in_lane = Window.partitionBy(key, "_lane").orderBy(*order)
     return (
-        rows.withColumns({"_hour": time_slot(order[0]), "_value": value})
+        _in_slices(rows, key, order)
         .withColumns(
-            {name: F.lag("_value", step).over(in_hour) for step, name in names.items()}
-            | {"_lane": F.when(is_inner, F.col("_hour"))}
+            {name: F.lag(value, step).over(in_slice) for step, name in names.items()}
+            | {"_lane": F.when(is_inner, F.col("_slice"))}
         )
-        .withColumns({name: F.coalesce(name, F.lag("_value", step).over(in_lane)) for step, name in names.items()})
-        .drop("_hour", "_value", "_lane")
+        .withColumns({name: F.coalesce(name, F.lag(value, step).over(in_lane)) for step, name in names.items()})
+        .drop("_slice", "_lane")
     )
 
 
@@ -56,28 +90,29 @@ def number_runs(
         return F.coalesce(opens(previous, current), F.lit(False))
 
     value, previous = F.col("_value"), F.col("previous")
-    in_hour = Window.partitionBy(key, "_hour").orderBy(*order)
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
     local = (
-        rows.withColumns({"_hour": time_slot(order[0]), "_value": F.struct(*columns)})
-        .withColumns({"previous": F.lag(value).over(in_hour), "_lane": F.lead("_hour").over(in_hour)})
+        _in_slices(rows, key, order)
+        .withColumn("_value", F.struct(*columns))
+        .withColumns({"previous": F.lag(value).over(in_slice), "_lane": F.lead("_slice").over(in_slice)})
         .withColumns(
             {
-                "_first": F.first(value).over(_so_far(in_hour)),
-                "_opened": F.count_if(previous.isNotNull() & flag(previous, value)).over(_so_far(in_hour)),
+                "_first": F.first(value).over(_so_far(in_slice)),
+                "_opened": F.count_if(previous.isNotNull() & flag(previous, value)).over(_so_far(in_slice)),
             }
         )
     )
-    # The last row of each hour has a null lane. It learns what came before its hour and hands that to the others.
-    in_lane = Window.partitionBy(key, "_lane").orderBy("_hour")
-    opened_in_hour = F.col("_opened") + flag(F.col("_before"), F.col("_first")).cast("long")
+    # The last row of each slice has a null lane. It learns what came before its slice and hands that to the others.
+    in_lane = Window.partitionBy(key, "_lane").orderBy("_slice")
+    opened_in_slice = F.col("_opened") + flag(F.col("_before"), F.col("_first")).cast("long")
     carried = F.struct(
-        (F.sum(opened_in_hour).over(_so_far(in_lane)) - F.col("_opened")).alias("runs"),
+        (F.sum(opened_in_slice).over(_so_far(in_lane)) - F.col("_opened")).alias("runs"),
         F.col("_before").alias("value"),
     )
     return (
         local.withColumn("_before", F.lag(value).over(in_lane))
         .withColumn("_carried", F.when(F.col("_lane").isNull(), carried))
-        .withColumn("_carried", F.first("_carried", ignorenulls=True).over(Window.partitionBy(key, "_hour")))
+        .withColumn("_carried", F.first("_carried", ignorenulls=True).over(Window.partitionBy(key, "_slice")))
         .withColumn("previous", F.coalesce(previous, "_carried.value"))
         .select(
             *rows.columns,
@@ -89,30 +124,30 @@ def number_runs(
 
 
 def as_of_join(probes: DataFrame, facts: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``fact`` to each probe: a struct of the key's last fact at or before the probe's time, or null.
+    """Add ``fact`` to each of the distinct probes: a struct of the key's last fact at or before its time, or null.
 
     Both sides name the key and the timestamp alike; the rest of ``order`` breaks ties between facts.
     """
     time = order[0]
     fact = F.struct(*order, *(name for name in facts.columns if name not in (key, *order)))
-    rows = (
-        probes.withColumn("_is_probe", F.lit(True))
-        .unionByName(facts.select(key, time, fact.alias("fact")), allowMissingColumns=True)
-        .withColumn("_hour", time_slot(time))
+    both = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        facts.select(key, time, fact.alias("fact")), allowMissingColumns=True
     )
-    earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    # Nulls sort first, so facts precede probes of the same time.
+    rows = _in_slices(both, key, [time, "_is_probe", "fact", *probes.drop(key, time).columns])
+    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        rows.groupBy(key, "_hour")
+        rows.groupBy(key, "_slice")
         .agg(F.max("fact").alias("fact"), F.max("_is_probe").alias("_is_probed"))
-        .withColumn("fact", F.last("fact", ignorenulls=True).over(earlier_hours))
+        .withColumn("fact", F.max("fact").over(earlier_slices))
         .where("_is_probed AND fact IS NOT NULL")
         .drop("_is_probed")
     )
-    # Nulls sort first: the opening row leads its hour, and facts precede probes of the same time.
-    in_hour = _so_far(Window.partitionBy(key, "_hour").orderBy(time, "_is_probe"))
+    # An opening row has no time, and so leads its slice.
+    in_slice = _so_far(Window.partitionBy(key, "_slice").orderBy(time, "_is_probe"))
     return (
         rows.unionByName(openings, allowMissingColumns=True)
-        .withColumn("fact", F.max("fact").over(in_hour))
+        .withColumn("fact", F.max("fact").over(in_slice))
         .where("_is_probe")
         .select(*probes.columns, "fact")
     )

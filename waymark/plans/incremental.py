@@ -120,28 +120,20 @@ class UserEndpoints(LiveTable):
     def apply(self, events: DataFrame, delivery: int) -> DataFrame:
         """New messages only compete with the stored two. History is read for users who lost one of those."""
         changes = self.messages.apply(events, delivery)
-        message = F.struct(*self.MESSAGE.names)
 
         def update(stored: DataFrame) -> DataFrame:
-            per_user = changes.groupBy("user_id").agg(
-                *(
-                    pick(F.when(F.col("sign") == sign, message)).alias(f"{end}_{kind}")
-                    for end, pick in (("first", F.min), ("last", F.max))
-                    for kind, sign in (("gained", ADDED), ("lost", RETRACTED))
-                )
-            )
-            affected = per_user.join(stored, "user_id", "left")
-            lost_an_end = F.expr("coalesce(first = first_lost OR last = last_lost, false)")
-            extended = affected.where(~lost_an_end).selectExpr(
-                "user_id", "least(first, first_gained) AS first", "greatest(last, last_gained) AS last"
-            )
-            rebuilt = (
-                self.messages.sent_by(affected.where(lost_an_end), delivery)
-                .groupBy("user_id")
-                .agg(F.min(message).alias("first"), F.max(message).alias("last"))
-            )
-            old = affected.where("first IS NOT NULL").select(*stored.columns)
-            return difference(old, extended.unionByName(rebuilt))
+            gained = self._of_messages(changes.where(F.col("sign") == ADDED))
+            if not self.table.versions():
+                return signed(self._outermost(gained), ADDED)
+            old = stored.join(changes.select("user_id").distinct(), "user_id", "left_semi")
+            retracted = self._outermost(self._of_messages(changes.where(F.col("sign") == RETRACTED)))
+            is_end = (stored["first"] == retracted["first"]) | (stored["last"] == retracted["last"])
+            lost_an_end = stage(stored.join(retracted, "user_id").where(is_end).select("user_id"))
+            contenders = old
+            if not lost_an_end.isEmpty():
+                history = self._of_messages(self.messages.sent_by(lost_an_end, delivery))
+                contenders = old.join(lost_an_end, "user_id", "left_anti").unionByName(history)
+            return difference(old, self._outermost(contenders.unionByName(gained)))
 
         return self.table.commit(delivery, update)
 
@@ -151,6 +143,14 @@ class UserEndpoints(LiveTable):
             "user_id", "last.city_id AS zone_id", "last.lat_msg AS lat", "last.lon_msg AS lon"
         )
 
+    def _of_messages(self, messages: DataFrame) -> DataFrame:
+        message = F.struct(*self.MESSAGE.names)
+        return messages.select("user_id", message.alias("first"), message.alias("last"))
+
+    @staticmethod
+    def _outermost(endpoints: DataFrame) -> DataFrame:
+        return endpoints.groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
 
 class ZoneMart(LiveTable):
     """The zone mart, corrected by signed counts: past reactions and subscriptions follow a user who moves."""

@@ -65,19 +65,7 @@ class ChangeLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
-
-        def visible(root: str) -> list[int]:
-            return [version for version in self._complete(root) if before is None or version < before]
-
-        base = visible(self._compacted)[-1:]
-        later = [version for version in visible(self.path) if not base or version > base[0]]
-        rows = self._scan(self.path, self._folders(self.path, later, ADDED))
-        if base:
-            rows = rows.unionByName(self._scan(self._compacted, self._folders(self._compacted, base, ADDED)))
-        if retractions := self._folders(self.path, later, RETRACTED):
-            gone = self._scan(self.path, retractions)
-            rows = rows.join(gone, same_keys(rows, gone, self.keys) & (rows["version"] < gone["version"]), "left_anti")
-        return rows.drop("version", "sign")
+        return self._live_rows(before).drop("version")
 
     def changes(self, version: int) -> DataFrame:
         """What a version did, as rows with a ``sign``."""
@@ -102,23 +90,31 @@ class ChangeLog:
 
     def report(self, version: int) -> DataFrame:
         """The rows after a version, and those it deleted, with ``change`` saying what it did to each."""
-        rows = self.read(before=version + 1).withColumn("sign", F.lit(0)).unionByName(self.changes(version))
-        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        return (
-            rows.groupBy(*self.keys)
-            .agg(F.max_by(values, "sign").alias("row"), F.min("sign").alias("low"), F.max("sign").alias("high"))
-            .selectExpr(
-                *(name if name in self.keys else f"row.{name}" for name in self.schema.names),
-                """CASE WHEN high < 0 THEN 'deleted' WHEN low < 0 THEN 'updated' WHEN high > 0 THEN 'inserted'
-                   ELSE 'unchanged' END AS change""",
-            )
-        )
+        kept = self._live_rows(before=version + 1).where(F.col("version") < version).drop("version")
+        change = F.expr("CASE sum(sign) WHEN 1 THEN 'inserted' WHEN 0 THEN 'updated' ELSE 'deleted' END AS change")
+        newest = F.max_by(F.struct(*self.schema.names), "sign").alias("row")
+        changed = self.changes(version).groupBy(*self.keys).agg(newest, change).select("row.*", "change")
+        return kept.withColumn("change", F.lit("unchanged")).unionByName(changed)
 
     def compact(self) -> None:
         """Store the current rows in one piece. Reads start from there, and older versions can be archived."""
         for version in set(self.versions()[-1:]) - set(self._complete(self._compacted)):
             self._write(signed(self.read(), ADDED), self._compacted, version)
 
+    def _live_rows(self, before: int | None) -> DataFrame:
+        def visible(root: str) -> list[int]:
+            return [version for version in self._complete(root) if before is None or version < before]
+
+        base = visible(self._compacted)[-1:]
+        later = [version for version in visible(self.path) if not base or version > base[0]]
+        rows = self._scan(self.path, self._folders(self.path, later, ADDED))
+        if base:
+            rows = rows.unionByName(self._scan(self._compacted, self._folders(self._compacted, base, ADDED)))
+        if retractions := self._folders(self.path, later, RETRACTED):
+            gone = self._scan(self.path, retractions)
+            rows = rows.join(gone, same_keys(rows, gone, self.keys) & (rows["version"] < gone["version"]), "left_anti")
+        return rows.drop("sign")
+
     def _write(self, changes: DataFrame, root: str, version: int) -> None:
         writer = conform(changes, schema_of(*self.schema, sign=INT)).write.partitionBy("sign")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

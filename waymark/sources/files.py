@@ -53,14 +53,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder with a new random name inside ``parent``, and remove just that folder afterwards."""
+    """Make a folder with a new random name inside ``parent``, and remove just that folder afterwards.
+
+    After a failure it is kept, since it may then hold the only complete copy of a table.
+    """
     folder = f"{parent}/waymark-{uuid.uuid4().hex}"
     system, made_here = _resolve(spark, folder)
     system.mkdirs(made_here)
-    try:
-        yield folder
-    finally:
-        system.delete(made_here, True)
+    yield folder
+    system.delete(made_here, True)
 
 
 def fingerprint(spark: SparkSession, pattern: str) -> list[tuple]:

@@ -37,7 +37,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put the scratch tables of a block into a new folder, and remove that folder when the block ends.
+    """Put the scratch tables of a block into a new folder, and remove that folder when the block succeeds.
 
     Outside a scope they stay, as Spark's own checkpoints do, because a returned DataFrame may still read them.
     """

@@ -60,6 +60,11 @@ def stream_message_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, traffic.MessageReplies)
 
 
+def stream_user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user mart, updated for the users whom each batch affects."""
+    return _replayed(spark, data_dir, incremental.UserMart, zoned=True)
+
+
 def stream_zone_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart, restated batch by batch."""
     return _replayed(spark, data_dir, incremental.ZoneMart, zoned=True)
