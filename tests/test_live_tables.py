@@ -41,6 +41,17 @@ def test_a_repeated_delivery_changes_nothing_and_untouched_users_are_not_rewritt
     assert live.table.changes(2).isEmpty() and live.messages.table.changes(2).isEmpty()
 
 
+def test_deliveries_can_neither_overtake_an_unfinished_one_nor_be_mixed_with_a_stream(spark, tmp_path):
+    live, events = incremental.UserMart(spark, f"{tmp_path}/live", three_cities(spark)), event_log(spark, [message(1)])
+    live.messages.apply(events, 0)
+    with pytest.raises(ValueError, match="delivery 0 .* unfinished"):
+        live.apply(events, 1)
+    live.apply(events, 0)
+    assert rows_of(live.read(), "user_id") == [("1",)]
+    with pytest.raises(ValueError, match="no checkpoint"):
+        runner.start(live, runner.read_event_stream(spark, f"{tmp_path}/landing*"))
+
+
 def test_past_counts_follow_a_user_and_emptied_rows_disappear(spark, tmp_path):
     deliveries = [
         [reaction(1)],

@@ -3,10 +3,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import AWKWARD_CITIES, event_log, frame, message, write_events
+from tests.builders import AWKWARD_CITIES, day, event_log, frame, message, write_events
 from tests.compare import in_order, rows_of
 from waymark.sources import files
-from waymark.sources.changelog import ADDED, ChangeLog, difference, signed
+from waymark.sources.changelog import ADDED, ChangeLog, difference, on_days_of, signed
 from waymark.sources.cities import read_cities, read_city_text, write_city_text
 from waymark.sources.events import read_events, typed_events
 from waymark.sources.schemas import INT, RAW_PLACES, STRING, SchemaError, schema_of
@@ -79,6 +79,14 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch_root(cluster)
 
 
+def test_a_large_table_is_narrowed_to_the_days_of_a_batch(large_spark):
+    stored = frame(large_spark, [(day(quarter / 4),) for quarter in range(40)], "time timestamp")
+    batch = frame(large_spark, [(day(number),) for number in (2.1, 3.9, 7.5)], "time timestamp")
+    expected = [(day(quarter / 4),) for quarter in (*range(7, 17), *range(27, 33))]
+    assert rows_of(on_days_of(stored, batch, "time", margin_seconds=6 * 3600)) == expected
+    assert on_days_of(stored, batch.limit(0), "time").isEmpty()
+
+
 class TestChangeLog:
     SCHEMA = schema_of(key=STRING, value=INT)
 

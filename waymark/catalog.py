@@ -10,6 +10,7 @@ from waymark.marts import queries as marts
 from waymark.models import queries as models
 from waymark.plans import incremental
 from waymark.plans import queries as plans
+from waymark.plans.live import LiveTable
 from waymark.streaming import ingest, traffic, users
 from waymark.streaming import queries as streaming
 
@@ -20,7 +21,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-LIVE_TABLES: dict[str, type[incremental.LiveTable]] = {
+LIVE_TABLES: dict[str, type[LiveTable]] = {
     "accepted_events": ingest.AcceptedEvents,
     "quarantined_events": ingest.QuarantinedEvents,
     "enriched_messages": incremental.EnrichedMessages,
@@ -36,7 +37,7 @@ LIVE_TABLES: dict[str, type[incremental.LiveTable]] = {
 }
 
 
-def open_live_table(spark: SparkSession, name: str, folder: str, cities: DataFrame | None) -> incremental.LiveTable:
+def open_live_table(spark: SparkSession, name: str, folder: str, cities: DataFrame | None) -> LiveTable:
     """The live table of that name under ``folder``. Those that geocode need the city dimension."""
     kind = LIVE_TABLES[name]
     if "cities" not in inspect.signature(kind).parameters:

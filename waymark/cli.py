@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark import catalog
 from waymark.plans import jobs, refresh, revisions, validation
+from waymark.plans.live import LiveTable
 from waymark.session import create_session
 from waymark.sources.cities import read_cities
 from waymark.sources.events import read_events
@@ -26,7 +27,7 @@ def rezone(spark: SparkSession, enriched_path: str, cities_path: str, timezones_
 
 def _live_table(
     spark: SparkSession, table: str, folder: str, cities_path: str | None = None, timezones_path: str | None = None
-):
+) -> LiveTable:
     cities = read_cities(spark, cities_path, timezones_path) if cities_path else None
     return catalog.open_live_table(spark, table, folder, cities)
 
@@ -34,8 +35,8 @@ def _live_table(
 def apply_delivery(spark: SparkSession, events_path: Paths, delivery: int, **table) -> None:
     """Merge one numbered delivery of events into a live table."""
     live = _live_table(spark, **table)
-    if isinstance(live, runner.StatefulTable):
-        raise SystemExit(f"{table['table']} keeps streaming state and can only be fed by the stream command")
+    if isinstance(live, runner.StatefulTable) or runner.is_streamed(live):
+        raise SystemExit(f"{live.folder} keeps streaming state and can only be fed by the stream command")
     live.apply(read_events(spark, events_path), delivery)
 
 
@@ -47,6 +48,11 @@ def stream(
     runner.start(_live_table(spark, **table), events, interval).awaitTermination()
 
 
+def compact(spark: SparkSession, **table) -> None:
+    """Fold the stored changes of a live table, so that reading it stays cheap."""
+    _live_table(spark, **table).compact()
+
+
 def export(spark: SparkSession, output_path: str, **table) -> None:
     """Write the current rows of a live table as a plain Parquet snapshot."""
     write_snapshot(_live_table(spark, **table).read(), output_path)
@@ -95,6 +101,7 @@ COMMANDS: dict[str, tuple[Callable, str, str]] = {
     "rezone": (rezone, "--enriched --cities", "--timezones"),
     "apply": (apply_delivery, "--table --folder --events --delivery", "--cities --timezones"),
     "stream": (stream, "--table --folder --landing", "--cities --timezones --interval --max-files-per-batch"),
+    "compact": (compact, "--table --folder", "--cities --timezones"),
     "export": (export, "--table --folder --output", "--cities --timezones"),
     "query": (query, "--name --data", "--output"),
 }

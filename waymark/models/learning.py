@@ -4,14 +4,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.clock import instant
-from waymark.functions.columns import ColumnOrName, as_column
+from waymark.functions.columns import ColumnOrName, as_column, sum_of
 from waymark.sources.scratch import stage
 
 SEED = 7
@@ -66,8 +66,9 @@ def score_present(examples: DataFrame, keep: Sequence[str], features: Mapping[st
     size, positives = past.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, size):
         return present.select(*keep, F.lit((positives + 1) / (size + 2)).alias("score"))
-    regression = GeneralizedLinearRegression(family="binomial", regParam=1 / size, tol=1e-3, predictionCol="score")
-    return regression.fit(past).transform(present).select(*keep, "score")
+    model = LogisticRegression(regParam=1 / size, maxIter=25, tol=1e-4).fit(past)
+    weighted = sum_of(F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    return present.select(*keep, (1 / (1 + F.exp(-weighted - model.intercept))).alias("score"))
 
 
 def k_means(rows: DataFrame, key: str, features: Sequence[Column], k: int) -> list[list[float]]:

@@ -14,7 +14,7 @@ from waymark.session import is_broadcastable, shuffle_width
 from waymark.sources.scratch import stage
 
 ROWS_PER_BLOCK = 20_000
-ROWS_PER_PAIRING_BLOCK = 256
+ROWS_PER_PAIRING_BLOCK = 128
 MAX_BLOCKS = 16_384
 # Bounds the broadcast list of heavy keys. A key left off it holds under 1/MAX_HEAVY_KEYS of the rows,
 # and is joined whole in a single block.

@@ -1,15 +1,7 @@
-"""The four data products, kept current one delivery at a time instead of being recomputed from the whole log.
-
-A delivery is any set of raw events: a day's load or a micro-batch, late and re-sent rows included. After each, a
-table equals the batch result over all events so far. Deliveries carry rising numbers, and applying a number again
-only finishes what a stopped attempt left undone.
-"""
-
-from abc import ABC, abstractmethod
+"""The four data products as live tables, which take in a delivery instead of recomputing the whole log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from waymark.functions.columns import ordered_pair
 from waymark.marts import enrichment, friends, users, zones
@@ -17,41 +9,15 @@ from waymark.marts.friends import PAIR
 from waymark.operators.proximity import distance_join
 from waymark.operators.ranking import top_per_key
 from waymark.operators.skew import splittable, spread_join
-from waymark.session import run_together, use_utc
+from waymark.plans.live import LiveTable
+from waymark.session import run_together
 from waymark.sources import schemas
-from waymark.sources.changelog import ADDED, RETRACTED, ChangeLog, difference, signed
+from waymark.sources.changelog import ADDED, RETRACTED, difference, signed
 from waymark.sources.events import MESSAGE
 from waymark.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
 from waymark.sources.scratch import stage
 
 
-class LiveTable(ABC):
-    """A result that is stored under ``folder``, with whatever state it needs, and updated by deliveries."""
-
-    table: ChangeLog
-
-    def __init__(self, spark: SparkSession, folder: str):
-        use_utc(spark)
-        self.spark, self.folder = spark, folder
-
-    @abstractmethod
-    def apply(self, events: DataFrame, delivery: int) -> object:
-        """Take in one numbered delivery."""
-
-    def read(self) -> DataFrame:
-        """The result over all complete deliveries."""
-        return self.table.read()
-
-    def compact(self) -> None:
-        """Fold the stored changes of the result and its state, so that reading them stays cheap."""
-        for part in vars(self).values():
-            if isinstance(part, ChangeLog | LiveTable):
-                part.compact()
-
-    def _stored(self, name: str, schema: StructType, keys: list[str] | None = None) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, keys)
-
-
 class EnrichedMessages(LiveTable):
     """The enriched messages. A re-sent id replaces the stored row only if it outranks it, never by being newer."""
 
@@ -61,8 +27,8 @@ class EnrichedMessages(LiveTable):
         fields = [field for field in schemas.ENRICHED if with_text or field.name != "message_text"]
         self.table = self._stored("enriched_messages", schema_of(*fields, distance_km=DOUBLE), ["message_id"])
 
-    def apply(self, events: DataFrame, delivery: int) -> DataFrame:
-        """Merge a delivery by message id, geocoding only the delivery, and return the signed changes."""
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
+        """Merge a delivery by message id, geocoding only the delivery."""
 
         def merge(stored: DataFrame) -> DataFrame:
             placed = enrichment.place_messages(enrichment.located_messages(events), self.cities)
@@ -76,7 +42,7 @@ class EnrichedMessages(LiveTable):
             ranked = top_per_key(both, ["message_id"], [*enrichment.version_order(both), "sign"], 2)
             return ranked.where((F.col("rank") == 1) == (F.col("sign") == ADDED))
 
-        return self.table.commit(delivery, merge)
+        self.table.commit(delivery, merge)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("distance_km")
@@ -94,8 +60,9 @@ class UserMart(LiveTable):
         self.messages = EnrichedMessages(spark, folder, cities, with_text=False)
         self.table = self._stored("user_mart", schemas.USER_MART, ["user_id"])
 
-    def apply(self, events: DataFrame, delivery: int) -> DataFrame:
-        affected = self.messages.apply(events, delivery).select("user_id").distinct()
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
+        self.messages.apply(events, delivery)
+        affected = self.messages.table.changes(delivery).select("user_id").distinct()
 
         def update(stored: DataFrame) -> DataFrame:
             if not self.table.versions():
@@ -103,7 +70,7 @@ class UserMart(LiveTable):
             history = stage(self.messages.sent_by(affected, delivery))
             return difference(stored.join(affected, "user_id", "left_semi"), users.user_mart(history))
 
-        return self.table.commit(delivery, update)
+        self.table.commit(delivery, update)
 
 
 class UserEndpoints(LiveTable):
@@ -117,9 +84,10 @@ class UserEndpoints(LiveTable):
         schema = schema_of(user_id=STRING, first=self.MESSAGE, last=self.MESSAGE)
         self.table = self._stored("user_endpoints", schema, ["user_id"])
 
-    def apply(self, events: DataFrame, delivery: int) -> DataFrame:
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
         """New messages only compete with the stored two. History is read for users who lost one of those."""
-        changes = self.messages.apply(events, delivery)
+        self.messages.apply(events, delivery)
+        changes = self.messages.table.changes(delivery)
 
         def update(stored: DataFrame) -> DataFrame:
             gained = self._of_messages(changes.where(F.col("sign") == ADDED))
@@ -135,7 +103,7 @@ class UserEndpoints(LiveTable):
                 contenders = old.join(lost_an_end, "user_id", "left_anti").unionByName(history)
             return difference(old, self._outermost(contenders.unionByName(gained)))
 
-        return self.table.commit(delivery, update)
+        self.table.commit(delivery, update)
 
     def positions(self, delivery: int) -> DataFrame:
         """Everyone's latest position after a delivery."""
@@ -164,7 +132,7 @@ class ZoneMart(LiveTable):
         self.responses = self._stored("daily_responses", counts)
         self.table = self._stored("zone_mart", schemas.ZONE_MART, self.WEEK)
 
-    def apply(self, events: DataFrame, delivery: int) -> DataFrame:
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
         counted = zones.daily_responses(zones.responses(events)).withColumn("delivery", F.lit(delivery))
         run_together(
             self.spark,
@@ -177,7 +145,7 @@ class ZoneMart(LiveTable):
             weekly = self._net_counts(stored.select(*corrections.columns).unionByName(corrections))
             return difference(stored, zones.with_month_totals(weekly))
 
-        return self.table.commit(delivery, restate)
+        self.table.commit(delivery, restate)
 
     def restatement(self, delivery: int) -> DataFrame:
         """By how much a delivery changed the counters of each week and zone."""
@@ -216,7 +184,7 @@ class ZoneMart(LiveTable):
 
 
 class FriendRecommendations(LiveTable):
-    """The recommended pairs. Only users who moved or joined a channel look for partners again."""
+    """The recommended pairs. Only users with a new position or channel look for partners again."""
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame, radius_km: float = friends.RADIUS_KM):
         super().__init__(spark, folder)
@@ -226,8 +194,8 @@ class FriendRecommendations(LiveTable):
         self.contacts = self._stored("contacts", schema_of(user_left=STRING, user_right=STRING))
         self.table = self._stored("recommendations", schema_of(*self.contacts.schema, zone_id=INT), PAIR)
 
-    def apply(self, events: DataFrame, delivery: int) -> DataFrame:
-        moved, joined, met = run_together(
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
+        _, joined, met = run_together(
             self.spark,
             lambda: self.endpoints.apply(events, delivery),
             lambda: self.memberships.insert_new(delivery, friends.memberships(events)),
@@ -235,6 +203,7 @@ class FriendRecommendations(LiveTable):
         )
 
         def update(stored: DataFrame) -> DataFrame:
+            moved = self.endpoints.table.changes(delivery)
             changed = moved.select("user_id").union(joined.select("user_id")).distinct()
             affected = splittable(changed.selectExpr("user_id", "true AS is_affected"))
             positions = self.endpoints.positions(delivery).join(affected, "user_id", "left")
@@ -255,4 +224,4 @@ class FriendRecommendations(LiveTable):
             old = marked.where("has_met OR affects_user_left OR affects_user_right").select(*stored.columns)
             return difference(old, friends.exclude_contacts(found, self.contacts.read(before=delivery + 1)))
 
-        return self.table.commit(delivery, update)
+        self.table.commit(delivery, update)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.dataset import CITIES, EVENTS, NEW_EVENTS, NEXT_RUN_TIME, RUN_TIME, TIMEZONES, Dataset
 from waymark.marts import enrichment, friends
 from waymark.plans import incremental, jobs, refresh, revisions, validation
+from waymark.plans.live import LiveTable
 from waymark.session import run_together
 from waymark.sources.cities import write_city_text
 from waymark.sources.scratch import scratch_path
@@ -20,7 +21,7 @@ def _enriched_path(data: Dataset) -> str:
     return path
 
 
-def _after_next_delivery(spark: SparkSession, data_dir: str, kind: type[incremental.LiveTable]):
+def _after_next_delivery(spark: SparkSession, data_dir: str, kind: type[LiveTable]):
     """A live table that took in the log as delivery 0 and what follows it as delivery 1."""
     data = Dataset(spark, data_dir)
     live = kind(spark, scratch_path(spark, "live"), data.cities)

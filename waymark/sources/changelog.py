@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waymark.functions.clock import time_slot
 from waymark.functions.columns import same_keys
 from waymark.session import is_broadcastable
 from waymark.sources import files
 from waymark.sources.schemas import INT, LONG, conform, schema_of
 
 ADDED, RETRACTED = 1, -1
+# Bounds the size of the filter that ``on_days_of`` builds.
 MAX_DAYS = 250
 _DAY = 86_400
 
@@ -40,7 +40,7 @@ def on_days_of(stored: DataFrame, batch: DataFrame, time: str, margin_seconds: i
     """
     if is_broadcastable(stored):
         return stored
-    days = sorted(row[0] for row in batch.select(time_slot(time, _DAY)).distinct().limit(MAX_DAYS + 1).collect())
+    days = [row[0] for row in batch.select(F.unix_date(F.to_date(time))).distinct().limit(MAX_DAYS + 1).collect()]
     if len(days) > MAX_DAYS:
         return stored
     starts, ends = (sorted(set(days) - {day + step for day in days}) for step in (1, -1))

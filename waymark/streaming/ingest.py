@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.plans.incremental import LiveTable
+from waymark.plans.live import LiveTable
 from waymark.sources.changelog import ADDED, signed
 from waymark.sources.events import typed_fields, user_events
 from waymark.sources.schemas import DATED_EVENTS, DOUBLE, STRING, TIMESTAMP, schema_of
@@ -31,7 +31,7 @@ class AcceptedEvents(StatefulTable):
     def track(self, events: DataFrame) -> DataFrame:
         return first_seen(user_events(events).select(*FLAT_EVENTS.names))
 
-    def apply(self, events: DataFrame, delivery: int) -> None:
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
         self.table.commit(delivery, lambda _: signed(events, ADDED))
 
 
@@ -42,7 +42,7 @@ class QuarantinedEvents(LiveTable):
         super().__init__(spark, folder)
         self.table = self._stored("events", DATED_EVENTS)
 
-    def apply(self, events: DataFrame, delivery: int) -> None:
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
         field = typed_fields()
         faulty = events.where(field["user_id"].isNull() | field["event_time"].isNull())
         self.table.commit(delivery, lambda _: signed(faulty.to(DATED_EVENTS), ADDED))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark.dataset import EVENTS, Dataset
 from waymark.plans import incremental
+from waymark.plans.live import LiveTable
 from waymark.sources.scratch import scratch_path
 from waymark.streaming import ingest, traffic, users
 from waymark.streaming.runner import replay
 
 
-def _replayed(spark: SparkSession, data_dir: str, kind: type[incremental.LiveTable], zoned: bool = False) -> DataFrame:
+def _replayed(spark: SparkSession, data_dir: str, kind: type[LiveTable], zoned: bool = False) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "stream")
     live = kind(spark, folder, data.cities) if zoned else kind(spark, folder)
     replay(spark, data.path(EVENTS), [live])

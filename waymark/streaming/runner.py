@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from waymark.plans.incremental import LiveTable
+from waymark.plans.live import LiveTable
 from waymark.session import SHUFFLE_PARTITIONS, shuffle_width
 from waymark.sources import files
 from waymark.sources.events import read_events
@@ -53,11 +53,18 @@ def first_seen(stream: DataFrame) -> DataFrame:
     return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
+def is_streamed(live: LiveTable) -> bool:
+    """Whether a stream numbers the deliveries of this table. Nothing else may then feed it."""
+    return files.exists(live.spark, f"{live.folder}/checkpoint")
+
+
 def start(live: LiveTable, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Update ``live`` from an event stream, carrying on where it last stopped.
 
     With an ``interval`` such as '5 minutes' the query keeps running; otherwise it ends once it has caught up.
     """
+    if live.table.versions() and not is_streamed(live):
+        raise ValueError(f"{live.folder} holds deliveries but no checkpoint, so a new stream would reuse their numbers")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         if isinstance(live, StatefulTable) and batch_id in live.table.versions():

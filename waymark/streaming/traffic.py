@@ -8,7 +8,7 @@ from waymark.functions.columns import ordered_pair
 from waymark.marts.enrichment import geocode_events
 from waymark.marts.friends import PAIR, message_edges
 from waymark.operators.ranking import top_per_key
-from waymark.plans.incremental import LiveTable
+from waymark.plans.live import LiveTable
 from waymark.sources.changelog import ADDED, ChangeLog, difference, on_days_of, signed
 from waymark.sources.events import SUBSCRIPTION, TYPE_COUNTERS, count_by_type, user_events
 from waymark.sources.schemas import DATE, INT, LONG, STRING, TIMESTAMP, schema_of
@@ -16,11 +16,11 @@ from waymark.sources.scratch import stage
 from waymark.streaming.runner import StatefulTable, first_seen
 
 
-def _add_counts(table: ChangeLog, delivery: int, increments: DataFrame) -> DataFrame:
-    """Add ``increments`` to the counters stored under the same keys."""
+def _add_counts(table: ChangeLog, delivery: int, increments: DataFrame, time: str) -> DataFrame:
+    """Add ``increments`` to the counters stored under the same keys, one of which is ``time``."""
 
     def update(stored: DataFrame) -> DataFrame:
-        old = stored.join(increments, table.keys, "left_semi")
+        old = on_days_of(stored, increments, time).join(increments, table.keys, "left_semi")
         sums = [F.sum(name).alias(name) for name in stored.columns if name not in table.keys]
         return difference(old, old.unionByName(increments, allowMissingColumns=True).groupBy(*table.keys).agg(*sums))
 
@@ -38,7 +38,7 @@ class ZoneHours(LiveTable):
         counters = dict.fromkeys([*TYPE_COUNTERS, "users"], LONG)
         self.table = self._stored("zone_hours", schema_of(*hour, **counters), hour.names)
 
-    def apply(self, events: DataFrame, delivery: int) -> None:
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
         per_user = stage(
             geocode_events(user_events(events), self.cities)
             .selectExpr("city_id AS zone_id", "date_trunc('hour', event_time) AS hour_start", "user_id", "event_type")
@@ -52,7 +52,8 @@ class ZoneHours(LiveTable):
             return signed(per_user.join(on_days_of(stored, per_user, "hour_start"), stored.columns, "left_anti"), ADDED)
 
         newcomers = self.present.commit(delivery, unseen).withColumnRenamed("sign", "users")
-        _add_counts(self.table, delivery, per_user.unionByName(newcomers, allowMissingColumns=True).drop("user_id"))
+        increments = per_user.unionByName(newcomers, allowMissingColumns=True).drop("user_id")
+        _add_counts(self.table, delivery, increments, "hour_start")
 
 
 class ChannelTrends(StatefulTable):
@@ -75,9 +76,9 @@ class ChannelTrends(StatefulTable):
         subscriptions = user_events(events, SUBSCRIPTION).where("channel_id IS NOT NULL")
         return first_seen(subscriptions.select(windows.alias("window_start"), "channel_id", "user_id"))
 
-    def apply(self, events: DataFrame, delivery: int) -> None:
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
         gains = stage(events.groupBy(*self.counts.keys).agg(F.count("*").alias("subscribers")), self.spark)
-        risen = _add_counts(self.counts, delivery, gains).where(F.col("sign") == ADDED).drop("sign")
+        risen = _add_counts(self.counts, delivery, gains, "window_start").where(F.col("sign") == ADDED).drop("sign")
 
         def update(stored: DataFrame) -> DataFrame:
             old = stored.join(risen.select("window_start").distinct(), "window_start", "left_semi")
@@ -104,7 +105,7 @@ class MessageReplies(LiveTable):
         schema = schema_of(sender=STRING, recipient=STRING, sent_at=TIMESTAMP, replied_at=TIMESTAMP, reply_seconds=LONG)
         self.table = self._stored("message_replies", schema, self.KEY)
 
-    def apply(self, events: DataFrame, delivery: int) -> None:
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
         def update(stored: DataFrame) -> DataFrame:
             sent = message_edges(events).withColumnRenamed("event_time", "sent_at").where("sent_at IS NOT NULL")
             fresh = stage(sent.distinct(), self.spark)

@@ -10,7 +10,7 @@ from waymark.operators.geocoding import nearest_city
 from waymark.operators.ranking import first_per_key
 from waymark.operators.skew import spread_join
 from waymark.operators.timeline import with_previous
-from waymark.plans.incremental import LiveTable
+from waymark.plans.live import LiveTable
 from waymark.sources.changelog import difference
 from waymark.sources.events import MESSAGE, TYPE_COUNTERS, count_by_type, user_events
 from waymark.sources.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
@@ -46,7 +46,7 @@ class UserPositions(StatefulTable):
         located = user_events(events).where(is_finite("lat", "lon"))
         return located.groupBy("user_id").agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
 
-    def apply(self, events: DataFrame, delivery: int) -> None:
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
         def update(stored: DataFrame) -> DataFrame:
             seen = stage(events, self.spark)
             ends = nearest_city(seen.select("user_id", F.inline(F.array("first", "last"))), self.cities)
@@ -88,7 +88,7 @@ class CityChanges(LiveTable):
         )
         self.table = self._stored("city_changes", schema, ["user_id", "arrived_at", "to_city_id"])
 
-    def apply(self, events: DataFrame, delivery: int) -> None:
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
         placed = geocode_events(user_events(events, MESSAGE), self.cities).where("city_id IS NOT NULL")
         fresh = self.sightings.insert_new(delivery, placed.select("user_id", *self.ORDER).distinct())
 
@@ -129,7 +129,7 @@ class UserSessions(LiveTable):
         schema = schema_of(user_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, **counters)
         self.table = self._stored("user_sessions", schema, ["user_id", "started_at"])
 
-    def apply(self, events: DataFrame, delivery: int) -> None:
+    def _take_in(self, events: DataFrame, delivery: int) -> None:
         gap = F.make_dt_interval(secs=F.lit(self.gap_seconds))
 
         def update(stored: DataFrame) -> DataFrame:
