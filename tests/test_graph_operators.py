@@ -148,15 +148,15 @@ def test_page_rank_with_a_hub_dead_ends_and_cycles(spark):
     assert sum(score for *_, score in found) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("landmarks", "max_hops"), [(2, 6), (walks.LANDMARKS, 5)])
-def test_path_lengths(spark, landmarks, max_hops):
+@pytest.mark.parametrize(("hub_degree", "max_hops"), [(20, 6), (1, 5), (1000, 6)])
+def test_path_lengths(spark, hub_degree, max_hops):
     edges = random_edges(5)
     neighbours, expected = neighbours_of(edges), []
     for one in ["0", "7", "42", "99", "155", "160", "200", "nobody"]:
         reached = {node: hops for node, hops in distances_from(one, neighbours).items() if hops <= max_hops}
         expected += [(one, other, reached.get(other)) for other in neighbours if other != one]
     pairs = frame(spark, [row[:2] for row in expected], "one string, other string")
-    assert rows_of(walks.path_lengths(pairs, frame(spark, edges, EDGES), max_hops, landmarks)) == in_order(expected)
+    assert rows_of(walks.path_lengths(pairs, frame(spark, edges, EDGES), max_hops, hub_degree)) == in_order(expected)
 
 
 def test_spread_labels(spark):

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from waymark.analytics import mobility
+from waymark.analytics import mobility, places
 from waymark.dataset import Dataset
 from waymark.marts import enrichment, friends, users, zones
+from waymark.sources.events import without_text
 
 
 @pytest.fixture
@@ -49,6 +50,10 @@ def test_the_graphs_read_two_payload_fields_each(data, plan_of):
     assert fields_read(plan_of(data.memberships)) == {"subscription_user", "subscription_channel"}
 
 
+def test_blanking_the_text_keeps_it_out_of_the_scan(data, plan_of):
+    assert fields_read(plan_of(data.events)) - fields_read(plan_of(without_text(data.events))) == {"message"}
+
+
 def test_the_marts_use_neither_python_nor_cross_joins(data, plan_of):
     messages, events = data.stored_messages, data.events
     marts = users.user_mart(messages), zones.zone_mart(messages, events), friends.recommend_friends(messages, events)
@@ -56,6 +61,10 @@ def test_the_marts_use_neither_python_nor_cross_joins(data, plan_of):
         assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", " ".join(operators(plan_of(mart))))
 
 
+def test_the_nearest_neighbour_search_has_only_equi_joins(data, plan_of):
+    assert not re.search("Cartesian|NestedLoop", plan_of(places.nearest_users(data.stored_positions)))
+
+
 @pytest.mark.parametrize("build", [users.city_visits, users.travel_history, users.city_stays, mobility.hops])
 def test_messages_are_never_shuffled_by_user_alone(data, plan_of, build):
     first_shuffle = re.search(r"hashpartitioning\((.*?), \d+\)", plan_of(build(data.stored_messages)))[1]

@@ -9,14 +9,14 @@ from waymark.operators.skew import spread_join
 from waymark.session import run_together
 from waymark.sources.scratch import stage
 
-# The size of the model: how many related channels it remembers for each channel.
-RELATED_CHANNELS = 30
+# One channel suggests another if at least this share of its members have that one too.
+MIN_CHANCE = 0.1
 # Added to a channel's size, so that a handful of members is not taken as strong evidence.
 SHRINKAGE = 3
 
 
 def related_channels(members: DataFrame) -> DataFrame:
-    """For each channel, the ``suggestion`` channels that its members most often have too, with that ``chance``."""
+    """For each channel, the ``suggestion`` channels that its members often have too, with that ``chance``."""
     chances = (
         channel_overlap(members)
         .selectExpr(
@@ -26,7 +26,7 @@ def related_channels(members: DataFrame) -> DataFrame:
         )
         .selectExpr("channel_id", "suggestion", f"shared_members / (members + {SHRINKAGE}) AS chance")
     )
-    return top_per_key(chances, ["channel_id"], [F.desc("chance"), "suggestion"], RELATED_CHANNELS).drop("rank")
+    return chances.where(F.col("chance") >= MIN_CHANCE)
 
 
 def suggest_channels(members: DataFrame, top: int = 10) -> DataFrame:

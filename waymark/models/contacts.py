@@ -16,18 +16,13 @@ from waymark.sources.scratch import stage, stage_together
 
 def contact_scores(messages: DataFrame, events: DataFrame, backtest: Backtest) -> DataFrame:
     """Every recommended pair with the likelihood that its users exchange a message within the horizon."""
-    newest_first = [F.desc(name) for name in MESSAGE_ORDER]
-    period_ends = first_per_key(
-        messages.withColumn("period", backtest.earliest_view("event_time")), ["user_id", "period"], newest_first
-    )
     positions, members, contacts, profiles = stage_together(
-        first_per_key(backtest.in_views(period_ends, "event_time"), ["user_id", "view"], newest_first).selectExpr(
-            "user_id", "view", "lat_msg AS lat", "lon_msg AS lon"
-        ),
+        _positions(messages, backtest),
         backtest.in_views(channel_memberships(events), "first_time").select("user_id", "view", "channel_id"),
         message_edges(events).groupBy(*ordered_pair("sender", "recipient")).agg(F.min("event_time").alias("met_at")),
         activity_profiles(events, backtest).select("user_id", "view", "idle_days", "tenure_days", "days_28"),
     )
+    # A pair is an example in the views before it met, and a positive one in the last of them.
     met_in = F.when(F.col("is_contact"), backtest.earliest_view("met_at")).otherwise(-1)
     examples = (
         _candidates(positions, members)
@@ -53,6 +48,15 @@ def contact_scores(messages: DataFrame, events: DataFrame, backtest: Backtest) -
     return score_present(examples.fillna(0), PAIR, features)
 
 
+def _positions(messages: DataFrame, backtest: Backtest) -> DataFrame:
+    """Each user's latest position in every view. Only the last message of each period is copied into the views."""
+    newest_first = [F.desc(name) for name in MESSAGE_ORDER]
+    in_periods = messages.withColumn("period", backtest.earliest_view("event_time"))
+    period_ends = first_per_key(in_periods, ["user_id", "period"], newest_first)
+    latest = first_per_key(backtest.in_views(period_ends, "event_time"), ["user_id", "view"], newest_first)
+    return latest.selectExpr("user_id", "view", "lat_msg AS lat", "lon_msg AS lon")
+
+
 def _candidates(positions: DataFrame, members: DataFrame) -> DataFrame:
     """Per view, the nearby pairs that share a channel. All views go through one distance join."""
     sizes = members.groupBy("view", "channel_id").agg(F.count("*").alias("size"))

@@ -6,6 +6,7 @@ from waymark.dataset import CUT_OFF, Dataset
 from waymark.marts import enrichment, friends, zones
 from waymark.models import accounts, channels, churn, clusters, contacts, forecast, travel
 from waymark.models.learning import Backtest
+from waymark.sources.events import without_text
 from waymark.sources.scratch import stage
 
 BACKTEST = Backtest(CUT_OFF)
@@ -63,5 +64,5 @@ def zone_mart_without_automated(spark: SparkSession, data_dir: str) -> DataFrame
     """The zone mart over the events of accounts that the screen does not flag."""
     data = Dataset(spark, data_dir)
     flagged = accounts.automated_accounts(data.events, data.messages).where("is_automated")
-    events = stage(accounts.without_accounts(data.events, flagged))
+    events = accounts.without_accounts(without_text(data.events), stage(flagged))
     return zones.zone_mart(enrichment.enrich_messages(events, data.cities, with_text=False), events)

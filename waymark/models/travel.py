@@ -9,11 +9,12 @@ from waymark.models.learning import Backtest, score_present
 from waymark.operators.ranking import first_per_key, top_per_key
 from waymark.operators.skew import splittable, spread_join
 from waymark.operators.timeline import with_previous
-from waymark.sources.scratch import stage
+from waymark.sources.scratch import stage, stage_together
 
-# Besides a user's own past cities, the model considers this many of the usual destinations from where they are.
+# Cities that a user has never seen differ only in how usual they are as a destination, so only the most usual of
+# them can win. All of the user's own past cities are scored.
 USUAL_DESTINATIONS = 3
-_USER = ["user_id", "view"]
+_USER, _ORIGIN = ["user_id", "view"], ["view", "current_city_id"]
 
 
 def predict_next_city(messages: DataFrame, cities: DataFrame, backtest: Backtest) -> DataFrame:
@@ -21,54 +22,20 @@ def predict_next_city(messages: DataFrame, cities: DataFrame, backtest: Backtest
 
     A regression over the moves that followed earlier views weighs the user's own habits against everyone's.
     """
-    trail = messages.where("city_id IS NOT NULL").select("user_id", *MESSAGE_ORDER, "city_id")
-    message = F.struct(*MESSAGE_ORDER, "city_id")
-    # One row per user, period and step between two cities; a step within one city is a message that made no move.
-    steps = stage(
-        with_previous(trail, "user_id", MESSAGE_ORDER, ["city_id"])
-        .groupBy(
-            "user_id",
-            backtest.earliest_view("event_time").alias("period"),
-            F.col("previous.city_id").alias("from_city_id"),
-            "city_id",
-        )
-        .agg(F.count("*").alias("messages"), F.min(message).alias("first"), F.max(message).alias("last"))
-    )
-    is_move = F.col("from_city_id") != F.col("city_id")
-    known = backtest.in_views(steps, "last.event_time").withColumn(
-        "current_city_id", F.max("last").over(Window.partitionBy(*_USER))["city_id"]
-    )
-    habits = stage(
-        known.groupBy(*_USER, "current_city_id", "city_id")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.expr("sum(IF(from_city_id <=> city_id, 0, messages)) AS visits"),
-            F.expr("sum(IF(from_city_id = current_city_id, messages, 0)) AS same_moves"),
-            F.max("last").alias("last"),
-        )
-        .withColumn("recency", 1 / F.row_number().over(Window.partitionBy(*_USER).orderBy(F.desc("last"))))
-        .withColumn("message_share", F.col("messages") / F.sum("messages").over(Window.partitionBy(*_USER)))
-        .drop("last", "messages")
+    steps = stage(_steps(messages, backtest))
+    moves = steps.where("from_city_id != city_id")
+    habits, routes = stage_together(
+        _habits(backtest.in_views(steps, "last.event_time")), _routes(backtest.in_views(moves, "last.event_time"))
     )
     users = habits.where("city_id = current_city_id").select(*_USER, "current_city_id")
-
-    origin = ["view", "current_city_id"]
-    routes = stage(
-        backtest.in_views(steps.where(is_move), "last.event_time")
-        .groupBy("view", F.col("from_city_id").alias("current_city_id"), "city_id")
-        .agg(F.count_distinct("user_id").alias("travellers"))
-        .withColumn("route_share", F.col("travellers") / (F.sum("travellers").over(Window.partitionBy(*origin)) + 1))
-    )
-    usual = top_per_key(routes, origin, [F.desc("route_share"), "city_id"], USUAL_DESTINATIONS)
-    next_moves = (
-        steps.where(is_move)
-        .groupBy("user_id", (F.col("period") + 1).alias("view"))
-        .agg(F.min("first")["city_id"].alias("next_city_id"))
+    usual = top_per_key(routes, _ORIGIN, [F.desc("route_share"), "city_id"], USUAL_DESTINATIONS)
+    next_moves = moves.groupBy("user_id", (F.col("period") + 1).alias("view")).agg(
+        F.min("first")["city_id"].alias("next_city_id")
     )
     examples = (
-        users.join(splittable(usual.select(*origin, "city_id")), origin)
-        .join(habits.where("city_id != current_city_id"), ["user_id", *origin, "city_id"], "full")
-        .join(routes, [*origin, "city_id"], "left")
+        users.join(splittable(usual.select(*_ORIGIN, "city_id")), _ORIGIN)
+        .join(habits.where("city_id != current_city_id"), ["user_id", *_ORIGIN, "city_id"], "full")
+        .join(routes, [*_ORIGIN, "city_id"], "left")
         .join(next_moves, _USER, "left")
         .where("view = 0 OR next_city_id IS NOT NULL")
         .withColumn("label", F.col("city_id") == F.col("next_city_id"))
@@ -94,6 +61,44 @@ def predict_next_city(messages: DataFrame, cities: DataFrame, backtest: Backtest
     )
 
 
+def _steps(messages: DataFrame, backtest: Backtest) -> DataFrame:
+    """Messages per user, period, city and city of the message before. Where the two differ, they are moves."""
+    trail = messages.where("city_id IS NOT NULL").select("user_id", *MESSAGE_ORDER, "city_id")
+    message, period = F.struct(*MESSAGE_ORDER, "city_id"), backtest.earliest_view("event_time").alias("period")
+    return (
+        with_previous(trail, "user_id", MESSAGE_ORDER, ["city_id"])
+        .groupBy("user_id", period, F.col("previous.city_id").alias("from_city_id"), "city_id")
+        .agg(F.count("*").alias("messages"), F.min(message).alias("first"), F.max(message).alias("last"))
+    )
+
+
+def _habits(known_steps: DataFrame) -> DataFrame:
+    """Per user, view and city seen: how often, how much and how recently, and how often from the current city."""
+    user = Window.partitionBy(*_USER)
+    return (
+        known_steps.withColumn("current_city_id", F.max("last").over(user)["city_id"])
+        .groupBy(*_USER, "current_city_id", "city_id")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.expr("sum(IF(from_city_id <=> city_id, 0, messages)) AS visits"),
+            F.expr("sum(IF(from_city_id = current_city_id, messages, 0)) AS same_moves"),
+            F.max("last").alias("last"),
+        )
+        .withColumn("recency", 1 / F.row_number().over(user.orderBy(F.desc("last"))))
+        .withColumn("message_share", F.col("messages") / F.sum("messages").over(user))
+        .drop("last", "messages")
+    )
+
+
+def _routes(known_moves: DataFrame) -> DataFrame:
+    """Per view and city, the share of its departing travellers that each destination drew."""
+    return (
+        known_moves.groupBy("view", F.col("from_city_id").alias("current_city_id"), "city_id")
+        .agg(F.count_distinct("user_id").alias("travellers"))
+        .withColumn("route_share", F.col("travellers") / (F.sum("travellers").over(Window.partitionBy(*_ORIGIN)) + 1))
+    )
+
+
 def with_actual_city(predictions: DataFrame, messages: DataFrame, later_messages: DataFrame) -> DataFrame:
     """Add ``actual_city_id``: the first other city that the user wrote from after their last known message."""
     last_seen = last_messages(messages.where("city_id IS NOT NULL")).selectExpr(

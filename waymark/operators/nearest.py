@@ -78,7 +78,9 @@ def nearest_sites(
 def _assign_tiles(points: DataFrame, sites: DataFrame, size: int, level: int, k: int) -> tuple[DataFrame, DataFrame]:
     """Add ``tile``: one of ``2**level`` to each site, and to each point all that may hold one of its answers."""
     if level == 0:
-        return points.withColumn("tile", F.lit(0)), sites.withColumn("tile", F.lit(0))
+        # Always 0. A constant key would turn the equi-join on the tile into a nested-loop join.
+        only_tile = F.isnan("x").cast("long")
+        return points.withColumn("tile", only_tile), sites.withColumn("tile", only_tile)
 
     # The sample only places the tile borders and bounds the search; results don't depend on it.
     wanted = min(k * SAMPLES_PER_TILE << level, size // 4 + 1, MAX_SAMPLES)

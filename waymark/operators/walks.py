@@ -11,13 +11,14 @@ from waymark.functions.columns import sum_of
 from waymark.operators.graphs import both_ways
 from waymark.operators.ranking import first_per_key
 from waymark.operators.skew import SpreadTable
-from waymark.sources.scratch import stage
+from waymark.sources.scratch import stage, stage_together
 
 STEPS_PER_JOB = 6
 # Plain iteration always converges, so extrapolation is given up if it has not done so after this many jobs.
 MAX_EXTRAPOLATIONS = 10
-# One bit of a long integer each.
-LANDMARKS = 63
+HUB_DEGREE = 100
+# One bit of a long integer each. Any further hubs stay in the graph and are searched like other nodes.
+MAX_HUBS = 63
 
 
 def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -70,16 +71,19 @@ def _best_mix(products: list[tuple[int, int]], sums: list[float]) -> np.ndarray:
     return weights / weights.sum()
 
 
-def path_lengths(pairs: DataFrame, edges: DataFrame, max_hops: int, landmarks: int = LANDMARKS) -> DataFrame:
+def path_lengths(pairs: DataFrame, edges: DataFrame, max_hops: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Add to distinct ``one``, ``other`` pairs the ``hops`` of a shortest undirected path; null beyond ``max_hops``.
 
     A search that reaches a hub explodes. Paths through the largest hubs are therefore measured once for all nodes.
     The search from both ends of each pair then runs on the graph without them, and only while it can still do better.
     """
-    pairs, edges = stage(pairs), stage(edges.select("src", "dst"))
-    degrees = both_ways(edges).groupBy("src").count()
-    hubs = [row.src for row in degrees.orderBy(F.desc("count"), "src").limit(min(landmarks, LANDMARKS)).collect()]
-    pairs = stage(_lengths_through(hubs, pairs, edges, max_hops))
+    pairs, edges = stage_together(pairs, edges.select("src", "dst"))
+    busiest = both_ways(edges).groupBy("src").count().where(F.col("count") >= hub_degree)
+    hubs = [row.src for row in busiest.orderBy(F.desc("count"), "src").limit(MAX_HUBS).collect()]
+    if hubs:
+        pairs = stage(_lengths_through(hubs, pairs, edges, max_hops))
+    else:
+        pairs = pairs.withColumn("hops", F.lit(max_hops + 1))
 
     arcs = SpreadTable(both_ways(edges.where(~F.col("src").isin(hubs) & ~F.col("dst").isin(hubs))), "src")
     seen = None
@@ -106,7 +110,7 @@ def _lengths_through(hubs: list, pairs: DataFrame, edges: DataFrame, max_hops: i
     loops = both_ways(edges).selectExpr("src", "src AS dst").distinct()
     arcs = SpreadTable(both_ways(edges).union(loops), "src")
     # Bit i of ``within[d]`` says that hub i is at most d hops away.
-    place = F.array_position(F.lit(hubs).cast(f"array<{edges.dtypes[0][1]}>"), F.col("src"))
+    place = F.array_position(F.lit(hubs), F.col("src"))
     own_bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)).otherwise(0)
     near = arcs.rows.where("src = dst").select("src", F.array(own_bit).alias("within")).where("within[0] != 0")
     for depth in range(1, max_hops + 1):

@@ -23,7 +23,7 @@ class EnrichedMessages(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame, with_text: bool = True):
         super().__init__(spark, folder)
-        self.cities = cities
+        self.cities, self.needs_text = cities, with_text
         fields = [field for field in schemas.ENRICHED if with_text or field.name != "message_text"]
         self.table = self._stored("enriched_messages", schema_of(*fields, distance_km=DOUBLE), ["message_id"])
 

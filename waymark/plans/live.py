@@ -19,6 +19,7 @@ class LiveTable(ABC):
     """A result, ``table``, that is stored in a ``folder`` of its own together with whatever state it needs."""
 
     table: ChangeLog
+    needs_text = False
 
     def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)

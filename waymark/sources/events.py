@@ -28,6 +28,12 @@ def events_of(events: DataFrame, *kinds: str) -> DataFrame:
     return events.where(F.col("event_type").isin(*kinds))
 
 
+def without_text(events: DataFrame) -> DataFrame:
+    """The same raw events with a null message text, so that the largest field of the log is never read."""
+    kept = [payload(name).alias(name) for name in EVENTS["event"].dataType.names if name != "message"]
+    return events.withColumn("event", F.struct(*kept, F.lit(None).cast("string").alias("message")))
+
+
 def typed_fields(kinds: Sequence[str] = EVENT_TYPES) -> dict[str, Column]:
     """The flat fields of a raw event known to be of one of ``kinds``.
 

@@ -24,6 +24,8 @@ FLAT_EVENTS = schema_of(
 class AcceptedEvents(StatefulTable):
     """Events of a known type with a user and a time. One delivered again, however much later, is stored once."""
 
+    needs_text = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = self._stored("events", FLAT_EVENTS)
@@ -38,6 +40,8 @@ class AcceptedEvents(StatefulTable):
 class QuarantinedEvents(LiveTable):
     """The raw rows that ``AcceptedEvents`` sets aside, each as often as it arrived."""
 
+    needs_text = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = self._stored("events", DATED_EVENTS)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from waymark.plans.live import LiveTable
 from waymark.session import SHUFFLE_PARTITIONS, shuffle_width
 from waymark.sources import files
-from waymark.sources.events import read_events
+from waymark.sources.events import read_events, without_text
 from waymark.sources.schemas import DATED_EVENTS
 from waymark.sources.scratch import scratch_path, scratch_scope
 
@@ -76,6 +76,9 @@ def start(live: LiveTable, events: DataFrame, interval: str | None = None) -> St
         if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
             live.compact()
 
+    if not live.needs_text:
+        # A micro-batch is read with every column of the stream, however few of them the table then selects.
+        events = without_text(events)
     stream = live.track(events) if isinstance(live, StatefulTable) else events
     writer = stream.writeStream.outputMode("update").foreachBatch(take_in)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -106,6 +109,8 @@ def replay(spark: SparkSession, log_path: str, tables: Sequence[LiveTable], batc
         catch_up(tables, read_event_stream(spark, log_path, -(-file_count // batches), log.schema))
         return
 
+    if not any(live.needs_text for live in tables):
+        log = without_text(log)
     folder, day = scratch_path(spark, "replay"), F.unix_date("load_date")
     first, last = (value or 0 for value in log.agg(F.min(day), F.max(day)).first())
     number = F.coalesce(F.floor((day - first) * batches / (last - first + 1)), F.lit(batches - 1))
