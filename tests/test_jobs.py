@@ -132,8 +132,9 @@ def test_rezoning_changes_only_the_city_columns(spark, events, cities, output):
     assert rows_of(spark.read.parquet(output).drop(*city)) == before
 
 
-def test_the_command_line_runs_the_jobs(spark, events, cities, output, capsys):
+def test_the_command_line_runs_the_jobs(spark, events, cities, output, awkward_dir, capsys):
     live = f"--table user_sessions --folder {output}/live"
+    upserted = f"--table enriched_messages --folder {output}/upserts --cities {cities}"
     for command in (
         f"enrich --events {events} --cities {cities} --output {output}/enriched",
         f"user-mart --enriched {output}/enriched --output {output}/users --min-days 1",
@@ -141,6 +142,12 @@ def test_the_command_line_runs_the_jobs(spark, events, cities, output, capsys):
         f"recommend --events {events} --enriched {output}/enriched --output {output}/pairs --run-time 2024-01-01",
         f"stream {live} --landing {events}",
         f"export {live} --output {output}/sessions",
+        f"apply {upserted} --events {events} --delivery 1",
+        f"compact {upserted}",
+        f"export {upserted} --output {output}/upserted",
+        f"rezone --enriched {output}/upserted --cities {cities}",
+        f"validate --events {events} --accepted {output}/accepted --quarantine {output}/quarantine",
+        f"query --name message_audit --data {awkward_dir} --output {output}/audit",
         "list",
     ):
         cli.main(command.split())
@@ -148,4 +155,6 @@ def test_the_command_line_runs_the_jobs(spark, events, cities, output, capsys):
     assert rows_of(spark.read.parquet(f"{output}/zones"), "year", "zone_id") == [(2024, 1), (2024, 2)]
     assert rows_of(spark.read.parquet(f"{output}/pairs"), "user_left", "processed_dttm") == [("1", START)]
     assert spark.read.parquet(f"{output}/sessions").count() == 6
+    assert rows_of(spark.read.parquet(f"{output}/upserted")) == rows_of(spark.read.parquet(f"{output}/enriched"))
+    assert [spark.read.parquet(f"{output}/{name}").count() for name in ("accepted", "quarantine", "audit")] == [6, 2, 1]
     assert "zone_mart_by_year" in capsys.readouterr().out

@@ -124,8 +124,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     if command == "list":
-        for name, function in catalog.QUERIES.items():
-            print(f"{name:32}{function.__doc__}")
+        print("".join(f"{name:32}{function.__doc__}\n" for name, function in catalog.QUERIES.items()), end="")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("waymark").setLevel(logging.INFO)

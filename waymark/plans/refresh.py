@@ -51,6 +51,7 @@ def refresh_marts(
         raise ValueError(f"unknown marts: {', '.join(sorted(unknown))}")
     events, cities = read_events(spark, events_path), read_cities(spark, cities_path, timezones_path)
     run_time = as_utc(run_time or datetime.now(UTC))
+    log.info("run time %s; pass it again to restart this run", run_time.isoformat())
     marker = _run_marker(spark, run_time, [*path_list(events_path), cities_path, timezones_path])
 
     def is_stored(table: str) -> bool:
