@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.operators.forest import merge_trees
 from waymark.operators.skew import splittable, spread_join
 from waymark.sources.scratch import stage
 
@@ -52,12 +53,7 @@ def connected_components(edges: DataFrame, arcs_per_merge: int = ARCS_PER_MERGE)
     def merge(arcs: pd.DataFrame) -> pd.DataFrame:
         by_hash = np.argsort(np.concatenate([arcs["src_hash"], arcs["dst_hash"]]))
         codes, nodes = pd.factorize(pd.concat([arcs["src"], arcs["dst"]]).iloc[by_hash])
-        src, dst = np.split(codes[np.argsort(by_hash)], 2)
-        root = np.arange(len(nodes))
-        while (root[src] != root[dst]).any():
-            np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = merge_trees(np.arange(len(nodes)), *np.split(codes[np.argsort(by_hash)], 2))
         return pd.DataFrame({"node": nodes, "parent": nodes[root]})
 
     def merge_within_batches(chunks):

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.session import is_broadcastable, shuffle_width
+from waymark.session import estimated_bytes, is_broadcastable, shuffle_width
 from waymark.sources.scratch import stage
 
 ROWS_PER_BLOCK = 20_000
@@ -19,6 +19,7 @@ MAX_BLOCKS = 16_384
 # Bounds the broadcast list of heavy keys. A key left off it holds under 1/MAX_HEAVY_KEYS of the rows,
 # and is joined whole in a single block.
 MAX_HEAVY_KEYS = 50_000
+MAX_HASHED_BYTES_PER_TASK = 16 << 20
 
 
 def _heavy_keys(rows: DataFrame, keys: Sequence[str], rows_per_block: int) -> DataFrame:
@@ -74,6 +75,17 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup if is_broadcastable(lookup) else lookup.hint("rebalance")
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Mark a stored, narrow table with distinct keys as the hash side of a join, so that wide rows are not sorted.
+
+    It is broadcast if the session allows that. If even one task's share of it is too large, Spark sorts after all.
+    """
+    if is_broadcastable(lookup):
+        return F.broadcast(lookup)
+    fits = estimated_bytes(lookup) <= MAX_HASHED_BYTES_PER_TASK * shuffle_width(lookup.sparkSession)
+    return lookup.hint("shuffle_hash") if fits else lookup
+
+
 def block_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_PAIRING_BLOCK
 ) -> DataFrame:

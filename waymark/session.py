@@ -35,7 +35,8 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -45,10 +46,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as the optimizer derives it from file sizes. This runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether the optimizer, going by file sizes, will broadcast ``rows`` in a join. This runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether ``rows`` are within the session's limit for broadcasts."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -46,9 +46,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make the folder if it is missing, and return its full name, with its file system."""
     system, location = _resolve(spark, path)
     system.mkdirs(location)
+    return system.makeQualified(location).toString()
 
 
 @contextmanager
