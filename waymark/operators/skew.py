@@ -35,7 +35,8 @@ def _heavy_keys(rows: DataFrame, keys: Sequence[str], rows_per_block: int) -> Da
 
 def _in_one_block(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A retried task must deal its rows the same way, which rules out rand(). The partition parts exact copies.
-    block = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_blocks"), F.lit(0))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    block = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_blocks"), F.lit(0))
     return rows.join(F.broadcast(heavy), list(keys), "left").select(*rows.columns, block.alias("_block"))
 
 
