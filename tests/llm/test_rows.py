@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpus import corpus
-from waymark.llm.rows import row_key, running_total, take_copies
+from waymark.llm.rows import row_key, running_total, sieve, take_copies
 
 
 def test_running_totals_equal_those_of_one_window_and_share_a_hot_key_between_tasks(large_spark):
@@ -19,6 +19,12 @@ def test_running_totals_equal_those_of_one_window_and_share_a_hot_key_between_ta
     assert "windowspecdefinition(slice#" in plan
 
 
+def test_the_sieve_suspects_every_key_and_hardly_any_other_row(spark):
+    rows = spark.range(30_000).toDF("key")
+    suspects, others = ({key for (key,) in rows_of(part)} for part in sieve(rows, rows.where("key % 3 = 0")))
+    assert suspects >= set(range(0, 30_000, 3)) and len(suspects) < 10_010 and suspects ^ others == set(range(30_000))
+
+
 def test_copies_are_taken_per_row_even_where_ids_repeat_or_are_null(large_spark):
     asked = [(1, "a", 1), (1, "a", 2), (1, "b", 0), (None, "a", 2), (None, None, 1), (2, "c", 0), (2, "c", 1)]
     wanted = large_spark.createDataFrame(asked, "doc_id long, text string, copies int")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.batches import from_bytes, to_bytes
-from waymark.llm.rows import row_key, take_copies
+from waymark.llm.rows import row_key, sieve, take_copies
 from waymark.llm.text import single_spaced, text_or_empty
 from waymark.operators.skew import hashed, spread_join
 from waymark.sources.scratch import stage
@@ -90,7 +90,8 @@ def _signed(texts: DataFrame) -> DataFrame:
 
 def _compare_texts(texts: DataFrame, members: DataFrame) -> None:
     """Each task passes on one copy of each text, so even a huge group meets as a few rows."""
-    copies = texts.join(hashed(stage(members.select("key").distinct())), "key", "left_semi")
+    keys = stage(members.select("key").distinct())
+    copies = sieve(texts, keys)[0].join(hashed(keys), "key", "left_semi")
     versions = _signed(copies).select("signature", "text").distinct().groupBy("signature").count()
     if clash := versions.where("count > 1").first():
         raise DigestCollision(f"{clash['count']} different texts have the signature {clash['signature'].hex()}")

@@ -11,6 +11,9 @@ from waymark.operators.skew import hashed
 from waymark.session import shuffle_width
 from waymark.sources.scratch import stage
 
+# A Bloom filter has at most this many words, which bounds its broadcast. It is sharp up to some 20 million keys.
+SIEVE_WORDS = 1 << 21
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A small table that is part of the plan. Unlike ``createDataFrame``, it starts no Python worker."""
@@ -22,20 +25,35 @@ def row_key(identifier: str = "doc_id", content: Sequence[str] = ("text",)) -> C
     return F.struct(F.col(identifier).cast("long").alias("id"), F.xxhash64(*content).alias("content"))
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be among ``keys``, and those whose key surely is not, without a shuffle.
+
+    This is a blocked Bloom filter of fixed size. The more keys there are, the more other rows it suspects as well.
+    """
+    word = F.expr(f"pmod(xxhash64(key), {SIEVE_WORDS}) AS word")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int((xxhash64(key) >> {shift}) & 63))" for shift in (32, 38, 44, 50)))
+    words = keys.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "word", "left")
+    is_suspect = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(is_suspect).select(*rows.columns), probed.where(~is_suspect).select(*rows.columns)
+
+
 def take_copies(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """``rows``, each as often as asked for. ``wanted`` has the ``key`` of every row and its number of ``copies``.
 
-    Rows that share a key stand in for each other: together they give the sum of their copies. Only the keys whose
-    count changes are joined, so a table with few changes is not shuffled at all.
+    Rows that share a key stand in for each other: together they give the sum of their copies. Only rows whose count
+    may change are joined; the others pass through where they are.
     """
     totals = wanted.groupBy("key").agg(F.sum(F.col("copies").cast("int")).alias("copies"), F.count("*").alias("found"))
     changes = stage(totals.where("copies != found"))
-    marked = rows.select(F.struct("*").alias("row"), key.alias("key")).join(hashed(changes), "key", "left")
+    suspects, untouched = sieve(rows.select(F.struct("*").alias("row"), key.alias("key")), changes)
+    marked = suspects.join(hashed(changes), "key", "left")
     needs_choice = F.expr("coalesce(found > 1 AND copies > 0, false)")
     if not changes.where(needs_choice).isEmpty():
         chosen = first_per_key(marked.where(needs_choice), ["key"], [F.col("row").cast("string")])
         marked = marked.where(~needs_choice).unionByName(chosen)
-    return marked.select("row", F.expr("explode(array_repeat(0, int(coalesce(copies, 1))))")).select("row.*")
+    repeated = marked.select("row", F.expr("explode(array_repeat(0, int(coalesce(copies, 1))))"))
+    return untouched.select("row.*").union(repeated.select("row.*"))
 
 
 def running_total(
