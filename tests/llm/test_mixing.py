@@ -12,6 +12,7 @@ from waymark.llm import queries
 from waymark.llm.mixing import plan_mix
 
 ROWS = [(at, prose(at, 3 + at % 40), "ABCAAA"[at % 6]) for at in range(600)]
+BOOKKEEPING = ("draw", "row")
 
 
 def weights(spark, **by_source):
@@ -65,7 +66,8 @@ def test_no_rows(no_docs):
 
 @pytest.fixture(scope="module")
 def spans(spark):
-    return rows_of(plan_mix(corpus(spark, ROWS), weights(spark, A=0.5, B=0.3, C=0.2), block_size=32).spans.drop("row"))
+    mix = plan_mix(corpus(spark, ROWS), weights(spark, A=0.5, B=0.3, C=0.2), block_size=32)
+    return rows_of(mix.spans.drop(*BOOKKEEPING))
 
 
 def test_slots_follow_the_van_der_corput_points(spans):
@@ -95,8 +97,8 @@ def test_blocks_are_full_and_documents_run_on_in_their_source_s_next_slot(spans)
 
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitions(large_spark, spans):
     docs, shares = corpus(large_spark, ROWS[::-1], 7), weights(large_spark, A=0.5, B=0.3, C=0.2)
-    assert rows_of(plan_mix(docs, shares, block_size=32).spans.drop("row")) == spans
-    assert rows_of(plan_mix(docs, shares, block_size=32, seed=1).spans.drop("row")) != spans
+    assert rows_of(plan_mix(docs, shares, block_size=32).spans.drop(*BOOKKEEPING)) == spans
+    assert rows_of(plan_mix(docs, shares, block_size=32, seed=1).spans.drop(*BOOKKEEPING)) != spans
 
 
 def test_a_budget_beyond_the_weighted_sources_takes_all_that_they_allow(spark):

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.rows import row_key, running_total, take_copies
+from waymark.llm.rows import row_key, running_total
 from waymark.llm.text import text_or_empty, word_count
 from waymark.operators.ranking import global_rank
 from waymark.operators.skew import spread_join
@@ -33,6 +33,8 @@ class Mix:
     documents: DataFrame
     sources: DataFrame
     spans: DataFrame
+    size: Column
+    seed: int
 
     def usage(self) -> DataFrame:
         """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
@@ -48,11 +50,19 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The planned ``docs``, whole and unchanged, once for each pass that takes them.
 
-        The one document at which a source reaches its target is included if at least half of it is taken.
+        The one document at which a source reaches its target is included, with any rows that repeat it, if at least
+        half of it is taken. Its place in the shuffle decides about all others, so the texts are not moved.
         """
-        passes = self.spans.groupBy("row", "size").agg(F.round(F.sum("length") / F.col("size")).alias("copies"))
-        wanted = self.documents.join(passes, "row", "left").selectExpr("key", "coalesce(copies, 0) AS copies")
-        return take_copies(docs, _document_key(), wanted)
+        ends = stage(
+            self.spans.groupBy("source", "epoch", "draw", "row", "size")
+            .agg(F.sum("length").alias("taken"))
+            .where("2 * taken >= size")
+            .groupBy(_origin())
+            .agg(F.max(F.struct("epoch", "draw")).alias("last"))
+        )
+        keyed = docs.where(self.size > 0).select(F.struct("*").alias("row"), _document_key().alias("key"), _origin())
+        copies = F.col("last.epoch") + (_draw(self.seed, "last.epoch") <= F.col("last.draw")).cast("int")
+        return spread_join(keyed, ends, ["origin"]).select(F.inline(F.array_repeat("row", copies)))
 
 
 def plan_mix(
@@ -94,11 +104,8 @@ def plan_mix(
     quotas = quotas.withColumn("blocks", F.expr(f"(quota + {block_size - 1}) DIV {block_size}"))
     sources = stage(running_total(quotas, [], F.col("blocks"), F.xxhash64("origin"), "first_point", ["origin"]))
     spans = _blocks(documents, sources, block_size, seed).join(source_schedule(sources), ["origin", "block"])
-    return Mix(
-        documents,
-        sources,
-        spans.select("slot", "offset", "doc_id", "start", "length", "epoch", "origin.source", "size", "row"),
-    )
+    spans = spans.select("slot", "offset", "doc_id", "start", "length", "epoch", "origin.source", "size", "draw", "row")
+    return Mix(documents, sources, spans, size, seed)
 
 
 def repeating_weights(docs: DataFrame, pattern: tuple[float, ...]) -> DataFrame:
@@ -111,6 +118,11 @@ def _document_key() -> Column:
     return row_key(content=("text", "source"))
 
 
+def _draw(seed: int, epoch: str) -> Column:
+    """What a source's documents are ordered by in one pass."""
+    return F.xxhash64(F.lit(seed), epoch, "key")
+
+
 def _origin() -> Column:
     """The source inside a struct, where null equals null."""
     return F.struct("source").alias("origin")
@@ -139,16 +151,16 @@ def _blocks(documents: DataFrame, sources: DataFrame, block_size: int, seed: int
     copies = spread_join(documents.where("size > 0"), drawn, ["origin"]).withColumn(
         "epoch", F.expr("explode(sequence(0, int((quota - 1) DIV source_size)))")
     )
-    shuffled = F.xxhash64(F.lit(seed), "epoch", "key")
+    shuffled = copies.withColumn("draw", _draw(seed, "epoch"))
     return (
-        running_total(copies, ["origin", "epoch"], F.col("size"), shuffled, "earlier", ["key", "row"])
+        running_total(shuffled, ["origin", "epoch"], F.col("size"), F.col("draw"), "earlier", ["key", "row"])
         .withColumn("begin", F.expr("epoch * source_size + earlier"))
         .where("begin < quota")
         .withColumn("stop", F.expr("least(begin + size, quota)"))
         .withColumn("block", F.expr(f"explode(sequence(begin DIV {block_size}, (stop - 1) DIV {block_size}))"))
         .withColumn("cut", F.expr(f"greatest(begin, block * {block_size})"))
         .selectExpr(
-            *("origin", "block", "row", "key.id AS doc_id", "size", "epoch", "cut - begin AS start"),
+            *("origin", "block", "row", "key.id AS doc_id", "size", "epoch", "draw", "cut - begin AS start"),
             f"least(stop, (block + 1) * {block_size}) - cut AS length",
             f"cut % {block_size} AS `offset`",
         )
