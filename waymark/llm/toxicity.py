@@ -110,7 +110,8 @@ def fit_toxicity(
     unseen = _with_raw_score(trees, described.where(F.col("fold") == spared)).select("raw_score", "label")
     # Two fixed points keep the curve rising from 0 to 1 even if the fold lacks a class.
     ends = spark.range(0, 2, 1, 1).selectExpr("double(id) AS raw_score", "int(id) AS label")
-    calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="chance").fit(unseen.union(ends))
+    points = unseen.union(ends).groupBy("raw_score").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    calibration = IsotonicRegression(featuresCol="raw_score", weightCol="weight", predictionCol="chance").fit(points)
     return ToxicityModel(lexicon, trees, calibration)
 
 
