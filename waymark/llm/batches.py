@@ -1,4 +1,4 @@
-"""Arrow batches inside a task."""
+"""Handing texts to Python in Arrow batches of bounded size."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -6,15 +6,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-BYTES_PER_PASS = 4 << 20
+BYTES_PER_PASS = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, have Spark send one pass at a time.
+
+    Its default batches of documents take tens of megabytes outside the heap, and as much again in each worker.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BYTES_PER_PASS))
 
 
 def passes(texts: pa.Array) -> Iterator[slice]:
     """Stretches of whole texts of a few megabytes each, which bounds the arrays that a task builds per word."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_PER_PASS
-    starts = np.flatnonzero(np.diff(filled, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    number = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // BYTES_PER_PASS
+    starts = np.flatnonzero(np.diff(number, prepend=-1))
+    for start, end in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, end)
+        # Workers are reused, and would otherwise keep what the hungriest task needed.
+        pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

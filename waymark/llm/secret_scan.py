@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.llm.batches import use_small_batches
 from waymark.llm.guessing import LONGEST_PATTERN, guess_bits
 from waymark.llm.text import text_or_empty
 
@@ -70,6 +71,7 @@ def find_secrets(docs: DataFrame, vocabulary: Sequence[str] = (), min_bits: floa
     Null and empty texts have no spans. Repeated rows stay. Other columns are passed on, except an earlier
     ``secrets``. No rows give no rows. This needs no shuffle.
     """
+    use_small_batches(docs.sparkSession)
     ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *vocabulary]), 1)}
     shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
 

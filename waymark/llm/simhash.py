@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.llm.batches import use_small_batches
 from waymark.llm.golay import MAX_DISTANCE, fuzzy_keys
 from waymark.llm.rows import row_key, take_copies
 from waymark.llm.text import text_or_empty
@@ -84,6 +85,7 @@ def _with_fingerprints(batches, shingle_words: int) -> Iterator[pa.RecordBatch]:
 def _components(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
     if not 0 <= max_distance <= MAX_DISTANCE or shingle_words < 1:
         raise ValueError(f"the distance must be 0 to {MAX_DISTANCE} bits, and a shingle at least one word")
+    use_small_batches(docs.sparkSession)
     hashed = docs.select(row_key().alias("key"), text_or_empty().cast("binary").alias("text")).mapInArrow(
         partial(_with_fingerprints, shingle_words=shingle_words),
         "key struct<id: long, content: long>, fingerprint long",

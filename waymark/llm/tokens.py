@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from waymark.llm.batches import from_bytes, offsets_of, ranges, small_batches, to_bytes
+from waymark.llm.batches import from_bytes, offsets_of, ranges, small_batches, to_bytes, use_small_batches
 from waymark.llm.text import text_or_empty
 
 SEQUENCE_LENGTH = 2048
@@ -36,6 +36,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_length: int = SEQUENCE_LE
     text. A document longer than ``max_length`` is cut into full pieces, after a first piece that takes the remainder.
     Repeated rows each have their pieces. Other columns are ignored; no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 
     def tokenize(batches) -> Iterator[pa.RecordBatch]:
@@ -84,6 +85,9 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
         )
+        if self._by_word and isinstance(tokenizer.model, models.BPE):
+            # It never sees a word twice, and its own cache would outlive the task.
+            tokenizer.model._resize_cache(0)
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[[*vocabulary.values()]] = [*map(len, vocabulary)]

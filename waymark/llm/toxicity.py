@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.llm.batches import passes, small_batches
+from waymark.llm.batches import passes, small_batches, use_small_batches
 from waymark.llm.text import let, text_or_empty, word_windows, words_of
 from waymark.llm.toxicity_features import FEATURES, Words
 from waymark.operators.ranking import first_per_key
@@ -50,6 +50,7 @@ class ToxicityModel:
         Null and empty texts are scored as texts without words. Repeated rows stay. Other columns are passed on,
         except an earlier ``score``. No rows give no rows. This needs no shuffle.
         """
+        use_small_batches(docs.sparkSession)
         features = _features(docs.sparkSession, self.lexicon, text_or_empty(), F.lit(FOLDS))
         described = docs.drop("score").select(F.struct("*").alias("row"), features.alias("features"))
         calibrated = self.calibration.transform(_with_raw_score(self.trees, described))
@@ -91,6 +92,7 @@ def fit_toxicity(
     to learn, and all texts score 0, or 0.5 if only toxic ones were seen. Equal input gives an equal model.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     examples = stage(_examples(docs, labels, max_examples, seed))
     sizes = {(fold, label): rows for fold, label, rows in examples.groupBy("fold", "label").count().collect()}
     total, toxic = sum(sizes.values()), sum(rows for (_, label), rows in sizes.items() if label)

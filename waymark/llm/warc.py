@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waymark.llm.batches import BYTES_PER_PASS
+from waymark.llm.batches import BYTES_PER_PASS, use_small_batches
 from waymark.llm.rows import row_key, take_copies
 from waymark.llm.text import let, text_or_empty
 from waymark.llm.warc_files import BLANK_LINE, Archive, gzip_member, locate
@@ -130,6 +130,7 @@ def write_warc(
     spark = pages.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
+    use_small_batches(spark)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = _records(pages, date, min_revisit_bytes)
     target = files.make_folder(spark, folder)
