@@ -1,19 +1,23 @@
 """The models against data that they never saw, and on inputs too small or too dirty to learn much from."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from functools import partial
+from itertools import permutations
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import PERTH, SYDNEY, day, enriched, event_log, frame, haversine, message, subscription
 from tests.compare import assert_same_rows, in_order, rows_of, sql_rows
-from waymark.models import accounts, channels, queries
+from waymark.models import accounts, channels, forecast, queries, travel
 from waymark.session import run_together
 
 # The column of each model's result that comes from the next delivery.
@@ -109,6 +113,38 @@ def test_a_user_with_nearly_every_channel_gets_all_that_are_left(spark):
     assert rows_of(found.groupBy("user_id").count()) == [("most", 3), ("one", 10)]
 
 
+def test_suggestions_equal_those_from_scoring_every_link(large_spark):
+    rng = random.Random(0)
+    owned = {str(user): {"giant", *map(str, rng.sample(range(40), rng.randrange(5)))} for user in range(150)}
+    sizes = Counter(channel for own in owned.values() for channel in own)
+    shared = Counter(pair for own in owned.values() for pair in permutations(own, 2))
+    largest, expected = sorted(sizes, key=lambda channel: (-sizes[channel], channel)), []
+    for user, own in owned.items():
+        scores = Counter({name: round(1e9 / rank) for rank, name in enumerate(largest[: len(own) + 3], 1)})
+        for (channel, other), members in shared.items():
+            scores[other] += round(1e12 * members / (sizes[channel] + 3)) if channel in own and members > 1 else 0
+        best = sorted(scores.keys() - own, key=lambda channel: (-scores[channel], channel))[:3]
+        expected += [(user, rank, channel, scores[channel] / 1e12) for rank, channel in enumerate(best, 1)]
+    members = [(user, channel) for user, own in owned.items() for channel in own]
+    found = channels.suggest_channels(frame(large_spark, members, "user_id string, channel_id string"), top=3)
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_every_observed_route_is_scored(spark, monkeypatch):
+    trips = [(user, at, city) for user in range(2, 9) for at, city in ((0, 1), (1, user))] + [(99, 0, 1)]
+    rows = [(str(user), day(at), f"{user}-{at}", city) for user, at, city in trips]
+    messages = frame(spark, rows, "user_id string, event_time timestamp, message_id string, city_id int")
+    monkeypatch.setattr(travel, "score_present", Mock(wraps=travel.score_present))
+    travel.predict_next_city(messages, messages, queries.BACKTEST)
+    scored = travel.score_present.call_args.args[0].where("user_id = '99'")
+    assert rows_of(scored, "city_id") == [(city,) for city in range(2, 9)]
+
+
+def test_the_forecast_s_regression_shrinks_smoothly_with_its_evidence(spark):
+    fitted = [forecast.ridge(spark.range(rows), [F.lit(1.0)], F.lit(2.0), F.lit(1.0)) for rows in (0, 10, 990)]
+    assert fitted == [[0], [pytest.approx(1)], [pytest.approx(1.98)]]
+
+
 def test_contacted_pairs_score_higher(results, folder):
     found = results["contact_likelihood"]
     expected = sql_rows(
@@ -182,6 +218,13 @@ def test_one_sign_alone_flags_nobody_and_flagged_accounts_can_be_left_out(spark)
     assert accounts.without_accounts(event_log(spark, log), screened.where("is_automated")).count() == len(log) - 300
 
 
+def test_the_zone_mart_without_automated_accounts_counts_only_the_others(spark, tmp_path):
+    spammer = [message(1, day(n / 97), [SYDNEY, PERTH][n % 2], to=1000 + n) for n in range(300)] + [subscription(1, 5)]
+    people = [message(user, to=user + 1) for user in range(3, 40)] + [subscription(3, 5)]
+    mart = queries.zone_mart_without_automated(spark, builders.write_folder(tmp_path, spammer + people))
+    assert rows_of(mart) == [(1, 1, 1, 37, 0, 1, 37, 37, 0, 1, 37)]
+
+
 def test_predictions_depend_neither_on_row_order_nor_on_the_next_delivery(spark, large_spark, awkward_dir, tmp_path):
     for path in Path(awkward_dir).iterdir():
         rows = pq.read_table(path)

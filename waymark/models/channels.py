@@ -1,6 +1,6 @@
 """Channel suggestions by item-to-item collaborative filtering."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.analytics.network import channel_overlap
@@ -9,51 +9,59 @@ from waymark.operators.skew import spread_join
 from waymark.session import run_together
 from waymark.sources.scratch import stage
 
-# One channel suggests another if at least this share of its members have that one too.
-MIN_CHANCE = 0.1
 # Added to a channel's size, so that a handful of members is not taken as strong evidence.
 SHRINKAGE = 3
+# Decimals add up to the same score in any order.
+_EXACT = "decimal(18, 12)"
 
 
 def related_channels(members: DataFrame) -> DataFrame:
-    """For each channel, the ``suggestion`` channels that its members often have too, with that ``chance``."""
-    chances = (
+    """For each channel, every ``suggestion`` channel that several of its members have too, with that ``chance``."""
+    return (
         channel_overlap(members)
         .selectExpr(
             "shared_members",
             """stack(2, channel_left, channel_right, members_left, channel_right, channel_left, members_right)
                AS (channel_id, suggestion, members)""",
         )
-        .selectExpr("channel_id", "suggestion", f"shared_members / (members + {SHRINKAGE}) AS chance")
+        .selectExpr("channel_id", "suggestion", f"CAST(shared_members / (members + {SHRINKAGE}) AS {_EXACT}) AS chance")
     )
-    return chances.where(F.col("chance") >= MIN_CHANCE)
 
 
 def suggest_channels(members: DataFrame, top: int = 10) -> DataFrame:
     """For every member, ``top`` channels that they lack, or all of those if there are fewer.
 
     A channel's score adds up its chances given each of the user's own. The largest channels fill any places left.
+
+    Every link counts, but those of a user's most linked channel are not all listed. A user with n channels lacks at
+    least ``top`` of its n + ``top`` strongest, so a weaker link matters only for a channel that something else
+    suggests too, and is then looked up.
     """
     members = stage(members)
-    related, by_size = run_together(
+    strongest_first = Window.partitionBy("channel_id").orderBy(F.desc("chance"), "suggestion")
+    links, by_size = run_together(
         members.sparkSession,
-        lambda: stage(related_channels(members)),
+        lambda: stage(related_channels(members).withColumn("rank", F.row_number().over(strongest_first).cast("long"))),
         lambda: global_rank(members.groupBy("channel_id").count(), [F.desc("count"), "channel_id"]),
     )
-    learned = spread_join(members, related, ["channel_id"]).select("user_id", "suggestion", "chance")
-    # A user with n channels lacks at least ``top`` of the n + ``top`` largest.
-    popular = (
-        members.groupBy("user_id")
-        .count()
-        .selectExpr("user_id", f"explode(sequence(1, count + {top})) AS rank")
-        .join(by_size, "rank")
-        .selectExpr("user_id", "channel_id", "1e-3 / rank")
+    users = stage(
+        spread_join(members, links.groupBy("channel_id").agg(F.count("*").alias("links")), ["channel_id"], "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("owned"), F.max(F.struct("links", "channel_id"))["channel_id"].alias("channel_id"))
+    )
+    places = users.selectExpr("user_id", "channel_id", f"explode(sequence(1, owned + {top})) AS rank")
+    popular = by_size.selectExpr("rank", "channel_id AS suggestion", f"CAST(1e-3 / rank AS {_EXACT}) AS chance")
+    other_channels = members.join(users, ["user_id", "channel_id"], "left_anti")
+    candidates = (
+        spread_join(other_channels, links, ["channel_id"])
+        .unionByName(spread_join(places, popular, ["rank"]))
+        .unionByName(spread_join(places, links, ["channel_id", "rank"]).withColumn("chance", F.lit(0)))
+        .groupBy("user_id", "suggestion")
+        .agg(F.sum("chance").alias("other_chances"))
     )
     scores = (
-        learned.union(popular)
-        .groupBy("user_id", F.col("suggestion").alias("channel_id"))
-        # Decimals add up to the same score in any order.
-        .agg(F.sum(F.col("chance").cast("decimal(18, 12)")).cast("double").alias("score"))
+        spread_join(stage(candidates.join(users, "user_id")), links, ["channel_id", "suggestion"], "left")
+        .selectExpr("user_id", "suggestion AS channel_id", "double(other_chances + coalesce(chance, 0)) AS score")
         .join(members, ["user_id", "channel_id"], "left_anti")
     )
     best = top_per_key(scores, ["user_id"], [F.desc("score"), "channel_id"], top)

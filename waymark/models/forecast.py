@@ -1,19 +1,20 @@
 """Daily messages per zone for the weeks ahead."""
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.analytics.zones import zoned_messages
 from waymark.functions.clock import instant
-from waymark.models.learning import Backtest, as_vector
+from waymark.functions.columns import sum_of
+from waymark.models.learning import Backtest
 from waymark.sources.scratch import stage
 
 BASELINE_DAYS = 28
 # The spans of recent days whose mean levels the forecast blends; the longest also gives the weekly pattern.
 LEVEL_SPANS = (7, BASELINE_DAYS, 112)
-# Fewer training days with traffic than this can't weigh the levels, and the baseline is then only given its pattern.
-MIN_TRAINING_DAYS = 200
+# The ridge penalty on departures from the shaped baseline. It amounts to a prior spread of about 0.3 on each weight.
+SHRINKAGE = 10.0
 
 
 def daily_messages(messages: DataFrame) -> DataFrame:
@@ -25,20 +26,25 @@ def forecast_messages(messages: DataFrame, backtest: Backtest) -> DataFrame:
 
     The forecast blends the zone's recent levels, shaped by the weekly pattern of all zones, with the zone's own mean
     for that weekday. One regression over all zones and earlier views learns the blend, and with it the growth.
+    It is shrunk toward the shaped baseline, which is all that remains if there is no history to learn from.
     """
-    shaped = [F.col(f"level_{days}") * F.col("pattern") for days in LEVEL_SPANS]
+    features = [*(F.col(f"level_{days}") * F.col("pattern") for days in LEVEL_SPANS), F.col("weekday_level")]
     baseline = F.col(f"level_{BASELINE_DAYS}")
+    expected = baseline * F.col("pattern")
+    rows = stage(_horizon_days(stage(daily_messages(messages)), backtest))
     # Counts scatter in proportion to their level; without weights the largest zone would decide the fit.
-    rows = stage(_horizon_days(stage(daily_messages(messages)), backtest)).withColumns(
-        {"features": as_vector([*shaped, "weekday_level"]), "baseline": baseline, "weight": 1 / (1 + baseline)}
+    weights = ridge(rows.where((F.col("view") > 0) & (baseline > 0)), features, F.col("count") - expected, 1 + baseline)
+    forecast = expected + sum_of(feature * weight for feature, weight in zip(features, weights))
+    return rows.where("view = 0").select(
+        "zone_id", "day", F.greatest(forecast, F.lit(0.0)).alias("forecast"), baseline.alias("baseline")
     )
-    past, present = rows.where("view > 0 AND baseline > 0"), rows.where("view = 0")
-    if past.where("count > 0").count() < MIN_TRAINING_DAYS:
-        predicted = present.withColumn("prediction", F.col("baseline") * F.col("pattern"))
-    else:
-        regression = LinearRegression(labelCol="count", weightCol="weight", fitIntercept=False, solver="normal")
-        predicted = regression.fit(past).transform(present)
-    return predicted.select("zone_id", "day", F.greatest("prediction", F.lit(0.0)).alias("forecast"), "baseline")
+
+
+def ridge(rows: DataFrame, features: list[Column], target: Column, variance: Column) -> list[float]:
+    """The weights of a ridge regression, from one pass that sums up its normal equations."""
+    products = (F.sum(one * other / variance) for one in features for other in (*features, target))
+    sums = np.array([value or 0.0 for value in rows.agg(*products).first()]).reshape(len(features), -1)
+    return np.linalg.solve(sums[:, :-1] + SHRINKAGE * np.eye(len(features)), sums[:, -1]).tolist()
 
 
 def _horizon_days(daily: DataFrame, backtest: Backtest) -> DataFrame:

@@ -6,21 +6,19 @@ from pyspark.sql import functions as F
 from waymark.marts.enrichment import MESSAGE_ORDER
 from waymark.marts.users import last_messages
 from waymark.models.learning import Backtest, score_present
-from waymark.operators.ranking import first_per_key, top_per_key
-from waymark.operators.skew import splittable, spread_join
+from waymark.operators.ranking import first_per_key
+from waymark.operators.skew import spread_join
 from waymark.operators.timeline import with_previous
 from waymark.sources.scratch import stage, stage_together
 
-# Cities that a user has never seen differ only in how usual they are as a destination, so only the most usual of
-# them can win. All of the user's own past cities are scored.
-USUAL_DESTINATIONS = 3
 _USER, _ORIGIN = ["user_id", "view"], ["view", "current_city_id"]
 
 
 def predict_next_city(messages: DataFrame, cities: DataFrame, backtest: Backtest) -> DataFrame:
     """Each user's ``current_city_id`` and the other city that they are most likely to write from next.
 
-    A regression over the moves that followed earlier views weighs the user's own habits against everyone's.
+    A regression over the moves that followed earlier views weighs the user's own habits against everyone's. It scores
+    every city that the user has seen, and every city that anyone has gone to from the current one.
     """
     steps = stage(_steps(messages, backtest))
     moves = steps.where("from_city_id != city_id")
@@ -28,12 +26,11 @@ def predict_next_city(messages: DataFrame, cities: DataFrame, backtest: Backtest
         _habits(backtest.in_views(steps, "last.event_time")), _routes(backtest.in_views(moves, "last.event_time"))
     )
     users = habits.where("city_id = current_city_id").select(*_USER, "current_city_id")
-    usual = top_per_key(routes, _ORIGIN, [F.desc("route_share"), "city_id"], USUAL_DESTINATIONS)
     next_moves = moves.groupBy("user_id", (F.col("period") + 1).alias("view")).agg(
         F.min("first")["city_id"].alias("next_city_id")
     )
     examples = (
-        users.join(splittable(usual.select(*_ORIGIN, "city_id")), _ORIGIN)
+        spread_join(users, routes.select(*_ORIGIN, "city_id"), _ORIGIN)
         .join(habits.where("city_id != current_city_id"), ["user_id", *_ORIGIN, "city_id"], "full")
         .join(routes, [*_ORIGIN, "city_id"], "left")
         .join(next_moves, _USER, "left")
