@@ -28,7 +28,7 @@ def rezone(messages: DataFrame, cities: DataFrame) -> DataFrame:
 def rezone_stored_messages(spark: SparkSession, enriched_path: str, cities: DataFrame) -> DataFrame:
     """Backfill the stored enriched messages with a revised city list, and report what moved between zones.
 
-    The revised rows are complete in the shared scratch folder before the snapshot is replaced.
+    The stored messages stay readable until the revised ones are complete, so a failed backfill can be run again.
     """
     revised = stage(rezone(read_enriched(spark, enriched_path), cities))
     write_snapshot(conform(revised, ENRICHED).orderBy("event_time", "message_id"), enriched_path)

@@ -1,6 +1,8 @@
 """Parquet folders that are read with a checked schema and replaced as a whole."""
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,17 +36,40 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+    _finish_replacement(spark, path)
     return conform(read_checked(spark, path, ENRICHED), ENRICHED)
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` in place of the earlier snapshot at ``path``, and return the stored table.
 
-    A path that holds anything but Spark's own output is refused, so that a typing mistake destroys nothing.
+    They are written beside it, and the folders are renamed once they are complete. So a failed write leaves the
+    earlier snapshot as it was, and ``rows`` may be derived from it. It ends up under ``_<name>.retired``, for a
+    rollback or for your retention policy; nothing is deleted. A path that holds anything but Spark's own output is
+    refused, so that a typing mistake displaces nothing.
     """
     spark = rows.sparkSession
+    _finish_replacement(spark, path)
     foreign = files.count_matches(spark, f"{path}/*") - files.count_matches(spark, f"{path}/{{part-,_,.}}*")
     if foreign or files.is_file(spark, path):
         raise FileExistsError(f"{path} holds something other than an earlier snapshot")
-    rows.write.parquet(path, mode="overwrite")
+    draft = _beside(path, f"draft-{uuid.uuid4().hex}")
+    rows.write.parquet(draft)
+    files.move(spark, draft, _beside(path, "next"))
+    _finish_replacement(spark, path)
     return read_snapshot(spark, path, rows.schema)
+
+
+def _beside(path: str, role: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.{role}"
+
+
+def _finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put a complete successor in place, also one that was left by a job which stopped between the renames."""
+    if not files.exists(spark, successor := _beside(path, "next")):
+        return
+    if files.exists(spark, path):
+        retired = files.make_folder(spark, _beside(path, "retired"))
+        files.move(spark, path, f"{retired}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+    files.move(spark, successor, path)
