@@ -2,7 +2,9 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,8 +16,9 @@ from waymark import catalog
 from waymark.dataset import Dataset
 from waymark.definitions import definition
 from waymark.plans import incremental
+from waymark.session import run_together
 from waymark.sources.changelog import ChangeLog
-from waymark.streaming import runner, traffic, users
+from waymark.streaming import ingest, runner, traffic, users
 
 
 def minute(number: float) -> datetime:
@@ -97,15 +100,51 @@ def test_a_reply_may_arrive_before_its_message_or_replace_a_later_one(spark, tmp
     assert waits == [[], [None, 3600, None], [1260, 1200, None]]
 
 
-def test_a_log_partitioned_by_load_date_is_replayed_in_place(spark, tmp_path):
+@pytest.mark.parametrize(("layout", "size", "batches"), [([], 2**30, 3), (["load_date"], 2**30, 3), ([], 200, 6)])
+def test_a_replay_stops_and_resumes_whatever_the_files(spark, tmp_path, monkeypatch, layout, size, batches):
     log = [message(1, minute(20 * number), loaded=day(number).date()) for number in range(6)]
-    event_log(spark, log).write.partitionBy("load_date").parquet(f"{tmp_path}/log")
+    event_log(spark, log).coalesce(1).write.partitionBy(layout).parquet(f"{tmp_path}/log")
     live = users.UserSessions(spark, f"{tmp_path}/live")
-    runner.replay(spark, f"{tmp_path}/log", [live])
-    assert live.table.versions() == [0, 1, 2]
+    monkeypatch.setattr(runner, "start", Mock(wraps=runner.start))
+    runner.replay(spark, f"{tmp_path}/log", [live], bytes_per_delivery=size)
+    assert live.table.versions() == list(range(batches)) and runner.start.call_count == batches
     assert rows_of(live.read()) == [("1", minute(0), minute(100), 6, 0, 0)]
 
 
+def test_a_repeat_months_later_counts_once_and_no_event_enters_the_state_store(spark, tmp_path):
+    tables = ingest.AcceptedEvents(spark, f"{tmp_path}/events"), traffic.ChannelTrends(spark, f"{tmp_path}/trends")
+    for number, sent in enumerate([0, 100, 0]):
+        builders.write_events(tmp_path / "landing" / f"{number}.parquet", [subscription(1, 5, day(sent))])
+    runner.catch_up(tables, runner.read_event_stream(spark, f"{tmp_path}/landing", max_files_per_batch=1))
+    assert rows_of(tables[0].read(), "event_time") == [(day(0),), (day(100),)]
+    assert rows_of(tables[1].read(), "subscribers") == [(1,)] * 14
+    assert not list(tmp_path.glob("*/checkpoint/state"))
+
+
+def rows_read(spark, action) -> int:
+    """How many rows the scans of an action take from their files."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, before = spark.sparkContext.statusTracker(), context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(before, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_one_new_or_late_message_of_the_busiest_account_reads_little(spark, data_root, tmp_path, record_property):
+    data = Dataset(spark, f"{data_root}/sf0.1")
+    names = "enriched_messages", "user_mart", "zone_mart", "friend_recommendations", "city_changes", "user_sessions"
+    tables = {name: catalog.open_live_table(spark, name, f"{tmp_path}/{name}", data.cities) for name in names}
+    run_together(spark, *(partial(live.apply, data.events, 0) for live in tables.values()))
+    stored = tables["enriched_messages"].read().count()
+    for number, sent in enumerate([datetime(2025, 1, 7), datetime(2024, 6, 1, 12)], 1):
+        delivery = event_log(spark, [message(417, sent, PERTH, to=1, message_id=-number)])
+        read = {name: rows_read(spark, partial(live.apply, delivery, number)) for name, live in tables.items()}
+        record_property(f"rows_read_{number}", read)
+        assert 0 < max(read.values()) < stored / 10, read
+
+
 def test_every_stream_recovers_from_a_crash_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
     log = builders.awkward_events(random.Random(2), 900, datetime(2024, 10, 20), 25, range(1, 900), range(7, 30))
     folder = builders.write_folder(tmp_path / "data", log, cities=builders.AWKWARD_CITIES)

@@ -147,6 +147,19 @@ def home_city(messages: DataFrame, min_days: int = HOME_DAYS, max_gap_days: int
     )
 
 
+def landmark_messages(messages: DataFrame) -> DataFrame:
+    """Of messages with their ``day``, enough to give the same user mart; one may be listed twice.
+
+    These are each day's last message from every city, and all that don't just repeat the city name before them on
+    their day. So the landmarks of a day depend on no other day.
+    """
+    turns = with_previous(messages, "user_id", MESSAGE_ORDER, ["day", "city_name"]).where(
+        "(previous.day = day AND previous.city_name = city_name) IS NOT TRUE"
+    )
+    lasts = first_per_key(messages, ["user_id", "day", "city_id", "city_name"], list(map(F.desc, MESSAGE_ORDER)))
+    return turns.drop("previous").unionByName(lasts)
+
+
 def user_mart(messages: DataFrame, min_days: int = HOME_DAYS, max_gap_days: int | None = None) -> DataFrame:
     """One row per user: current city, local time of the last message, travel history and home city, if any."""
     profile = current_city(messages).join(travel_history(messages), "user_id")

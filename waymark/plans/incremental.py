@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from waymark.functions.columns import ordered_pair
 from waymark.marts import enrichment, friends, users, zones
 from waymark.marts.friends import PAIR
-from waymark.operators.proximity import distance_join
+from waymark.operators.proximity import distance_join, in_own_cell, in_reached_cells, in_space, reach_km
 from waymark.operators.ranking import top_per_key
-from waymark.operators.skew import splittable, spread_join
+from waymark.operators.skew import spread_join
 from waymark.plans.live import LiveTable
 from waymark.session import run_together
 from waymark.sources import schemas
-from waymark.sources.changelog import ADDED, RETRACTED, difference, signed
+from waymark.sources.changelog import ADDED, RETRACTED, difference, on_days_of, on_keys_of, signed
 from waymark.sources.events import MESSAGE
 from waymark.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
 from waymark.sources.scratch import stage
@@ -36,6 +37,7 @@ class EnrichedMessages(LiveTable):
             if not self.table.versions():
                 return signed(incoming, ADDED)
             incoming = stage(incoming, self.spark)
+            stored = on_keys_of(stored, incoming, "message_id")
             rivals = stored.join(incoming, stored["message_id"].eqNullSafe(incoming["message_id"]), "left_semi")
             # A stored row wins a full tie. Where it loses, it is retracted and the winner added.
             both = signed(rivals, RETRACTED).unionByName(signed(incoming, ADDED))
@@ -53,23 +55,43 @@ class EnrichedMessages(LiveTable):
 
 
 class UserMart(LiveTable):
-    """The user mart. Only users who gained or lost a message are worked out again."""
+    """The user mart, worked out from each user's landmark messages: the few per day that the mart depends on.
+
+    Only the days on which a user gained or lost a message are read again.
+    """
+
+    MESSAGE = schema_of(event_time=TIMESTAMP, message_id=STRING, city_id=INT, city_name=STRING, timezone=STRING)
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
         super().__init__(spark, folder)
         self.messages = EnrichedMessages(spark, folder, cities, with_text=False)
+        self.trail = self._stored("trail", schema_of(*self.MESSAGE, user_id=STRING, day=DATE), ["message_id"], "day")
+        schema = schema_of(user_id=STRING, day=DATE, landmarks=ArrayType(self.MESSAGE))
+        self.days = self._stored("user_days", schema, ["user_id", "day"])
         self.table = self._stored("user_mart", schemas.USER_MART, ["user_id"])
 
     def _take_in(self, events: DataFrame, delivery: int) -> None:
         self.messages.apply(events, delivery)
-        affected = self.messages.table.changes(delivery).select("user_id").distinct()
+        dated = self.messages.table.changes(delivery).withColumn("day", F.to_date("event_time"))
+        touched = stage(self.trail.commit(delivery, lambda _: dated).select(*self.days.keys).distinct())
+
+        def touched_part(stored: DataFrame, *keys: str) -> DataFrame:
+            return on_keys_of(stored, touched, "user_id").join(touched, list(keys), "left_semi")
+
+        def summarise(stored: DataFrame) -> DataFrame:
+            trail = on_days_of(self.trail.read(before=delivery + 1), touched, "day")
+            landmarks = users.landmark_messages(stage(trail.join(touched, self.days.keys, "left_semi")))
+            per_day = landmarks.groupBy(*self.days.keys).agg(
+                F.sort_array(F.collect_set(F.struct(*self.MESSAGE.names))).alias("landmarks")
+            )
+            return difference(touched_part(stored, *self.days.keys), per_day)
 
         def update(stored: DataFrame) -> DataFrame:
-            if not self.table.versions():
-                return signed(users.user_mart(self.messages.read()), ADDED)
-            history = stage(self.messages.sent_by(affected, delivery))
-            return difference(stored.join(affected, "user_id", "left_semi"), users.user_mart(history))
+            days = touched_part(self.days.read(before=delivery + 1), "user_id")
+            history = stage(days).select("user_id", F.inline("landmarks"))
+            return difference(touched_part(stored, "user_id"), users.user_mart(history))
 
+        self.days.commit(delivery, summarise)
         self.table.commit(delivery, update)
 
 
@@ -77,6 +99,7 @@ class UserEndpoints(LiveTable):
     """Each user's ``first`` and ``last`` enriched message: their registration and their latest position."""
 
     MESSAGE = schema_of(event_time=TIMESTAMP, message_id=STRING, city_id=INT, lat_msg=DOUBLE, lon_msg=DOUBLE)
+    POSITION = ("user_id", "last.city_id AS zone_id", "last.lat_msg AS lat", "last.lon_msg AS lon")
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
         super().__init__(spark, folder)
@@ -93,6 +116,7 @@ class UserEndpoints(LiveTable):
             gained = self._of_messages(changes.where(F.col("sign") == ADDED))
             if not self.table.versions():
                 return signed(self._outermost(gained), ADDED)
+            stored = on_keys_of(stored, changes, "user_id")
             old = stored.join(changes.select("user_id").distinct(), "user_id", "left_semi")
             retracted = self._outermost(self._of_messages(changes.where(F.col("sign") == RETRACTED)))
             is_end = (stored["first"] == retracted["first"]) | (stored["last"] == retracted["last"])
@@ -107,9 +131,7 @@ class UserEndpoints(LiveTable):
 
     def positions(self, delivery: int) -> DataFrame:
         """Everyone's latest position after a delivery."""
-        return self.table.read(before=delivery + 1).selectExpr(
-            "user_id", "last.city_id AS zone_id", "last.lat_msg AS lat", "last.lon_msg AS lon"
-        )
+        return self.table.read(before=delivery + 1).selectExpr(*self.POSITION)
 
     def _of_messages(self, messages: DataFrame) -> DataFrame:
         message = F.struct(*self.MESSAGE.names)
@@ -173,8 +195,9 @@ class ZoneMart(LiveTable):
             .agg(F.sum("sign").alias("direction"))
             .where("direction != 0")
         )
-        moved = self.responses.read(before=delivery).join(moves, "user_id")
-        fresh = self.responses.changes(delivery).join(self.endpoints.positions(delivery), "user_id")
+        moved = on_keys_of(self.responses.read(before=delivery), moves, "user_id").join(moves, "user_id")
+        counted = self.responses.changes(delivery)
+        fresh = counted.join(on_keys_of(self.endpoints.positions(delivery), counted, "user_id"), "user_id")
         responses = (
             moved.withColumn("events", F.col("events") * F.col("direction"))
             .select(*sent.columns)
@@ -192,6 +215,8 @@ class FriendRecommendations(LiveTable):
         self.endpoints = UserEndpoints(spark, folder, cities)
         self.memberships = self._stored("memberships", schema_of(user_id=STRING, channel_id=STRING))
         self.contacts = self._stored("contacts", schema_of(user_left=STRING, user_right=STRING))
+        places = schema_of(user_id=STRING, zone_id=INT, lat=DOUBLE, lon=DOUBLE, cell=LONG)
+        self.places = self._stored("user_places", places, ["user_id"], "cell")
         self.table = self._stored("recommendations", schema_of(*self.contacts.schema, zone_id=INT), PAIR)
 
     def _take_in(self, events: DataFrame, delivery: int) -> None:
@@ -201,27 +226,43 @@ class FriendRecommendations(LiveTable):
             lambda: self.memberships.insert_new(delivery, friends.memberships(events)),
             lambda: self.contacts.insert_new(delivery, friends.contact_pairs(events).select(*PAIR)),
         )
+        reach = reach_km(self.radius_km)
+        positions = self.endpoints.table.changes(delivery).selectExpr(*self.endpoints.POSITION, "sign")
+        moved = self.places.commit(delivery, lambda _: in_own_cell(in_space(positions), 2 * reach))
 
         def update(stored: DataFrame) -> DataFrame:
-            moved = self.endpoints.table.changes(delivery)
             changed = moved.select("user_id").union(joined.select("user_id")).distinct()
-            affected = splittable(changed.selectExpr("user_id", "true AS is_affected"))
-            positions = self.endpoints.positions(delivery).join(affected, "user_id", "left")
-            members = spread_join(self.memberships.read(before=delivery + 1), positions, ["user_id"])
-            members = stage(members.withColumnsRenamed({"user_id": "user", "zone_id": "zone"}))
-            found = (
-                distance_join(members.where("is_affected"), members, self.radius_km, on=["channel_id"])
-                .where("user_left < user_right OR is_affected_right IS NULL")
-                .select(
-                    *ordered_pair("user_left", "user_right"),
-                    F.expr("IF(user_left < user_right, zone_left, zone_right)").alias("zone_id"),
-                )
-                .distinct()
-            )
-            marked = stored.join(met.withColumn("has_met", F.lit(True)), PAIR, "left")
+            affected = stage(changed.selectExpr("user_id", "true AS is_affected"))
+            # Every pair that can change lies around a place that an affected user is in, or has just left.
+            joiners = on_keys_of(self.endpoints.positions(delivery), joined, "user_id").join(joined, "user_id", "semi")
+            centres = in_space(moved.select("lat", "lon").union(joiners.select("lat", "lon")))
+            cells = stage(in_reached_cells(centres, 2 * reach, reach).select("cell").distinct())
+            around = on_keys_of(self.places.read(before=delivery + 1), cells, "cell").join(cells, "cell", "left_semi")
+            around = stage(around.drop("cell").join(affected, "user_id", "left"))
+
+            found = stage(self._sharing_pairs(around, delivery))
+            contacts = on_keys_of(self.contacts.read(before=delivery + 1), found, "user_left")
+            involved = met.select("user_left").union(around.select("user_id")).union(affected.select("user_id"))
+            marked = on_keys_of(stored, involved, "user_left")
+            marked = marked.join(met.withColumn("has_met", F.lit(True)), PAIR, "left")
             for side in PAIR:
                 marked = marked.join(affected.toDF(side, f"affects_{side}"), side, "left")
             old = marked.where("has_met OR affects_user_left OR affects_user_right").select(*stored.columns)
-            return difference(old, friends.exclude_contacts(found, self.contacts.read(before=delivery + 1)))
+            return difference(old, friends.exclude_contacts(found, contacts))
 
         self.table.commit(delivery, update)
+
+    def _sharing_pairs(self, positions: DataFrame, delivery: int) -> DataFrame:
+        """The pairs among these users that are near, share a channel and include one who ``is_affected``."""
+        memberships = on_keys_of(self.memberships.read(before=delivery + 1), positions, "user_id")
+        members = spread_join(memberships, positions, ["user_id"])
+        members = stage(members.withColumnsRenamed({"user_id": "user", "zone_id": "zone"}))
+        return (
+            distance_join(members.where("is_affected"), members, self.radius_km, on=["channel_id"])
+            .where("user_left < user_right OR is_affected_right IS NULL")
+            .select(
+                *ordered_pair("user_left", "user_right"),
+                F.expr("IF(user_left < user_right, zone_left, zone_right)").alias("zone_id"),
+            )
+            .distinct()
+        )

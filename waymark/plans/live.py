@@ -3,6 +3,8 @@
 A delivery is any set of raw events: a day's load or a micro-batch, late and re-sent rows included. After each, a
 table equals the batch result over all events so far. Deliveries carry rising numbers, and applying a number again
 only finishes what a stopped attempt left undone.
+
+Every piece of state is sorted by the day or the id that deliveries look it up by, so a small delivery reads little.
 """
 
 from abc import ABC, abstractmethod
@@ -45,8 +47,8 @@ class LiveTable(ABC):
     def _take_in(self, events: DataFrame, delivery: int) -> None:
         """Commit the delivery to every change log, and to ``table`` last."""
 
-    def _stored(self, name: str, schema: StructType, keys: list[str] | None = None) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _stored(self, name: str, schema: StructType, keys: list[str] | None = None, order: str = "") -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, keys, order)
 
     def _change_logs(self) -> Iterator[ChangeLog]:
         for part in vars(self).values():

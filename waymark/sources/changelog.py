@@ -6,19 +6,25 @@ marked it complete. A stopped job therefore loses no row, and a repeated one dou
 """
 
 from collections.abc import Callable, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.functions.columns import same_keys
-from waymark.session import is_broadcastable
+from waymark.session import estimated_bytes
 from waymark.sources import files
-from waymark.sources.schemas import INT, LONG, conform, schema_of
+from waymark.sources.schemas import DATE, INT, LONG, TIMESTAMP, conform, schema_of
+from waymark.sources.scratch import stage
 
 ADDED, RETRACTED = 1, -1
-# Bounds the size of the filter that ``on_days_of`` builds.
-MAX_DAYS = 250
+# These bound the filters that ``on_days_of`` and ``on_keys_of`` build.
+MAX_RANGES = 64
+MAX_KEYS = 1000
+# Parquet keeps the range of each page, so in a sorted file a filter skips all but the pages that it needs.
+ROWS_PER_PAGE = 512
 _DAY = 86_400
 
 
@@ -32,32 +38,57 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
 
-def on_days_of(stored: DataFrame, batch: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
-    """Narrow a large table to the days on which ``batch`` has rows, give or take a margin, before the two are joined.
+def on_days_of(
+    stored: DataFrame, batch: DataFrame, time: str, margin_seconds: int = 0, until: str | None = None
+) -> DataFrame:
+    """Narrow a table to the days on which ``batch`` has rows, give or take a margin, before the two are joined.
 
-    Plain time ranges reach the Parquet scan, so history that a batch can't affect is skipped instead of shuffled.
-    A table that is small anyway, or a batch with too many days, is left as it is.
+    Plain time ranges reach the Parquet scan, so history that a batch can't affect is skipped. Stored rows last from
+    ``time`` to ``until``, if that is given. If there are many ranges, those closest to each other are joined.
     """
-    if is_broadcastable(stored):
+    if not estimated_bytes(stored):
         return stored
-    days = [row[0] for row in batch.select(F.unix_date(F.to_date(time))).distinct().limit(MAX_DAYS + 1).collect()]
-    if len(days) > MAX_DAYS:
-        return stored
-    starts, ends = (sorted(set(days) - {day + step for day in days}) for step in (1, -1))
+    days = sorted(row[0] for row in batch.select(F.unix_date(F.to_date(time))).dropna().distinct().collect())
+    gaps = nlargest(MAX_RANGES - 1, ((after - day, day, after) for day, after in pairwise(days) if after > day + 1))
+    starts, ends = days[:1] + sorted(gap[2] for gap in gaps), sorted(gap[1] for gap in gaps) + days[-1:]
+
+    def moment(microseconds: int) -> str:
+        return f"CAST(timestamp_micros({microseconds}) AS {stored.schema[time].dataType.simpleString()})"
+
     ranges = [
-        f"`{time}` >= timestamp_seconds({start * _DAY - margin_seconds})"
-        f" AND `{time}` < timestamp_seconds({(end + 1) * _DAY + margin_seconds})"
+        f"`{until or time}` >= {moment((start * _DAY - margin_seconds) * 10**6)}"
+        f" AND `{time}` <= {moment(((end + 1) * _DAY + margin_seconds) * 10**6 - 1)}"
         for start, end in zip(starts, ends)
     ]
     return stored.where(" OR ".join(ranges) or "false")
 
 
+def on_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a table to the values that ``key`` has in ``batch``, before the two are joined.
+
+    A batch with very many values leaves the table as it is, since it would touch most of its pages anyway.
+    """
+    if not estimated_bytes(stored):
+        return stored
+    values = [row[0] for row in batch.select(key).distinct().limit(MAX_KEYS + 1).collect()]
+    if len(values) > MAX_KEYS:
+        return stored
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return stored.where(listed | F.col(key).isNull() if None in values else listed)
+
+
 class ChangeLog:
-    """A table at ``path`` with at most one row per key, written by one job at a time. Null is a key like any other."""
+    """A table at ``path`` with at most one row per key, written by one job at a time. Null is a key like any other.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] | None = None):
+    Its files are sorted by ``order``, or else by the first key. That is the column to narrow reads by.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] | None = None, order: str = ""
+    ):
         self.spark, self.path, self.schema = spark, path, schema
         self.keys = list(keys or schema.names)
+        self.order = order or self.keys[0]
         self._compacted = f"{path}/compacted"
 
     def versions(self) -> list[int]:
@@ -81,10 +112,18 @@ class ChangeLog:
         return self.changes(version)
 
     def insert_new(self, version: int, rows: DataFrame) -> DataFrame:
-        """Commit those of the distinct ``rows`` whose key is not stored yet, and return them."""
+        """Commit those of the distinct ``rows`` whose key is not stored yet, and return them.
+
+        The table's ``order`` must be one of its keys.
+        """
 
         def unseen(stored: DataFrame) -> DataFrame:
-            return signed(rows.join(stored, same_keys(rows, stored, self.keys), "left_anti"), ADDED)
+            if not estimated_bytes(stored):
+                return signed(rows, ADDED)
+            offered = stage(rows, self.spark)
+            narrow = on_days_of if self.schema[self.order].dataType in (DATE, TIMESTAMP) else on_keys_of
+            known = narrow(stored, offered, self.order)
+            return signed(offered.join(known, same_keys(offered, known, self.keys), "left_anti"), ADDED)
 
         return self.commit(version, unseen).drop("sign")
 
@@ -99,7 +138,7 @@ class ChangeLog:
     def compact(self) -> None:
         """Store the current rows in one piece. Reads start from there, and older versions can be archived."""
         for version in set(self.versions()[-1:]) - set(self._complete(self._compacted)):
-            self._write(signed(self.read(), ADDED), self._compacted, version)
+            self._write(signed(self.read().repartitionByRange(self.order, *self.keys), ADDED), self._compacted, version)
 
     def _live_rows(self, before: int | None) -> DataFrame:
         def visible(root: str) -> list[int]:
@@ -116,7 +155,8 @@ class ChangeLog:
         return rows.drop("sign")
 
     def _write(self, changes: DataFrame, root: str, version: int) -> None:
-        writer = conform(changes, schema_of(*self.schema, sign=INT)).write.partitionBy("sign")
+        in_order = conform(changes, schema_of(*self.schema, sign=INT)).sortWithinPartitions("sign", self.order)
+        writer = in_order.write.partitionBy("sign").option("parquet.page.row.count.limit", ROWS_PER_PAGE)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.option("partitionOverwriteMode", "static").parquet(f"{root}/version={version}", mode="overwrite")
 

@@ -6,7 +6,6 @@ from waymark.plans.live import LiveTable
 from waymark.sources.changelog import ADDED, signed
 from waymark.sources.events import typed_fields, user_events
 from waymark.sources.schemas import DATED_EVENTS, DOUBLE, STRING, TIMESTAMP, schema_of
-from waymark.streaming.runner import StatefulTable, first_seen
 
 FLAT_EVENTS = schema_of(
     event_type=STRING,
@@ -21,20 +20,20 @@ FLAT_EVENTS = schema_of(
 )
 
 
-class AcceptedEvents(StatefulTable):
-    """Events of a known type with a user and a time. One delivered again, however much later, is stored once."""
+class AcceptedEvents(LiveTable):
+    """Events of a known type with a user and a time. One delivered again, however much later, is stored once.
+
+    A repeat has the time of its original, so a delivery is compared with the stored events of its own days only.
+    """
 
     needs_text = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self._stored("events", FLAT_EVENTS)
-
-    def track(self, events: DataFrame) -> DataFrame:
-        return first_seen(user_events(events).select(*FLAT_EVENTS.names))
+        self.table = self._stored("events", FLAT_EVENTS, order="event_time")
 
     def _take_in(self, events: DataFrame, delivery: int) -> None:
-        self.table.commit(delivery, lambda _: signed(events, ADDED))
+        self.table.insert_new(delivery, user_events(events).select(*FLAT_EVENTS.names).distinct())
 
 
 class QuarantinedEvents(LiveTable):

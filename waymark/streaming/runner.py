@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from waymark.operators.ranking import cumulative_histogram
 from waymark.plans.live import LiveTable
-from waymark.session import SHUFFLE_PARTITIONS, shuffle_width
+from waymark.session import SHUFFLE_PARTITIONS, estimated_bytes, shuffle_width
 from waymark.sources import files
 from waymark.sources.events import read_events, without_text
 from waymark.sources.schemas import DATED_EVENTS
 from waymark.sources.scratch import scratch_path, scratch_scope
 
 COMPACT_EVERY_BATCHES = 50
+BYTES_PER_DELIVERY = 64 << 30
+MIN_DELIVERIES = 3
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,16 +46,6 @@ def read_event_stream(
     return (reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader).parquet(path)
 
 
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first arrives.
-
-    ``dropDuplicates`` would send every copy of a row to one task; an aggregation merges copies before the shuffle.
-    In a stream ``current_timestamp`` is the logged time of the micro-batch, and so is the same on a retry.
-    """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
-
-
 def is_streamed(live: LiveTable) -> bool:
     """Whether a stream numbers the deliveries of this table. Nothing else may then feed it."""
     return files.exists(live.spark, f"{live.folder}/checkpoint")
@@ -98,25 +91,27 @@ def catch_up(tables: Sequence[LiveTable], events: DataFrame) -> None:
             query.stop()
 
 
-def replay(spark: SparkSession, log_path: str, tables: Sequence[LiveTable], batches: int = 3) -> None:
-    """Backfill live tables by streaming a stored log in about ``batches`` micro-batches.
+def replay(
+    spark: SparkSession, log_path: str, tables: Sequence[LiveTable], bytes_per_delivery: int = BYTES_PER_DELIVERY
+) -> None:
+    """Backfill live tables by streaming a stored log in the order of its load dates, however its files are laid out.
 
-    A log of enough files is streamed where it lies. Spark can't split a file between batches, so any other log is
-    first cut by load date into deliveries. As each lands, the streams resume from their checkpoints and stop again.
+    The log is copied into deliveries of equal size: several, and none much above ``bytes_per_delivery``. As each
+    lands, the streams resume from their checkpoints, take it in and stop again. To stream files as they are, without
+    a copy, use ``start``.
     """
     log = read_events(spark, log_path, DATED_EVENTS)
-    if (file_count := len(log.inputFiles())) >= max(batches, 2):
-        catch_up(tables, read_event_stream(spark, log_path, -(-file_count // batches), log.schema))
-        return
-
+    deliveries = max(-(-estimated_bytes(log) // bytes_per_delivery), MIN_DELIVERIES)
     if not any(live.needs_text for live in tables):
         log = without_text(log)
-    folder, day = scratch_path(spark, "replay"), F.unix_date("load_date")
-    first, last = (value or 0 for value in log.agg(F.min(day), F.max(day)).first())
-    number = F.coalesce(F.floor((day - first) * batches / (last - first + 1)), F.lit(batches - 1))
-    log.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    dated = log.withColumn("_day", F.struct(F.isnull("load_date").alias("is_undated"), "load_date"))
+    # One row per load date, so the calendar bounds this table. A hash spreads a day's rows over its share of the log.
+    days = F.broadcast(cumulative_histogram(dated, [], "_day"))
+    number = F.expr(f"(up_to - 1 - pmod(xxhash64(event, lat, lon), frequency)) * {deliveries} DIV total AS delivery")
+    folder = scratch_path(spark, "replay")
+    dated.join(days, "_day").select(*log.columns, number).write.partitionBy("delivery").parquet(f"{folder}/waiting")
     files.make_folder(spark, f"{folder}/landed")
-    for delivery in range(batches):
+    for delivery in range(deliveries):
         if files.exists(spark, f"{folder}/waiting/delivery={delivery}"):
             files.move(spark, f"{folder}/waiting/delivery={delivery}", f"{folder}/landed/{delivery}")
             catch_up(tables, read_event_stream(spark, f"{folder}/landed/*", schema=log.schema))

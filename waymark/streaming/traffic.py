@@ -13,7 +13,6 @@ from waymark.sources.changelog import ADDED, ChangeLog, difference, on_days_of,
 from waymark.sources.events import SUBSCRIPTION, TYPE_COUNTERS, count_by_type, user_events
 from waymark.sources.schemas import DATE, INT, LONG, STRING, TIMESTAMP, schema_of
 from waymark.sources.scratch import stage
-from waymark.streaming.runner import StatefulTable, first_seen
 
 
 def _add_counts(table: ChangeLog, delivery: int, increments: DataFrame, time: str) -> DataFrame:
@@ -34,9 +33,9 @@ class ZoneHours(LiveTable):
         super().__init__(spark, folder)
         self.cities = cities
         hour = schema_of(zone_id=INT, hour_start=TIMESTAMP)
-        self.present = self._stored("zone_hour_users", schema_of(*hour, user_id=STRING))
+        self.present = self._stored("zone_hour_users", schema_of(*hour, user_id=STRING), order="hour_start")
         counters = dict.fromkeys([*TYPE_COUNTERS, "users"], LONG)
-        self.table = self._stored("zone_hours", schema_of(*hour, **counters), hour.names)
+        self.table = self._stored("zone_hours", schema_of(*hour, **counters), hour.names, "hour_start")
 
     def _take_in(self, events: DataFrame, delivery: int) -> None:
         per_user = stage(
@@ -56,7 +55,7 @@ class ZoneHours(LiveTable):
         _add_counts(self.table, delivery, increments, "hour_start")
 
 
-class ChannelTrends(StatefulTable):
+class ChannelTrends(LiveTable):
     """The channels with most distinct subscribers in every sliding window of whole UTC days.
 
     Counts only grow, so a window's new leaders are among its old leaders and the channels that just gained.
@@ -65,19 +64,22 @@ class ChannelTrends(StatefulTable):
     def __init__(self, spark: SparkSession, folder: str, window_days: int = 7, top: int = 10):
         super().__init__(spark, folder)
         self.window_days, self.top = window_days, top
+        self.subscriptions = self._stored("subscriptions", schema_of(day=DATE, channel_id=STRING, user_id=STRING))
         counts = schema_of(window_start=DATE, channel_id=STRING, subscribers=LONG)
         self.counts = self._stored("channel_windows", counts, ["window_start", "channel_id"])
         schema = schema_of(window_start=DATE, rank=INT, channel_id=STRING, subscribers=LONG)
         self.table = self._stored("channel_trends", schema, ["window_start", "rank"])
 
-    def track(self, events: DataFrame) -> DataFrame:
-        day = F.to_date("event_time")
-        windows = F.explode(F.array(*(F.date_sub(day, back) for back in range(self.window_days))))
-        subscriptions = user_events(events, SUBSCRIPTION).where("channel_id IS NOT NULL")
-        return first_seen(subscriptions.select(windows.alias("window_start"), "channel_id", "user_id"))
+    def _windows(self, subscriptions: DataFrame) -> DataFrame:
+        starts = F.explode(F.array(*(F.date_sub("day", back) for back in range(self.window_days))))
+        return subscriptions.select(starts.alias("window_start"), "channel_id", "user_id")
 
     def _take_in(self, events: DataFrame, delivery: int) -> None:
-        gains = stage(events.groupBy(*self.counts.keys).agg(F.count("*").alias("subscribers")), self.spark)
+        made = user_events(events, SUBSCRIPTION).selectExpr("to_date(event_time) AS day", "channel_id", "user_id")
+        fresh = self.subscriptions.insert_new(delivery, made.where("channel_id IS NOT NULL").distinct())
+        known = on_days_of(self.subscriptions.read(before=delivery), fresh, "day", (self.window_days - 1) * 86_400)
+        newcomers = self._windows(fresh).subtract(self._windows(known.join(fresh, ["channel_id", "user_id"], "semi")))
+        gains = stage(newcomers.groupBy(*self.counts.keys).agg(F.count("*").alias("subscribers")))
         risen = _add_counts(self.counts, delivery, gains, "window_start").where(F.col("sign") == ADDED).drop("sign")
 
         def update(stored: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ class MessageReplies(LiveTable):
         super().__init__(spark, folder)
         self.wait_seconds = wait_seconds
         schema = schema_of(sender=STRING, recipient=STRING, sent_at=TIMESTAMP, replied_at=TIMESTAMP, reply_seconds=LONG)
-        self.table = self._stored("message_replies", schema, self.KEY)
+        self.table = self._stored("message_replies", schema, self.KEY, "sent_at")
 
     def _take_in(self, events: DataFrame, delivery: int) -> None:
         def update(stored: DataFrame) -> DataFrame:

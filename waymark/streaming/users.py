@@ -7,13 +7,12 @@ from waymark.functions.clock import local_time, time_slot
 from waymark.functions.geo import is_finite
 from waymark.marts.enrichment import geocode_events
 from waymark.operators.geocoding import nearest_city
-from waymark.operators.ranking import first_per_key
-from waymark.operators.skew import spread_join
+from waymark.operators.skew import splittable
 from waymark.operators.timeline import with_previous
 from waymark.plans.live import LiveTable
-from waymark.sources.changelog import difference
+from waymark.sources.changelog import difference, on_days_of, on_keys_of
 from waymark.sources.events import MESSAGE, TYPE_COUNTERS, count_by_type, user_events
-from waymark.sources.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
+from waymark.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
 from waymark.sources.scratch import stage
 from waymark.streaming.runner import StatefulTable
 
@@ -65,7 +64,7 @@ class UserPositions(StatefulTable):
                     local_time("last.event_time", "last.timezone").alias("local_time"),
                 )
             )
-            return difference(stored.join(seen, "user_id", "left_semi"), current)
+            return difference(on_keys_of(stored, seen, "user_id").join(seen, "user_id", "left_semi"), current)
 
         self.table.commit(delivery, update)
 
@@ -73,44 +72,63 @@ class UserPositions(StatefulTable):
 class CityChanges(LiveTable):
     """Every time a user's messages turn up in another city.
 
-    A late message takes its place in event time, so a user's changes are worked out again from their earliest new
-    sighting on.
+    A late message takes its place in event time, so the day that it falls on is worked out again. The user's other
+    days take part only by their first and last sighting.
     """
 
-    ORDER = ("event_time", "city_id")
+    SIGHTING = schema_of(event_time=TIMESTAMP, city_id=INT)
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
         super().__init__(spark, folder)
         self.cities = cities
-        self.sightings = self._stored("sightings", schema_of(user_id=STRING, event_time=TIMESTAMP, city_id=INT))
+        self.sightings = self._stored("sightings", schema_of(*self.SIGHTING, user_id=STRING, day=DATE))
+        days = schema_of(user_id=STRING, day=DATE, first=self.SIGHTING, last=self.SIGHTING)
+        self.days = self._stored("user_days", days, ["user_id", "day"])
         schema = schema_of(
             user_id=STRING, arrived_at=TIMESTAMP, to_city_id=INT, from_city_id=INT, last_seen_at=TIMESTAMP
         )
-        self.table = self._stored("city_changes", schema, ["user_id", "arrived_at", "to_city_id"])
+        self.table = self._stored("city_changes", schema, ["user_id", "arrived_at", "to_city_id"], "arrived_at")
 
     def _take_in(self, events: DataFrame, delivery: int) -> None:
+        order, user_day = self.SIGHTING.names, self.days.keys
         placed = geocode_events(user_events(events, MESSAGE), self.cities).where("city_id IS NOT NULL")
-        fresh = self.sightings.insert_new(delivery, placed.select("user_id", *self.ORDER).distinct())
+        seen = placed.select(*order, "user_id", F.to_date("event_time").alias("day")).distinct()
+        fresh = self.sightings.insert_new(delivery, seen)
+        touched = fresh.select(*user_day, F.lit(True).alias("is_touched")).distinct()
+        sightings = on_days_of(self.sightings.read(before=delivery + 1), fresh, "event_time")
+        reopened = stage(sightings.join(splittable(touched), user_day, "left_semi"))
+
+        def summarise(stored: DataFrame) -> DataFrame:
+            ends = F.min(F.struct(*order)).alias("first"), F.max(F.struct(*order)).alias("last")
+            old = on_keys_of(stored, fresh, "user_id").join(touched, user_day, "left_semi")
+            return difference(old, reopened.groupBy(*user_day).agg(*ends))
 
         def update(stored: DataFrame) -> DataFrame:
-            since = fresh.groupBy("user_id").agg(F.min("event_time").alias("since"))
-            history = spread_join(self.sightings.read(before=delivery + 1), since, ["user_id"])
-            lead_in = first_per_key(history.where("event_time < since"), ["user_id"], list(map(F.desc, self.ORDER)))
-            reopened = history.where("event_time >= since").unionByName(lead_in)
+            calendar = Window.partitionBy("user_id").orderBy("day")
+            mornings = stage(
+                on_keys_of(self.days.read(before=delivery + 1), fresh, "user_id")
+                .join(touched.select("user_id"), "user_id", "left_semi")
+                .join(touched, user_day, "left")
+                .withColumns({"previous": F.lag("last").over(calendar), "follows": F.lag("is_touched").over(calendar)})
+                .where("is_touched OR follows")
+                .select(*user_day, "first.*", "previous", "is_touched")
+            )
+            later = with_previous(reopened, "user_id", order, order).where("to_date(previous.event_time) = day")
             current = (
-                with_previous(reopened, "user_id", self.ORDER, self.ORDER)
+                later.unionByName(mornings.drop("is_touched"))
                 .where("city_id != previous.city_id")
-                .selectExpr(
-                    "user_id",
-                    "event_time AS arrived_at",
-                    "city_id AS to_city_id",
-                    "previous.city_id AS from_city_id",
-                    "previous.event_time AS last_seen_at",
-                )
+                .select("user_id", *order, "previous.city_id", "previous.event_time")
+                .toDF(*stored.columns)
+            )
+            old = (
+                on_days_of(stored, mornings.selectExpr("day AS arrived_at"), "arrived_at")
+                .withColumn("day", F.to_date("arrived_at"))
+                .join(mornings, user_day)
+                .where("is_touched OR arrived_at = event_time AND to_city_id = city_id")
             )
-            old = spread_join(stored, since, ["user_id"]).where("arrived_at >= since")
             return difference(old.select(*stored.columns), current)
 
+        self.days.commit(delivery, summarise)
         self.table.commit(delivery, update)
 
 
@@ -127,7 +145,7 @@ class UserSessions(LiveTable):
         self.gap_seconds = gap_seconds
         counters = dict.fromkeys(TYPE_COUNTERS, LONG)
         schema = schema_of(user_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, **counters)
-        self.table = self._stored("user_sessions", schema, ["user_id", "started_at"])
+        self.table = self._stored("user_sessions", schema, ["user_id", "started_at"], "started_at")
 
     def _take_in(self, events: DataFrame, delivery: int) -> None:
         gap = F.make_dt_interval(secs=F.lit(self.gap_seconds))
@@ -141,7 +159,9 @@ class UserSessions(LiveTable):
                 self.spark,
             )
             since = fragments.groupBy("user_id").agg((F.min("started_at") - gap).alias("since"))
-            old = stored.join(since, "user_id").where("ended_at >= since").drop("since")
+            # A fragment lasts less than the gap, and reaches one gap further.
+            in_reach = on_days_of(stored, fragments, "started_at", 2 * self.gap_seconds, until="ended_at")
+            old = in_reach.join(since, "user_id").where("ended_at >= since").drop("since")
             in_order = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
             busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
             merged = (
