@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from waymark.analytics import mobility, places
+from waymark.analytics import deliveries, mobility, places
 from waymark.dataset import Dataset
 from waymark.marts import enrichment, friends, users, zones
+from waymark.operators.nearest import nearest_sites
 from waymark.sources.events import without_text
 
 
@@ -69,3 +70,15 @@ def test_the_nearest_neighbour_search_has_only_equi_joins(data, plan_of):
 def test_messages_are_never_shuffled_by_user_alone(data, plan_of, build):
     first_shuffle = re.search(r"hashpartitioning\((.*?), \d+\)", plan_of(build(data.stored_messages)))[1]
     assert first_shuffle.startswith("user_id") and "," in first_shuffle
+
+
+def test_the_search_over_many_tiles_has_only_equi_joins(data, plan_of):
+    points = data.stored_positions.select("user_id", "lat", "lon")
+    plan = plan_of(nearest_sites(points, points, ["user_id"], sites_per_tile=4))
+    assert not re.search(r"Cartesian|NestedLoop|isnan\(x", plan)
+
+
+def test_message_texts_are_sieved_before_they_are_shuffled(data):
+    plan = deliveries.message_id_conflicts(data.events)._jdf.queryExecution().executedPlan().toString()
+    above_text_scan = plan[: re.search(r"FileScan .*load_date", plan).start()]
+    assert "BroadcastHashJoin [word" in above_text_scan.rpartition("Exchange hashpartitioning")[2]

@@ -11,6 +11,7 @@ from tests.builders import START, frame
 from tests.compare import in_order, rows_of
 from waymark.operators import timeline
 from waymark.operators.ranking import cumulative_histogram, global_rank, percentile_of
+from waymark.operators.sieve import sieve
 from waymark.operators.skew import SpreadTable, block_join, deal_into_blocks, spread_join
 from waymark.operators.timeline import as_of_join, number_runs, with_previous
 
@@ -127,3 +128,9 @@ def test_global_rank_numbers_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert rows_of(global_rank(session.range(500), [F.desc("id")])) == [(n, 500 - n) for n in range(500)]
+
+
+def test_the_sieve_suspects_every_key_and_hardly_any_other_row(spark):
+    rows = spark.range(30_000).toDF("key")
+    suspects, others = ({key for (key,) in rows_of(part)} for part in sieve(rows, rows.where("key % 3 = 0")))
+    assert suspects >= set(range(0, 30_000, 3)) and len(suspects) < 10_010 and suspects ^ others == set(range(30_000))

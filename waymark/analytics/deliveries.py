@@ -4,27 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.ranking import cumulative_histogram, percentile_of
+from waymark.operators.sieve import sieve
+from waymark.operators.skew import spread_join
 from waymark.sources.events import MESSAGE, typed_events
+from waymark.sources.scratch import stage
 
 
 def message_id_conflicts(events: DataFrame) -> DataFrame:
-    """Message ids delivered more than once. One version means a harmless repeat; the enrichment drops the others."""
+    """Message ids delivered more than once. One version means a harmless repeat; the enrichment drops the others.
+
+    Ids are counted without their messages, so that only the texts of repeated ids are compared.
+    """
+    messages = typed_events(events, MESSAGE).where("message_id IS NOT NULL").withColumnRenamed("message_id", "key")
+    repeated = stage(messages.groupBy("key").count().where("count > 1").select("key"))
     versions = (
-        typed_events(events, MESSAGE)
-        .where("message_id IS NOT NULL")
+        spread_join(sieve(messages, repeated)[0], repeated, ["key"], "left_semi")
+        .withColumnRenamed("key", "message_id")
         .groupBy("message_id", "user_id", "event_time", "lat", "lon", "message_to", "message_text")
         .agg(F.count("*").alias("copies"), F.min("load_date").alias("first"), F.max("load_date").alias("last"))
     )
-    return (
-        versions.groupBy("message_id")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            F.count_distinct(F.struct("lat", "lon")).alias("positions"),
-            F.min("first").alias("first_load"),
-            F.max("last").alias("last_load"),
-        )
-        .where("copies > 1")
+    return versions.groupBy("message_id").agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        F.count_distinct(F.struct("lat", "lon")).alias("positions"),
+        F.min("first").alias("first_load"),
+        F.max("last").alias("last_load"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waymark.analytics.zones import zoned_messages
 from waymark.functions.clock import month_start
 from waymark.operators.skew import spread_join
+from waymark.session import shuffle_width
 from waymark.sources.events import MESSAGE, SUBSCRIPTION, typed_events
 from waymark.sources.scratch import stage
 
@@ -97,6 +98,7 @@ def zone_overlap(messages: DataFrame) -> DataFrame:
         sketches.agg(F.collect_list("zone_id").alias("zones"))
         .selectExpr("explode(zones) AS zone_left", "zones")
         .selectExpr("zone_left", "explode(filter(zones, zone -> zone > zone_left)) AS zone_right")
+        .repartition(shuffle_width(messages.sparkSession), "zone_left", "zone_right")
     )
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_left", "sketch_right"))
     return (

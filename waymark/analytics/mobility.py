@@ -11,6 +11,7 @@ from waymark.marts.users import HOME_DAYS, STAY, arrivals, home_city, stay_days
 from waymark.operators.ranking import cumulative_histogram, percentile_of
 from waymark.operators.skew import spread_join
 from waymark.operators.timeline import number_runs, with_previous
+from waymark.sources.scratch import stage
 
 # A jump counts as impossible when it is both longer and faster than this.
 MIN_JUMP_KM = 100.0
@@ -35,8 +36,8 @@ def home_city_history(messages: DataFrame, min_days: int = HOME_DAYS) -> DataFra
 def city_flows(messages: DataFrame) -> DataFrame:
     """Monthly origin-destination matrix: moves, travellers and the exact median time between the two cities."""
     flow = ["month_start", "from_city_id", "to_city_id"]
-    moves = (
-        with_previous(arrivals(messages), "user_id", MESSAGE_ORDER, ["city_id"])
+    moves = stage(
+        with_previous(stage(arrivals(messages)), "user_id", MESSAGE_ORDER, ["city_id"])
         .where("previous.city_id != city_id")
         .select(
             month_start("event_time").alias("month_start"),

@@ -3,16 +3,21 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.analytics.network import contact_edges, friend_edges
+from waymark.analytics.network import channels_by_user, contact_edges, friend_edges
 from waymark.functions.clock import instant, local_time
-from waymark.marts.friends import PAIR, exclude_contacts, nearby_pairs, shared_channel_pairs
+from waymark.functions.columns import as_side, ordered_pair
+from waymark.marts.friends import PAIR, exclude_contacts, shared_channel_pairs
 from waymark.operators.graphs import both_ways
+from waymark.operators.pair_counts import count_close_pairs, smallest_radius
+from waymark.operators.proximity import distance_join, pair_distance_km
 from waymark.operators.ranking import top_per_key
 from waymark.operators.sets import with_shared_count
+from waymark.operators.skew import spread_join
 from waymark.operators.walks import path_lengths
+from waymark.sources.scratch import stage
 
 
 def ranked_recommendations(
@@ -42,31 +47,59 @@ def recommendation_funnel(
 ) -> DataFrame:
     """Per zone and radius: users, pairs that near, those that also share a channel, and those also not in contact.
 
-    Pairs are searched once, at the widest radius, and belong to the zone of their left user.
+    A pair belongs to the zone of its left user. Near pairs, and those that have the same largest channel, are counted
+    in bulk. Only pairs that share a channel in another way are listed. Contacts are then subtracted one by one.
     """
-    widest_km = max(radii_m) / 1000
-    smallest_radius = F.coalesce(
-        *(F.when(F.col("distance_km") <= radius / 1000, radius) for radius in sorted(radii_m))
-    ).alias("from_m")
-    users = positions.groupBy("zone_id").agg(F.lit(0).alias("from_m"), F.count("*").alias("users"))
-    nearby = (
-        nearby_pairs(positions, widest_km)
-        .groupBy(F.col("zone_left").alias("zone_id"), smallest_radius)
-        .agg(F.count("*").alias("nearby"))
+    members = stage(members)
+    sized = spread_join(members, members.groupBy("channel_id").count(), ["channel_id"])
+    largest = sized.groupBy("user_id").agg(F.max(F.struct("count", "channel_id"))["channel_id"].alias("largest"))
+    users = stage(positions.select("user_id", "zone_id", "lat", "lon").join(largest, "user_id", "left"))
+
+    # Everyone takes part once without a channel, and once with their largest.
+    points = users.selectExpr(
+        "user_id AS id", "zone_id AS label", "lat", "lon", "explode(array_distinct(array(NULL, largest))) AS channel"
+    )
+    in_bulk = count_close_pairs(points.withColumn("among", F.struct("channel")), radii_m, ["among"]).selectExpr(
+        "label AS zone_id", "from_m", "IF(among.channel IS NULL, 'nearby', 'sharing') AS step", "pairs"
     )
-    sharing = (
-        shared_channel_pairs(positions, members, widest_km)
-        .join(contacts, PAIR, "left")
-        .groupBy("zone_id", smallest_radius)
-        .agg(F.count("*").alias("sharing"), F.count_if(F.col("two_way").isNull()).alias("recommended"))
+
+    def one_each(pairs: DataFrame, step: str) -> DataFrame:
+        return pairs.select("zone_id_left", smallest_radius(F.col("distance_km"), radii_m), F.lit(step), F.lit(1))
+
+    located = stage(spread_join(members, users, ["user_id"]))
+    otherwise_sharing = (
+        distance_join(located.where("channel_id != largest"), located, max(radii_m) / 1000, ["channel_id"])
+        .where("largest_left != largest_right")
+        .withColumn("zone_id_left", F.expr("IF(user_id_left < user_id_right, zone_id_left, zone_id_right)"))
+        .select(*ordered_pair("user_id_left", "user_id_right"), "zone_id_left", "distance_km")
+        .groupBy(*PAIR, "zone_id_left")
+        .agg(F.min("distance_km").alias("distance_km"))
     )
-    steps = ("users", "nearby", "sharing", "recommended")
+    ends = users.withColumnRenamed("user_id", "user")
+    near_contacts = (
+        stage(contacts.select(*PAIR))
+        .join(as_side(ends, "left"), "user_left")
+        .join(as_side(ends, "right"), "user_right")
+        .select(*PAIR, "zone_id_left", pair_distance_km().alias("distance_km"))
+        .where(F.col("distance_km") <= max(radii_m) / 1000)
+    )
+    acquainted = with_shared_count(near_contacts, PAIR, channels_by_user(members), "shared").where("shared > 0")
+
+    def total(step: str) -> Column:
+        return F.expr(f"coalesce(sum(pairs) FILTER (WHERE step = '{step}' AND from_m <= radius_m), 0)")
+
     return (
-        users.unionByName(nearby, allowMissingColumns=True)
-        .unionByName(sharing, allowMissingColumns=True)
+        in_bulk.union(users.selectExpr("zone_id", "0", "'users'", "1"))
+        .union(one_each(otherwise_sharing, "sharing"))
+        .union(one_each(acquainted, "acquainted"))
+        .groupBy("zone_id", "from_m", "step")
+        .agg(F.sum("pairs").alias("pairs"))
         .withColumn("radius_m", F.explode(F.lit(list(radii_m))))
         .groupBy("zone_id", "radius_m")
-        .agg(*(F.expr(f"coalesce(sum({step}) FILTER (WHERE from_m <= radius_m), 0) AS {step}") for step in steps))
+        .agg(
+            *(total(step).alias(step) for step in ("users", "nearby", "sharing")),
+            (total("sharing") - total("acquainted")).alias("recommended"),
+        )
     )
 
 

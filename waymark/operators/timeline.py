@@ -13,30 +13,32 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waymark.functions.clock import time_slot
-from waymark.session import is_broadcastable
+from waymark.session import is_broadcastable, shuffle_width
 
-# Bursts are cut at a hash sample of the rows, which only places the borders. Its size bounds what is broadcast.
+# Bursts are cut at a hash sample of the rows, which only places the borders. Its size bounds what is broadcast,
+# and grows with the cluster, so that an uncut burst stays well below one task's share of the table.
 ROWS_PER_CUT = 25_000
-MAX_CUTS = 2047
+CUTS_PER_TASK = 16
 MIN_CUTS_IN_BURST = 3
 
 
 def _in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, a number that never falls along a key's rows in ``order``."""
-    hours = rows.withColumn("_slice", time_slot(order[0]) * (MAX_CUTS + 1))
+    max_cuts = CUTS_PER_TASK * shuffle_width(rows.sparkSession)
+    hours = rows.withColumn("_slice", time_slot(order[0]) * (max_cuts + 1))
     if is_broadcastable(rows):
         return hours
     place, draw = F.struct(*order), F.xxhash64(key, *order)
     bursts = (
         hours.where(draw < -(2**63) + 2**64 // ROWS_PER_CUT)
         .orderBy(draw)
-        .limit(MAX_CUTS)
+        .limit(max_cuts)
         .groupBy(key, "_slice")
         .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
         .where(F.size("_cuts") >= MIN_CUTS_IN_BURST)
     )
     cuts_passed = F.aggregate(
-        F.lit([2**bit for bit in reversed(range(MAX_CUTS.bit_length()))]),
+        F.lit([2**bit for bit in reversed(range(max_cuts.bit_length()))]),
         F.lit(0),
         lambda passed, step: F.when(F.get("_cuts", passed + step - 1) <= place, passed + step).otherwise(passed),
     )
