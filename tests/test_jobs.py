@@ -11,7 +11,7 @@ from tests.compare import rows_of
 from waymark import cli
 from waymark.marts import zones
 from waymark.plans import jobs, refresh, revisions, validation
-from waymark.sources import schemas
+from waymark.sources import schemas, snapshots
 from waymark.sources.cities import read_cities
 
 LOG = [
@@ -132,6 +132,25 @@ def test_rezoning_changes_only_the_city_columns(spark, events, cities, output):
     assert rows_of(spark.read.parquet(output).drop(*city)) == before
 
 
+def test_a_failed_write_leaves_the_snapshot_and_rezoning_can_be_run_again(spark, events, cities, output, monkeypatch):
+    before = rows_of(jobs.build_enriched(spark, events, cities, output))
+    revised = read_cities(spark, cities).where("city_id != 2")
+
+    def fail_midway(rows, path):
+        broken = rows.selectExpr("*", "assert_true(monotonically_increasing_id() < 1, 'disk is full') IS NULL AS ok")
+        return snapshots.write_snapshot(broken, path)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk is full"):
+        patch.setattr(revisions, "write_snapshot", fail_midway)
+        revisions.rezone_stored_messages(spark, output, revised)
+    assert rows_of(spark.read.parquet(output)) == before
+    assert rows_of(revisions.rezone_stored_messages(spark, output, revised)) == [(1, 1, 2, 2, 0), (2, 3, 1, 1, 1)]
+
+    # As if the job had stopped between its last two renames.
+    Path(output).rename(Path(output).with_name("_output.next"))
+    assert rows_of(snapshots.read_enriched(spark, output), "city_id") == [(1,), (1,), (3,)]
+
+
 def test_the_command_line_runs_the_jobs(spark, events, cities, output, awkward_dir, capsys):
     live = f"--table user_sessions --folder {output}/live"
     upserted = f"--table enriched_messages --folder {output}/upserts --cities {cities}"
@@ -146,6 +165,7 @@ def test_the_command_line_runs_the_jobs(spark, events, cities, output, awkward_d
         f"compact {upserted}",
         f"export {upserted} --output {output}/upserted",
         f"rezone --enriched {output}/upserted --cities {cities}",
+        f"release --enriched {output}/enriched --output {output}/release --min-users 2",
         f"validate --events {events} --accepted {output}/accepted --quarantine {output}/quarantine",
         f"query --name message_audit --data {awkward_dir} --output {output}/audit",
         "list",
@@ -154,6 +174,7 @@ def test_the_command_line_runs_the_jobs(spark, events, cities, output, awkward_d
     assert rows_of(spark.read.parquet(f"{output}/users"), "home_city_id") == [(1,), (1,), (2,)]
     assert rows_of(spark.read.parquet(f"{output}/zones"), "year", "zone_id") == [(2024, 1), (2024, 2)]
     assert rows_of(spark.read.parquet(f"{output}/pairs"), "user_left", "processed_dttm") == [("1", START)]
+    assert rows_of(spark.read.parquet(f"{output}/release")) == [(1, day(2).date(), -2170, 9676, 2, 2)]
     assert spark.read.parquet(f"{output}/sessions").count() == 6
     assert rows_of(spark.read.parquet(f"{output}/upserted")) == rows_of(spark.read.parquet(f"{output}/enriched"))
     assert [spark.read.parquet(f"{output}/{name}").count() for name in ("accepted", "quarantine", "audit")] == [6, 2, 1]

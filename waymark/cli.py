@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark import catalog
-from waymark.plans import jobs, refresh, revisions, validation
+from waymark.plans import jobs, refresh, release, revisions, validation
 from waymark.plans.live import LiveTable
 from waymark.session import create_session
 from waymark.sources.cities import read_cities
@@ -78,6 +78,7 @@ OPTIONS = {
     "--marts": dict(nargs="+", choices=refresh.MARTS, help="stop after these marts"),
     "--min-days": dict(type=int, help="active days in a city that make it a home (default: 27)"),
     "--max-gap-days": dict(type=int, help="end a stay at a longer gap; 1 demands calendar days in a row"),
+    "--min-users": dict(type=int, help="distinct users that a published group must have (default: 5)"),
     "--by-year": dict(action="store_true", help="keep years apart"),
     "--radius-km": dict(type=float, help="greatest distance within a pair (default: 1)"),
     "--own-timezone": dict(dest="timezone", action="store_const", const=None, help="use the left user's local time"),
@@ -99,6 +100,7 @@ COMMANDS: dict[str, tuple[Callable, str, str]] = {
     "recommend": (jobs.build_recommendations, "--events --enriched --output", "--run-time --radius-km --own-timezone"),
     "validate": (validation.validate_events, "--events --accepted --quarantine", ""),
     "rezone": (rezone, "--enriched --cities", "--timezones"),
+    "release": (release.release_locations, "--enriched --output", "--min-users"),
     "apply": (apply_delivery, "--table --folder --events --delivery", "--cities --timezones"),
     "stream": (stream, "--table --folder --landing", "--cities --timezones --interval --max-files-per-batch"),
     "compact": (compact, "--table --folder", "--cities --timezones"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark.dataset import CITIES, EVENTS, NEW_EVENTS, NEXT_RUN_TIME, RUN_TIME, TIMEZONES, Dataset
 from waymark.marts import enrichment, friends
-from waymark.plans import incremental, jobs, refresh, revisions, validation
+from waymark.plans import incremental, jobs, refresh, release, revisions, validation
 from waymark.plans.live import LiveTable
 from waymark.session import run_together
 from waymark.sources.cities import write_city_text
@@ -119,3 +119,8 @@ def rezone_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the stored enriched messages with the next edition of the city list, and report what moved."""
     data = Dataset(spark, data_dir)
     return revisions.rezone_stored_messages(spark, _enriched_path(data), data.revised_cities)
+
+
+def location_data_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish where and when messages were sent, coarsened until every group has five users."""
+    return release.release_locations(spark, _enriched_path(Dataset(spark, data_dir)), scratch_path(spark, "release"))
