@@ -128,7 +128,8 @@ def rows_read(spark, action) -> int:
     action()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(before, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs if job for stage in job.stageIds}
+    # A busy session soon forgets the stages that it skipped, which read nothing.
+    stages = {stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)}
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
