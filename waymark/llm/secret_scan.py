@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from waymark.llm.batches import use_small_batches
 from waymark.llm.guessing import LONGEST_PATTERN, guess_bits
 from waymark.llm.text import text_or_empty
+from waymark.operators.ranking import cumulative_histogram
+from waymark.sources.scratch import stage
 
 MIN_BITS = 28.0
 VOCABULARY_SIZE = 30_000
@@ -57,8 +59,12 @@ def corpus_vocabulary(docs: DataFrame, size: int = VOCABULARY_SIZE, min_count: i
     """
     word = rf"(?<![\p{{L}}\p{{N}}])\p{{L}}{{2,{LONGEST_PATTERN}}}+(?![\p{{L}}\p{{N}}])"
     words = docs.select(F.explode_outer(F.regexp_extract_all(F.lower("text"), F.lit(word), 0)).alias("word"))
-    frequent = words.groupBy("word").agg(F.count("word").alias("uses")).where(F.col("uses") >= max(min_count, 1))
-    return [row.word for row in frequent.orderBy(F.desc("uses"), "word").limit(size).collect()]
+    counts = stage(words.groupBy("word").agg(F.count("word").alias("uses")).where(F.col("uses") >= max(min_count, 1)))
+    # Without the count that the last place needs, every task would hand in ``size`` words of its own.
+    levels = cumulative_histogram(counts, [], "uses")
+    needed = levels.where(F.col("total") - F.col("up_to") < size).agg(F.min("uses")).first()[0]
+    frequent = counts.where(F.col("uses") >= F.lit(needed)).orderBy(F.desc("uses"), "word").limit(size)
+    return [row.word for row in frequent.collect()]
 
 
 def find_secrets(docs: DataFrame, vocabulary: Sequence[str] = (), min_bits: float = MIN_BITS) -> DataFrame:
