@@ -13,7 +13,7 @@ from waymark.operators import timeline
 from waymark.operators.ranking import cumulative_histogram, global_rank, percentile_of
 from waymark.operators.sieve import sieve
 from waymark.operators.skew import SpreadTable, block_join, deal_into_blocks, spread_join
-from waymark.operators.timeline import as_of_join, number_runs, with_previous
+from waymark.operators.timeline import as_of_join, number_runs, summarise_runs, with_previous
 
 TIMELINE = "key string, time timestamp, id int, value int"
 
@@ -74,6 +74,18 @@ def test_number_runs_counts_across_slices(session):
     assert rows_of(found) == expected
 
 
+def test_summarise_runs_joins_the_parts_of_a_run(session):
+    rows, expected = timeline_rows(7) + [("old", START + timedelta(days=400 * n), -n, n // 2) for n in range(3)], []
+    for history in by_key(rows):
+        runs = [[row[1:] for row in run] for _, run in groupby(history, key=lambda row: row[3])]
+        expected += [(history[0][0], number, len(run), run[0], run[-1]) for number, run in enumerate(runs, 1)]
+
+    def opens(previous, current):
+        return previous.isNull() | ~previous["value"].eqNullSafe(current["value"])
+
+    assert rows_of(summarise_runs(frame(session, rows, TIMELINE), "key", ["time", "id"], ["value"], opens)) == expected
+
+
 def test_as_of_join_takes_the_last_fact_at_or_before(session):
     facts = timeline_rows(5, size=60)
     probes = [row[:2] for row in timeline_rows(6)] + [("unknown", START), ("hot", START - timedelta(microseconds=1))]

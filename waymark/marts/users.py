@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waymark.functions.clock import local_time, month_start
 from waymark.marts.enrichment import MESSAGE_ORDER
 from waymark.operators.ranking import first_per_key
-from waymark.operators.timeline import number_runs, with_previous
+from waymark.operators.timeline import summarise_runs, with_previous
 from waymark.sources.schemas import USER_MART, conform
 
 # Active days in one city that make it a home.
@@ -51,18 +51,16 @@ def opens_visit(previous_name: Column, name: Column) -> Column:
 
 def city_visits(messages: DataFrame) -> DataFrame:
     """Each user's travel history as numbered, dated visits: A, A, B, A makes three."""
-    numbered = number_runs(
+    visits = summarise_runs(
         messages.select("user_id", *MESSAGE_ORDER, "city_id", "city_name"),
         "user_id",
         MESSAGE_ORDER,
-        ["city_name"],
+        ["city_id", "city_name"],
         lambda previous, current: opens_visit(previous["city_name"], current["city_name"]),
     )
-    return numbered.groupBy("user_id", F.col("run_no").alias("visit_no")).agg(
-        *(F.max(F.when(F.col("opens_run"), F.col(name))).alias(name) for name in ("city_id", "city_name")),
-        F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("ended_at"),
-        F.count("*").alias("messages"),
+    return visits.selectExpr(
+        *("user_id", "run_no AS visit_no", "first.city_id", "first.city_name"),
+        *("first.event_time AS started_at", "last.event_time AS ended_at", "size AS messages"),
     )
 
 

@@ -20,6 +20,13 @@ from waymark.session import is_broadcastable, shuffle_width
 ROWS_PER_CUT = 25_000
 CUTS_PER_TASK = 16
 MIN_CUTS_IN_BURST = 3
+LONG_SLICE_SECONDS = 365 * 86_400
+
+
+def _sampled_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    draw = F.xxhash64(key, *order)
+    drawn = rows.where(draw < -(2**63) + 2**64 // ROWS_PER_CUT)
+    return drawn.orderBy(draw).limit(CUTS_PER_TASK * shuffle_width(rows.sparkSession))
 
 
 def _in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -28,11 +35,9 @@ def _in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     hours = rows.withColumn("_slice", time_slot(order[0]) * (max_cuts + 1))
     if is_broadcastable(rows):
         return hours
-    place, draw = F.struct(*order), F.xxhash64(key, *order)
+    place = F.struct(*order)
     bursts = (
-        hours.where(draw < -(2**63) + 2**64 // ROWS_PER_CUT)
-        .orderBy(draw)
-        .limit(max_cuts)
+        _sampled_cuts(hours, key, order)
         .groupBy(key, "_slice")
         .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
         .where(F.size("_cuts") >= MIN_CUTS_IN_BURST)
@@ -49,6 +54,19 @@ def _in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     )
 
 
+def _in_few_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Like ``_in_slices``, but a key whose whole history is smaller than a burst is sliced by year."""
+    year = time_slot(order[0], LONG_SLICE_SECONDS)
+    if is_broadcastable(rows):
+        return rows.withColumn("_slice", year)
+    busy = _sampled_cuts(rows, key, order).groupBy(key).agg((F.count("*") >= MIN_CUTS_IN_BURST).alias("_is_busy"))
+    return (
+        _in_slices(rows, key, order)
+        .join(F.broadcast(busy), key, "left")
+        .select(*rows.columns, F.when(F.col("_is_busy"), F.col("_slice")).otherwise(year).alias("_slice"))
+    )
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -87,15 +105,51 @@ def number_runs(
     ``opens(previous, current)`` gets two structs of ``columns`` and says whether the row starts a run; ``previous``
     is null for a key's first row. ``run_no`` counts the runs opened up to and including the row.
     """
+    return _number_across_slices(_in_slices(rows, key, order), key, order, columns, opens).drop("_slice")
 
+
+def summarise_runs(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    opens: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """One row per run of ``number_runs``: the key, ``run_no``, its ``size``, and its ``first`` and ``last`` row.
+
+    These are structs of ``order`` and ``columns``. Runs are collapsed inside each slice, so rows are shuffled once.
+    """
+    row, in_slice = F.col("_row"), Window.partitionBy(key, "_slice").orderBy(*order)
+    parts = (
+        _in_few_slices(rows, key, order)
+        .withColumn("_row", F.struct(*order, *columns))
+        .withColumn("_opens", opens(F.lag(row).over(in_slice), row))
+        .withColumn("_part", F.count_if("_opens").over(_so_far(in_slice)))
+        .groupBy(key, "_slice", "_part")
+        .agg(F.count("*").alias("size"), F.min(row).alias("first"), F.max(row).alias("last"))
+    )
+    numbered = _number_across_slices(
+        parts, key, ["_part"], ["first", "last"], lambda before, part: opens(before["last"], part["first"])
+    )
+    return numbered.groupBy(key, "run_no").agg(
+        F.sum("size").alias("size"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+
+
+def _number_across_slices(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    opens: Callable[[Column, Column], Column],
+) -> DataFrame:
     def flag(previous: Column, current: Column) -> Column:
         return F.coalesce(opens(previous, current), F.lit(False))
 
     value, previous = F.col("_value"), F.col("previous")
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
     local = (
-        _in_slices(rows, key, order)
-        .withColumn("_value", F.struct(*columns))
+        rows.withColumn("_value", F.struct(*columns))
         .withColumns({"previous": F.lag(value).over(in_slice), "_lane": F.lead("_slice").over(in_slice)})
         .withColumns(
             {
