@@ -78,6 +78,37 @@ def test_the_search_over_many_tiles_has_only_equi_joins(data, plan_of):
     assert not re.search(r"Cartesian|NestedLoop|isnan\(x", plan)
 
 
+def rows_per_shuffle(rows) -> list[int]:
+    """Run the query, which must be planned without adaptive execution, and read its shuffles' counters."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for child in range(node.children().size()):
+            yield from below(node.children().apply(child))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
+def test_city_visits_shuffle_the_messages_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    messages = session.range(5000).selectExpr(
+        *("string(id % 10) AS user_id", "timestamp_seconds(id * 7200) AS event_time", "string(id) AS message_id"),
+        *("int(id DIV 500) AS city_id", "string(id DIV 500) AS city_name"),
+    )
+    *later, first = rows_per_shuffle(users.city_visits(messages))
+    assert first == 5000 and sum(later) < 500
+
+
+def test_points_with_one_tile_are_not_shuffled_after_their_search(data):
+    placed = places.nearest_locality(data.stored_messages, data.raw_localities)
+    after_search, search, _ = placed._jdf.queryExecution().executedPlan().toString().partition("FlatMapCoGroups")
+    assert search and "Exchange" not in after_search
+
+
 def test_message_texts_are_sieved_before_they_are_shuffled(data):
     plan = deliveries.message_id_conflicts(data.events)._jdf.queryExecution().executedPlan().toString()
     above_text_scan = plan[: re.search(r"FileScan .*load_date", plan).start()]

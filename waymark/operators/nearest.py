@@ -2,23 +2,24 @@
 
 The sites are cut into tiles of about equal population, however unevenly they are spread. A bounded sample of them
 gives each point a distance within which its answer must lie, and the point is shuffled to the tiles within that
-distance, usually one or two. Each tile is searched where it lands, and Spark ranks what the tiles return.
+distance, usually one. Each tile is searched where it lands, once per distinct position. Only the points that visit
+several tiles are shuffled again, to rank what those return.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from waymark.functions.geo import AXES, haversine_km
 from waymark.operators.kdtree import KdTree, boxes_in_reach, coordinates, enclosing_levels
 from waymark.operators.proximity import bounding_box, in_space
 from waymark.operators.ranking import top_per_key
 from waymark.operators.skew import ROWS_PER_BLOCK, deal_into_blocks
-from waymark.sources.scratch import stage
+from waymark.sources.scratch import stage, stage_together
 
 SITES_PER_TILE = 32_768
 MAX_TILE_LEVEL = 15
@@ -40,47 +41,92 @@ def nearest_sites(
     """
     labels = [name for name in sites.columns if name not in ("lat", "lon")]
     # Of the sites that share a position, only the first k can ever be chosen.
-    sites = stage(in_space(top_per_key(sites, ["lat", "lon"], labels, k).drop("rank")))
+    sites = stage(in_space(top_per_key(sites, ["lat", "lon"], labels, k).withColumnRenamed("rank", "_seat")))
     size = sites.count()
     level = min((max(size - 1, 0) // sites_per_tile).bit_length(), MAX_TILE_LEVEL)
-    routed, tiled = _assign_tiles(in_space(points), sites, size, level, k)
+    inland, on_border, tiled = _assign_tiles(in_space(points).withColumn("_wanted", F.lit(k)), sites, size, level, k)
+    points_per_block = min(max(ROWS_PER_BLOCK, 2 * (size >> level)), MAX_POINTS_PER_BLOCK)
+
+    def search(routed: DataFrame) -> DataFrame:
+        return _search_tiles(routed, tiled, ["tile"], points.columns, labels, points_per_block)
+
+    if on_border is None:
+        return search(inland)
+    return search(inland).unionByName(top_per_key(search(on_border), keys, ["distance_km", "site"], k))
+
+
+def nearest_in_groups(
+    points: DataFrame, sites: DataFrame, group: str, sites_per_tile: int = SITES_PER_TILE
+) -> DataFrame:
+    """At least the ``wanted`` nearest sites of each point within its ``group``: its columns, ``site``, ``distance_km``.
+
+    ``wanted`` is a column of the points; the rest is as in ``nearest_sites``. A group of over ``sites_per_tile`` is
+    dealt into several tiles, each of which returns its own nearest sites.
+    """
+    labels = [name for name in sites.columns if name not in (group, "lat", "lon")]
+    dealt = deal_into_blocks(in_space(sites), in_space(points), [group], sites_per_tile)
+    tiled, routed = (side.withColumnRenamed("_block", "tile") for side in dealt)
+    seat = F.row_number().over(Window.partitionBy(group, "tile", "lat", "lon").orderBy(*labels))
+    routed, tiled = stage_together(routed.withColumn("_wanted", F.expr("int(wanted)")), tiled.withColumn("_seat", seat))
+    return _search_tiles(routed, tiled, [group, "tile"], points.columns, labels, ROWS_PER_BLOCK).drop("rank")
 
-    point_columns, site_columns = points.columns, [*labels, "lat", "lon"]
+
+def _search_tiles(
+    routed: DataFrame, tiled: DataFrame, keys: list[str], columns: list[str], labels: list[str], points_per_block: int
+) -> DataFrame:
+    """The ``columns`` of each point with the ``_wanted`` nearest sites of its tile, and their ``rank`` within it.
+
+    ``_seat`` numbers the sites that share a position, in the order in which they are chosen.
+    """
+    tiled = tiled.select(*keys, *AXES, "_seat", F.struct(*labels, "lat", "lon").alias("_site"))
+    passed_on = [*columns, "_wanted"]
+
+    def with_sites(block: pa.Table, tile: pa.Table) -> pa.Table:
+        k = int(block["_wanted"].to_numpy().max())
+        tile = tile.filter(tile["_seat"].to_numpy() <= k)
+        places, place_of = np.unique(coordinates(block), axis=0, return_inverse=True)
+        place, site, _ = KdTree(coordinates(tile), k).nearest(places, TIE_SLACK_KM)
+        offsets = np.append(0, np.bincount(place).cumsum()).astype(np.int32)
+        by_place = pa.ListArray.from_arrays(offsets, tile["_site"].take(site[np.argsort(place)]).combine_chunks())
+        return block.select(passed_on).append_column("_sites", by_place.take(place_of.ravel()))
 
     def search(block: pa.Table, tile: pa.Table) -> pa.Table:
-        point = site = np.empty(0, dtype=np.int64)
-        if block.num_rows and tile.num_rows:
-            point, site, _ = KdTree(coordinates(tile), k).nearest(coordinates(block), TIE_SLACK_KM)
-        found = block.select(point_columns).take(point)
-        for name in site_columns:
-            found = found.append_column(f"_site_{name}", tile[name].take(site))
-        return found
+        if not (block.num_rows and tile.num_rows):
+            return block.select(passed_on)[:0].append_column("_sites", pa.array([], pa.list_(tile["_site"].type)))
+        # Points that want about as many sites share a tree.
+        scale = np.frexp(block["_wanted"].to_numpy())[1]
+        return pa.concat_tables(with_sites(block.filter(scale == one), tile) for one in np.unique(scale))
+
+    def measured(site: Column) -> Column:
+        distance = haversine_km("lat", "lon", site["lat"], site["lon"])
+        return F.struct(distance.alias("distance_km"), site.dropFields("lat", "lon").alias("site"))
 
-    points_per_block = min(max(ROWS_PER_BLOCK, 2 * (size >> level)), MAX_POINTS_PER_BLOCK)
-    routed, tiled = deal_into_blocks(routed, tiled, ["tile"], points_per_block)
     schema = StructType(
-        [StructField(field.name, field.dataType) for field in points.schema]
-        + [StructField(f"_site_{name}", sites.schema[name].dataType) for name in site_columns]
+        [StructField(name, routed.schema[name].dataType) for name in passed_on]
+        + [StructField("_sites", ArrayType(tiled.schema["_site"].dataType))]
     )
-    candidates = (
-        routed.groupBy("tile", "_block")
-        .cogroup(tiled.groupBy("tile", "_block"))
+    routed, tiled = deal_into_blocks(routed, tiled, keys, points_per_block)
+    best = F.slice(F.sort_array(F.transform("_sites", measured)), 1, F.col("_wanted"))
+    return (
+        routed.groupBy(*keys, "_block")
+        .cogroup(tiled.groupBy(*keys, "_block"))
         .applyInArrow(search, schema)
-        .select(
-            *point_columns,
-            F.struct(*(F.col(f"_site_{name}").alias(name) for name in labels)).alias("site"),
-            haversine_km("lat", "lon", "_site_lat", "_site_lon").alias("distance_km"),
-        )
+        .select(*columns, F.posexplode(best).alias("_place", "_found"))
+        .select(*columns, "_found.site", "_found.distance_km", (F.col("_place") + 1).alias("rank"))
     )
-    return top_per_key(candidates, keys, ["distance_km", "site"], k)
 
 
-def _assign_tiles(points: DataFrame, sites: DataFrame, size: int, level: int, k: int) -> tuple[DataFrame, DataFrame]:
-    """Add ``tile``: one of ``2**level`` to each site, and to each point all that may hold one of its answers."""
+def _assign_tiles(
+    points: DataFrame, sites: DataFrame, size: int, level: int, k: int
+) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """Add ``tile``: one of ``2**level`` to each site, and to each point all that may hold one of its answers.
+
+    Gives the points with one tile, those with several if there can be any, and the sites.
+    """
     if level == 0:
         # Always 0. A constant key would turn the equi-join on the tile into a nested-loop join.
         only_tile = F.isnan("x").cast("long")
-        return points.withColumn("tile", only_tile), sites.withColumn("tile", only_tile)
+        return points.withColumn("tile", only_tile), None, sites.withColumn("tile", only_tile)
 
     # The sample only places the tile borders and bounds the search; results don't depend on it.
     wanted = min(k * SAMPLES_PER_TILE << level, size // 4 + 1, MAX_SAMPLES)
@@ -103,6 +149,9 @@ def _assign_tiles(points: DataFrame, sites: DataFrame, size: int, level: int, k:
         for batch in filter(len, batches):
             queries = coordinates(batch)
             point, tile = boxes_in_reach(boxes, queries, guide.nearest(queries, TIE_SLACK_KM)[2])
-            yield batch.take(point).append_column("tile", pa.array(tile))
+            visits = batch.take(point).append_column("tile", pa.array(tile))
+            yield visits.append_column("_on_border", pa.array(np.bincount(point)[point] > 1))
 
-    return stage(points.mapInArrow(route, StructType([*points.schema, _TILE]))), tiled
+    schema = StructType([*points.schema, _TILE, StructField("_on_border", BooleanType())])
+    routed = stage(points.mapInArrow(route, schema))
+    return routed.where("NOT _on_border"), routed.where("_on_border"), tiled
