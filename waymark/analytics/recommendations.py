@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waymark.analytics.candidates import CROWD_SIZE, DIRECTED_PAIR, leading_candidates
 from waymark.analytics.network import channels_by_user, contact_edges, friend_edges
 from waymark.functions.clock import instant, local_time
 from waymark.functions.columns import as_side, ordered_pair
@@ -21,19 +22,23 @@ from waymark.sources.scratch import stage
 
 
 def ranked_recommendations(
-    positions: DataFrame, members: DataFrame, contacts: DataFrame, run_time: datetime | None = None, top: int = 5
+    positions: DataFrame,
+    members: DataFrame,
+    contacts: DataFrame,
+    run_time: datetime | None = None,
+    top: int = 5,
+    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
-    """Each user's best recommendations: most shared channels first, then most common contacts, then nearest."""
-    candidates = exclude_contacts(shared_channel_pairs(positions, members), contacts).selectExpr(
-        "stack(2, user_left, user_right, user_right, user_left) AS (user_id, candidate_id)",
-        "shared_channels",
-        "distance_km",
-    )
+    """Each user's best recommendations: most shared channels first, then most common contacts, then nearest.
+
+    ``crowd_size`` is the number of like users from which they are searched instead of paired. It changes no result.
+    """
+    arcs = stage(both_ways(contact_edges(contacts)))
+    candidates = leading_candidates(positions, members, arcs, top, crowd_size)
     # Common contacts are costly to count, and matter only for candidates that the channels leave in the running.
     by_channels = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("shared_channels")))
     shortlist = candidates.withColumn("rank", by_channels).where(F.col("rank") <= top).drop("rank")
-    contact_sets = both_ways(contact_edges(contacts)).toDF("owner", "element")
-    scored = with_shared_count(shortlist, ["user_id", "candidate_id"], contact_sets, "common_contacts")
+    scored = with_shared_count(shortlist, DIRECTED_PAIR, arcs.toDF("owner", "element"), "common_contacts")
     order = [F.desc("shared_channels"), F.desc("common_contacts"), "distance_km", "candidate_id"]
     return (
         top_per_key(scored, ["user_id"], order, top)
