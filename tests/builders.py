@@ -72,10 +72,13 @@ def write_events(path: Path, events: list[dict]) -> str:
     return str(path)
 
 
-def write_folder(folder: Path, events=(), new_events=(), cities=RAW_CITIES, localities=(), city_lines=()) -> str:
+def write_folder(
+    folder: Path, events=(), new_events=(), cities=RAW_CITIES, localities=(), city_lines=(), app_events=()
+) -> str:
     """A data folder as the named queries expect it."""
     write_events(folder / "geo_events.parquet", events)
     write_events(folder / "geo_events_new.parquet", new_events)
+    write_events(folder / "app_events.parquet", app_events)
     tables = {
         "cities": (cities, schemas.RAW_PLACES),
         "localities": (localities, schemas.RAW_PLACES),
@@ -179,4 +182,8 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     ]
     lines = ["id;city;lat;lng", "", ";;;", '1;"Sydney; West";-33,9;151,19;extra']
     lines += [";Perth;-32;115.9", "3;;-12;131", "8;Short"]
-    return write_folder(folder, events, new_events, AWKWARD_CITIES, [*localities, ("1", "Lost", "NaN", "0")], lines)
+    localities.append(("1", "Lost", "NaN", "0"))
+    # Subscriptions so dense that accounts coincide by chance, often just within or just beyond a minute.
+    times = [START + timedelta(seconds=30 * rng.randrange(30), microseconds=rng.randrange(2)) for _ in range(500)]
+    app_events = [subscription(rng.randrange(60, 130), rng.randrange(9), str(time)) for time in times]
+    return write_folder(folder, events, new_events, AWKWARD_CITIES, localities, lines, app_events)

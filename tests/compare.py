@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from waymark.definitions import definition
 
-TABLES = ("geo_events", "geo_events_new", "cities", "city_timezones", "city_file", "localities")
+TABLES = ("geo_events", "geo_events_new", "app_events", "cities", "city_timezones", "city_file", "localities")
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
 

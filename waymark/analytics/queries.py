@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.analytics import deliveries, estimates, mobility, network, places, recommendations, zones
+from waymark.analytics import deliveries, estimates, mobility, network, places, recommendations, rings, stays, zones
 from waymark.dataset import RUN_TIME, Dataset
 from waymark.marts.enrichment import geocode_events
 from waymark.sources.events import typed_events
@@ -50,6 +50,11 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.impossible_travel(Dataset(spark, data_dir).messages)
 
 
+def stay_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spots where each user lingered for twenty minutes or more, with arrival and departure."""
+    return stays.stay_points(Dataset(spark, data_dir).messages)
+
+
 def nearest_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message at its nearest suburb or village."""
     data = Dataset(spark, data_dir)
@@ -146,6 +151,12 @@ def channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.channel_overlap(Dataset(spark, data_dir).memberships)
 
 
+def subscription_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts, in either log, that subscribe to the same channels in lockstep."""
+    data = Dataset(spark, data_dir)
+    return rings.subscription_rings(data.events.unionByName(data.app_events, allowMissingColumns=True))
+
+
 def similar_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users whose sets of channels are much alike."""
     return network.similar_subscribers(Dataset(spark, data_dir).memberships)

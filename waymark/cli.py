@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark import catalog
-from waymark.plans import jobs, refresh, release, revisions, validation
+from waymark.plans import archive, erasure, jobs, refresh, release, revisions, validation
 from waymark.plans.live import LiveTable
 from waymark.session import create_session
 from waymark.sources.cities import read_cities
@@ -72,6 +72,9 @@ OPTIONS = {
     "--enriched": dict(dest="enriched_path", help="the stored enriched messages"),
     "--output": dict(dest="output_path", help="folder of the snapshot to write or replace"),
     "--output-dir": dict(help="folder that holds the four tables"),
+    "--tables": dict(dest="tables_dir", help="folder with the four tables as they are now"),
+    "--silent-since": dict(type=datetime.fromisoformat, help="ISO time; users last seen before it are erased"),
+    "--archive": dict(dest="archive_dir", help="folder of the archive of raw events"),
     "--accepted": dict(dest="accepted_path", help="folder for the sound events"),
     "--quarantine": dict(dest="quarantine_path", help="folder for the faulty events"),
     "--run-time": dict(type=datetime.fromisoformat, help="ISO time of the run, UTC unless it says so (default: now)"),
@@ -101,6 +104,12 @@ COMMANDS: dict[str, tuple[Callable, str, str]] = {
     "validate": (validation.validate_events, "--events --accepted --quarantine", ""),
     "rezone": (rezone, "--enriched --cities", "--timezones"),
     "release": (release.release_locations, "--enriched --output", "--min-users"),
+    "archive": (archive.archive_events, "--events --archive", ""),
+    "erase": (
+        erasure.erase_dormant,
+        "--events --tables --cities --output-dir --silent-since --run-time",
+        "--timezones",
+    ),
     "apply": (apply_delivery, "--table --folder --events --delivery", "--cities --timezones"),
     "stream": (stream, "--table --folder --landing", "--cities --timezones --interval --max-files-per-batch"),
     "compact": (compact, "--table --folder", "--cities --timezones"),

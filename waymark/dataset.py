@@ -22,6 +22,8 @@ EVENTS, NEW_EVENTS, CITIES, TIMEZONES = "geo_events", "geo_events_new", "cities"
 CUT_OFF = datetime(2025, 1, 6, tzinfo=UTC)
 RUN_TIME = datetime(2025, 1, 6, 3, tzinfo=UTC)
 NEXT_RUN_TIME = datetime(2025, 2, 3, 3, tzinfo=UTC)
+# Users count as dormant after six months of silence.
+SILENT_SINCE = datetime(2024, 7, 6, tzinfo=UTC)
 
 
 class Dataset:
@@ -42,6 +44,11 @@ class Dataset:
         """The next delivery to the log."""
         return read_events(self.spark, self.path(NEW_EVENTS), schemas.DATED_EVENTS)
 
+    @cached_property
+    def app_events(self) -> DataFrame:
+        """The log of the accounts that use the network through third-party apps."""
+        return read_events(self.spark, self.path("app_events"), schemas.DATED_EVENTS)
+
     @cached_property
     def raw_cities(self) -> DataFrame:
         return read_snapshot(self.spark, self.path(CITIES), schemas.RAW_PLACES)

@@ -45,6 +45,11 @@ def _in_every_block(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(heavy), list(keys), "left").select(*rows.columns, blocks)
 
 
+def in_blocks(rows: DataFrame, keys: Sequence[str], rows_per_block: int) -> DataFrame:
+    """Add ``_block``, which parts the rows of a heavy key into shares of about ``rows_per_block``."""
+    return _in_one_block(rows, _heavy_keys(rows, keys, rows_per_block), keys)
+
+
 def deal_into_blocks(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_block: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.dataset import CITIES, EVENTS, NEW_EVENTS, NEXT_RUN_TIME, RUN_TIME, TIMEZONES, Dataset
+from waymark.dataset import CITIES, EVENTS, NEW_EVENTS, NEXT_RUN_TIME, RUN_TIME, SILENT_SINCE, TIMEZONES, Dataset
 from waymark.marts import enrichment, friends
-from waymark.plans import incremental, jobs, refresh, release, revisions, validation
+from waymark.plans import archive, erasure, incremental, jobs, refresh, release, revisions, validation
 from waymark.plans.live import LiveTable
 from waymark.session import run_together
 from waymark.sources.cities import write_city_text
-from waymark.sources.scratch import scratch_path
+from waymark.sources.scratch import scratch_path, scratch_scope
 from waymark.sources.snapshots import write_snapshot
 
 
@@ -124,3 +124,26 @@ def rezone_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_data_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish where and when messages were sent, coarsened until every group has five users."""
     return release.release_locations(spark, _enriched_path(Dataset(spark, data_dir)), scratch_path(spark, "release"))
+
+
+def event_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the log by event day and kind, add the next daily loads, compact, and count what each partition holds."""
+    data, store = Dataset(spark, data_dir), archive.EventArchive(spark, scratch_path(spark, "archive"))
+    store.add(data.events, feed="history")
+    before = store.read()
+    store.add(data.new_events)
+    store.compact()
+    return archive.growth(before, store.read())
+
+
+def erase_dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase long-silent users from a stored copy of the log and its four tables, and count what changed in each."""
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "erased")
+    inputs = {"cities_path": data.path(CITIES), "timezones_path": data.path(TIMEZONES), "run_time": RUN_TIME}
+    # The earlier edition is made inside the scope, and so goes with it.
+    with scratch_scope(spark):
+        earlier = scratch_path(spark, "edition")
+        log = f"{earlier}/{erasure.LOG}"
+        write_snapshot(data.events, log)
+        refresh.refresh_marts(spark, log, output_dir=earlier, **inputs)
+        return erasure.erase_dormant(spark, log, earlier, output_dir=output, silent_since=SILENT_SINCE, **inputs)

@@ -52,7 +52,7 @@ def refresh_marts(
     events, cities = read_events(spark, events_path), read_cities(spark, cities_path, timezones_path)
     run_time = as_utc(run_time or datetime.now(UTC))
     log.info("run time %s; pass it again to restart this run", run_time.isoformat())
-    marker = _run_marker(spark, run_time, [*path_list(events_path), cities_path, timezones_path])
+    marker = run_marker(spark, run_time, [*path_list(events_path), cities_path, timezones_path])
 
     def is_stored(table: str) -> bool:
         return files.exists(spark, f"{output_dir}/{table}/{marker}")
@@ -96,7 +96,7 @@ def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def _run_marker(spark: SparkSession, run_time: datetime, inputs: Sequence[str | None]) -> str:
+def run_marker(spark: SparkSession, run_time: datetime, inputs: Sequence[str | None]) -> str:
     """A file name that Parquet readers ignore, and that disappears with the snapshot it vouches for."""
     state = [files.fingerprint(spark, path) for path in inputs if path]
     return f"_RUN_{run_time:%Y%m%dT%H%M%S%f}_{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"
