@@ -149,7 +149,9 @@ def test_page_rank_with_a_hub_dead_ends_and_cycles(spark):
 
 
 @pytest.mark.parametrize(("hub_degree", "max_hops"), [(20, 6), (1, 5), (1000, 6)])
-def test_path_lengths(spark, hub_degree, max_hops):
+def test_path_lengths(spark, monkeypatch, hub_degree, max_hops):
+    monkeypatch.setattr(walks, "HUBS_PER_WORD", 7)
+    monkeypatch.setattr(walks, "EDGES_FOR_ONE_WORD", 50)
     edges = random_edges(5)
     neighbours, expected = neighbours_of(edges), []
     for one in ["0", "7", "42", "99", "155", "160", "200", "nobody"]:

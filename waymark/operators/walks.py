@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from waymark.functions.columns import sum_of
 from waymark.operators.graphs import both_ways
 from waymark.operators.ranking import first_per_key
-from waymark.operators.skew import SpreadTable
+from waymark.operators.skew import SpreadTable, splittable
 from waymark.sources.scratch import stage, stage_together
 
 STEPS_PER_JOB = 6
 # Plain iteration always converges, so extrapolation is given up if it has not done so after this many jobs.
 MAX_EXTRAPOLATIONS = 10
 HUB_DEGREE = 100
-# One bit of a long integer each. Any further hubs stay in the graph and are searched like other nodes.
-MAX_HUBS = 63
+# A hub takes one bit of a long integer, and each doubling of a large graph earns one more such word. Any further
+# hubs stay in the graph and are searched like other nodes.
+HUBS_PER_WORD = 63
+EDGES_FOR_ONE_WORD = 65_536
 
 
 def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -75,57 +77,89 @@ def path_lengths(pairs: DataFrame, edges: DataFrame, max_hops: int, hub_degree:
     """Add to distinct ``one``, ``other`` pairs the ``hops`` of a shortest undirected path; null beyond ``max_hops``.
 
     A search that reaches a hub explodes. Paths through the largest hubs are therefore measured once for all nodes.
-    The search from both ends of each pair then runs on the graph without them, and only while it can still do better.
+    The search from both ends of each pair then runs on the graph without them, one length at a time, while it can
+    still do better and neither end has run dry. The end with the smaller rim steps first. The outermost step, which
+    is by far the largest, only feeds a semi-join and is never stored.
     """
     pairs, edges = stage_together(pairs, edges.select("src", "dst"))
+    words = 1 + (edges.count() // EDGES_FOR_ONE_WORD).bit_length()
     busiest = both_ways(edges).groupBy("src").count().where(F.col("count") >= hub_degree)
-    hubs = [row.src for row in busiest.orderBy(F.desc("count"), "src").limit(MAX_HUBS).collect()]
+    hubs = [row.src for row in busiest.orderBy(F.desc("count"), "src").limit(words * HUBS_PER_WORD).collect()]
+    adjacent = pairs.join(both_ways(edges).toDF("one", "other"), ["one", "other"], "left_semi")
+    bounds = pairs.withColumn("hops", F.lit(max_hops + 1)).unionByName(adjacent.withColumn("hops", F.lit(1)))
     if hubs:
-        pairs = stage(_lengths_through(hubs, pairs, edges, max_hops))
-    else:
-        pairs = pairs.withColumn("hops", F.lit(max_hops + 1))
-
+        bounds = bounds.unionByName(_lengths_through(hubs, pairs, edges, max_hops))
     arcs = SpreadTable(both_ways(edges.where(~F.col("src").isin(hubs) & ~F.col("dst").isin(hubs))), "src")
-    seen = None
-    for radius in range(1, (max_hops + 1) // 2 + 1):
-        unsettled = pairs.where(F.col("hops") >= 2 * radius)
-        origins = unsettled.select(F.explode(F.array("one", "other")).alias("origin")).distinct()
-        if seen is None:
-            seen = origins.selectExpr("origin", "origin AS src", "0 AS steps")
+
+    def step(rim: DataFrame, origins: DataFrame) -> DataFrame:
+        return arcs.join(rim.join(origins, "origin", "left_semi")).selectExpr("origin", "dst AS src").distinct()
+
+    searching = _shortest(bounds).selectExpr("*", "one AS near", "other AS far")
+    rim = _ends(searching, "near", "far").selectExpr("origin", "origin AS src")
+    seen, settled = rim.withColumn("steps", F.lit(0)), searching.limit(0)
+    for length in range(2, max_hops + 1):
+        is_open = (F.col("hops") > length) & F.col("near").isNotNull()
+        settled, searching = settled.unionByName(searching.where(~is_open)), searching.where(is_open)
+        if length % 2:
+            origins = _ends(searching, "near", "far")
+            further = step(rim, origins).withColumn("steps", F.lit(length // 2))
+            seen = seen.join(origins, "origin", "left_semi").unionByName(further)
+            seen = stage(seen.groupBy("origin", "src").agg(F.min("steps").alias("steps")))
+            goal = rim = seen.where(F.col("steps") == length // 2).drop("steps")
+            searching = stage(_smaller_rim_near(searching, rim))
         else:
-            seen = seen.join(origins, "origin", "left_semi")
-        further = arcs.join(seen.where(F.col("steps") == radius - 1)).selectExpr("origin", "dst", "steps + 1")
-        seen = stage(seen.union(further).groupBy("origin", "src").agg(F.min("steps").alias("steps")))
-        met = (
-            unsettled.join(seen.where(F.col("steps") == radius).selectExpr("origin AS one", "src"), "one")
-            .join(seen.withColumnRenamed("origin", "other"), ["other", "src"])
-            .select("one", "other", F.col("steps") + radius)
+            goal = step(rim, _ends(searching, "far"))
+        ahead = searching.join(step(rim, _ends(searching, "near")).toDF("near", "src"), "near")
+        met = ahead.join(goal.toDF("far", "src"), ["far", "src"], "left_semi")
+        searching = _shortest(searching.unionByName(met.drop("src").withColumn("hops", F.lit(length))))
+    return settled.unionByName(searching).selectExpr("one", "other", f"IF(hops <= {max_hops}, hops, NULL) AS hops")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return stage(paths.groupBy(*paths.drop("hops").columns).agg(F.min("hops").alias("hops")))
+
+
+def _ends(pairs: DataFrame, *sides: str) -> DataFrame:
+    return pairs.select(F.explode(F.array(*sides)).alias("origin")).distinct()
+
+
+def _smaller_rim_near(pairs: DataFrame, rim: DataFrame) -> DataFrame:
+    """Name the ends of each pair ``near`` and ``far`` by the size of their rims. Both are null if a rim is empty."""
+    sizes = splittable(rim.groupBy("origin").count())
+    return (
+        pairs.join(sizes.toDF("one", "a"), "one", "left")
+        .join(sizes.toDF("other", "b"), "other", "left")
+        .selectExpr(
+            *("one", "other", "hops"),
+            "CASE WHEN a <= b THEN one WHEN a > b THEN other END AS near",
+            "CASE WHEN a <= b THEN other WHEN a > b THEN one END AS far",
         )
-        pairs = stage(pairs.union(met).groupBy("one", "other").agg(F.min("hops").alias("hops")))
-    return pairs.withColumn("hops", F.when(F.col("hops") <= max_hops, F.col("hops")))
+    )
 
 
 def _lengths_through(hubs: list, pairs: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
-    """The pairs with the length of their shortest path through any of the hubs, or ``max_hops + 1``."""
+    """The pairs with the length of their shortest path through a hub, up to ``max_hops``, once per word of hubs."""
     loops = both_ways(edges).selectExpr("src", "src AS dst").distinct()
     arcs = SpreadTable(both_ways(edges).union(loops), "src")
-    # Bit i of ``within[d]`` says that hub i is at most d hops away.
-    place = F.array_position(F.lit(hubs), F.col("src"))
-    own_bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)).otherwise(0)
-    near = arcs.rows.where("src = dst").select("src", F.array(own_bit).alias("within")).where("within[0] != 0")
+    # Bit i of ``within[d]`` says that hub i of the word is at most d hops away.
+    near = (
+        arcs.rows.where((F.col("src") == F.col("dst")) & F.col("src").isin(hubs))
+        .withColumn("hub", F.array_position(F.lit(hubs), F.col("src")).cast("int") - 1)
+        .selectExpr("src", f"hub DIV {HUBS_PER_WORD} AS word", f"array(shiftleft(1L, hub % {HUBS_PER_WORD})) AS within")
+    )
+    own_bit = F.expr("bit_or(IF(src = dst, within[0], 0))")
     for depth in range(1, max_hops + 1):
-        spread = F.array(*(F.bit_or(F.col("within")[hops]) for hops in range(depth)))
-        near = arcs.join(near).groupBy("dst").agg(spread.alias("within")).withColumnRenamed("dst", "src")
-        near = near.withColumn("within", F.concat(F.array(own_bit), "within"))
+        spread = F.array(own_bit, *(F.bit_or(F.col("within")[hops]) for hops in range(depth)))
+        near = arcs.join(near).groupBy("dst", "word").agg(spread.alias("within")).withColumnRenamed("dst", "src")
     near = stage(near)
     cases = " ".join(
         f"WHEN ({' | '.join(f'(a[{i}] & b[{hops - i}])' for i in range(hops + 1))}) != 0 THEN {hops}"
         for hops in range(1, max_hops + 1)
     )
     return (
-        pairs.join(near.toDF("one", "a"), "one", "left")
-        .join(near.toDF("other", "b"), "other", "left")
-        .selectExpr("one", "other", f"CASE {cases} ELSE {max_hops + 1} END AS hops")
+        pairs.join(near.toDF("one", "word", "a"), "one")
+        .join(near.toDF("other", "word", "b"), ["other", "word"])
+        .selectExpr("one", "other", f"CASE {cases} END AS hops")
     )
 
 
