@@ -6,7 +6,8 @@ WITH dormant AS MATERIALIZED (
 )
 SELECT * REPLACE (
     CASE WHEN event.message_to::VARCHAR IN (FROM dormant)
-         THEN struct_pack(event.message_id, event.message_from, message_to := NULL::BIGINT, message := event.message,
+         THEN struct_pack(message_id := event.message_id, message_from := event.message_from,
+                          message_to := NULL::BIGINT, message := event.message,
                           datetime := event.datetime, message_ts := event.message_ts,
                           reaction_from := event.reaction_from, subscription_user := event.subscription_user,
                           subscription_channel := event.subscription_channel)
