@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import day, event, event_log, message, reaction, subscription, write_folder
 from tests.compare import assert_same_rows, rows_of
+from waymark import cli
 from waymark.plans import erasure, queries, refresh
 from waymark.plans.archive import EventArchive
 from waymark.sources import files
@@ -92,3 +93,16 @@ def test_a_stopped_erasure_is_finished_and_leaves_only_the_new_edition(spark, tm
     (log,) = scratch.rglob(erasure.LOG)
     assert rows_of(spark.read.parquet(str(log.parent / erasure.ERASED_USERS))) == [("7",)]
     assert all(log.parent in path.parents for path in scratch.rglob("*.parquet"))
+
+
+def test_the_commands_erase_a_log_and_archive_what_is_left(spark, tmp_path):
+    data = write_folder(tmp_path / "data", [message(7, day(0)), message(8, day(300), to=7)])
+    inputs = f"--events {data}/geo_events.parquet --cities {data}/cities.parquet --run-time 2025-01-06T03:00"
+    for command in (
+        f"refresh {inputs} --output-dir {tmp_path}/marts",
+        f"erase {inputs} --tables {tmp_path}/marts --output-dir {tmp_path}/erased --silent-since 2024-07-06",
+        f"archive --events {tmp_path}/erased/geo_events --archive {tmp_path}/archive",
+    ):
+        cli.main(command.split())
+    stored = EventArchive(spark, f"{tmp_path}/archive").read()
+    assert rows_of(stored, "event_day", "event.message_from", "event.message_to") == [(day(300).date(), 8, None)]
