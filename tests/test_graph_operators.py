@@ -6,11 +6,13 @@ from itertools import combinations, count
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_same_rows, in_order, rows_of, sql_rows
 from waymark.analytics import queries
 from waymark.operators import graphs, sets, walks
+from waymark.sources.scratch import stage
 
 EDGES, SETS = "src string, dst string", "owner string, element string"
 
@@ -192,3 +194,17 @@ class TestOnSampleData:
             assert (name, size) == (min(members), len(members))
             assert name in distances_from(user, neighbours)
         assert modularity(edges, community) > 0.6
+
+
+@pytest.mark.parametrize("ends", [("src", "dst"), ("dst", "src")])
+def test_the_edges_of_a_hub_are_shared_without_adaptive_execution(spark, ends):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    leaves = 400_000
+    star = stage(plain.range(1, leaves + 1).selectExpr("0L", "id").toDF(*ends))
+    valued = graphs.with_end_values(star, plain.range(leaves + 1).selectExpr("id", "-id"))
+    right = valued.where("src_value = -src AND dst_value = -dst")
+    shares = [rows for _, rows in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == leaves
+    assert max(shares) < leaves / 3

@@ -1,6 +1,7 @@
 """Structure of an undirected graph given as distinct ``src``, ``dst`` edges: components, triangles, communities.
 
 Loops store each step in the shared scratch folder, so plans stay short and a lost executor repeats one step at most.
+Every join on a node shares a hub's rows between tasks, whatever the session's settings for adaptive execution.
 """
 
 from itertools import count
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.forest import merge_trees
-from waymark.operators.skew import splittable, spread_join
+from waymark.operators.skew import spread_join, spread_lookups
 from waymark.sources.scratch import stage
 
 ARCS_PER_MERGE = 500_000
@@ -24,20 +25,23 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
 
 
+def with_end_values(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Add ``src_value`` and ``dst_value`` to stored ``edges``, from a table of a node and its value."""
+    return spread_lookups(edges, {end: values.toDF(end, f"{end}_value") for end in ("src", "dst")})
+
+
 def _relabel(edges: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Replace both ends by their ``parent``. Both tables are stored, so adaptive execution splits a hub's edges."""
-    for end in ("src", "dst"):
-        edges = edges.join(mapping.toDF(end, "parent"), end).drop(end).withColumnRenamed("parent", end)
-    return edges
+    """Replace both ends by their ``parent``."""
+    parents = with_end_values(edges, mapping).drop("src", "dst")
+    return parents.withColumnsRenamed({"src_value": "src", "dst_value": "dst"})
 
 
 def _groups(mappings: list[DataFrame]) -> DataFrame:
     """Follow successive ``node``, ``parent`` mappings to their end, and name each group after its smallest node."""
     final = mappings[-1]
     for mapping in reversed(mappings[:-1]):
-        later = splittable(final).toDF("parent", "root")
-        final = mapping.join(later, "parent", "left").select("node", F.coalesce("root", "parent").alias("parent"))
-    final = stage(final) if len(mappings) > 1 else final
+        followed = spread_join(mapping, final.toDF("parent", "root"), ["parent"], "left")
+        final = stage(followed.select("node", F.coalesce("root", "parent").alias("parent")))
     names = final.groupBy("parent").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return spread_join(final, names, ["parent"]).drop("parent")
 
@@ -89,15 +93,14 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     edges = stage(edges.select("src", "dst"))
     degrees = stage(both_ways(edges).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")))
     upward = stage(
-        edges.join(degrees.toDF("src", "src_degree"), "src")
-        .join(degrees.toDF("dst", "dst_degree"), "dst")
-        .withColumn("rises", F.expr("src_degree < dst_degree OR src_degree = dst_degree AND src < dst"))
+        with_end_values(edges, degrees)
+        .withColumn("rises", F.expr("src_value < dst_value OR src_value = dst_value AND src < dst"))
         .groupBy(F.expr("IF(rises, src, dst) AS low"))
         .agg(F.expr("collect_list(IF(rises, dst, src)) AS above_low"))
     )
+    first_steps = upward.withColumn("middle", F.explode("above_low"))
     corners = (
-        upward.withColumn("middle", F.explode("above_low"))
-        .join(upward.toDF("middle", "above_middle"), "middle")
+        spread_join(first_steps, upward.toDF("middle", "above_middle"), ["middle"])
         .withColumn("high", F.explode(F.array_intersect("above_low", "above_middle")))
         .select(F.explode(F.array("low", "middle", "high")).alias("node"))
     )
@@ -127,22 +130,15 @@ def communities(edges: DataFrame) -> DataFrame:
 
 
 def _merge_along_picks(arcs: DataFrame, total: float) -> DataFrame:
-    volumes = splittable(arcs.groupBy("src").agg(F.sum("weight").cast("double")))
-    loss = F.col("src_volume") * F.col("dst_volume") - F.col("weight") * total
+    volumes = arcs.groupBy("src").agg(F.sum("weight").cast("double"))
+    loss = F.col("src_value") * F.col("dst_value") - F.col("weight") * total
     best = F.min(F.when((loss < 0) & (F.col("src") != F.col("dst")), F.struct(loss, "dst")))["dst"]
-    picks = stage(
-        arcs.join(volumes.toDF("src", "src_volume"), "src")
-        .join(volumes.toDF("dst", "dst_volume"), "dst")
-        .groupBy("src")
-        .agg(F.coalesce(best, "src"))
-        .toDF("node", "pick")
-    )
+    picks = stage(with_end_values(arcs, volumes).groupBy("src").agg(F.coalesce(best, "src")).toDF("node", "pick"))
     # Two that pick each other settle on the smaller. Everyone then follows their pick for two steps, not to its end,
     # so that a chain of picks can't swallow several communities at once.
-    leaders = picks.join(picks.toDF("pick", "their_pick"), "pick").selectExpr(
-        "node", "IF(their_pick = node, least(node, pick), pick) AS leader"
-    )
-    return leaders.join(leaders.toDF("leader", "parent"), "leader").select("node", "parent")
+    answered = spread_join(picks, picks.toDF("pick", "their_pick"), ["pick"])
+    leaders = stage(answered.selectExpr("node", "IF(their_pick = node, least(node, pick), pick) AS leader"))
+    return spread_join(leaders, leaders.toDF("leader", "parent"), ["leader"]).select("node", "parent")
 
 
 def _modularity(arcs: DataFrame, total: float) -> float:

@@ -5,7 +5,7 @@ input bytes. Neither helps a join against a per-key aggregate, or one whose outp
 Here the rows of each heavy key are dealt into blocks, and only that key's partner rows are repeated per block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,13 @@ def _in_every_block(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(heavy), list(keys), "left").select(*rows.columns, blocks)
 
 
+def _join_in_blocks(
+    rows: DataFrame, lookup: DataFrame, heavy: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    rows, lookup = _in_one_block(rows, heavy, keys), _in_every_block(lookup, heavy, keys)
+    return rows.join(lookup, [*keys, "_block"], how).drop("_block")
+
+
 def in_blocks(rows: DataFrame, keys: Sequence[str], rows_per_block: int) -> DataFrame:
     """Add ``_block``, which parts the rows of a heavy key into shares of about ``rows_per_block``."""
     return _in_one_block(rows, _heavy_keys(rows, keys, rows_per_block), keys)
@@ -69,8 +76,21 @@ def spread_join(
         raise ValueError(f"a {how} join would return unmatched lookup rows once per block")
     if is_broadcastable(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    rows, lookup = deal_into_blocks(rows, lookup, keys, rows_per_block)
-    return rows.join(lookup, [*keys, "_block"], how).drop("_block")
+    return _join_in_blocks(rows, lookup, _heavy_keys(rows, keys, rows_per_block), keys, how)
+
+
+def spread_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """``spread_join`` of stored ``rows`` to one lookup per key column.
+
+    Heavy keys are counted on ``rows`` themselves, so that no join is computed twice for the sake of the next.
+    """
+    joined = rows
+    for key, lookup in lookups.items():
+        if is_broadcastable(lookup):
+            joined = joined.join(F.broadcast(lookup), key)
+        else:
+            joined = _join_in_blocks(joined, lookup, _heavy_keys(rows, [key], ROWS_PER_BLOCK), [key])
+    return joined
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -117,5 +137,4 @@ class SpreadTable:
     def join(self, lookup: DataFrame) -> DataFrame:
         if self._heavy is None:
             return self.rows.join(lookup, self.key)
-        rows = _in_one_block(self.rows, self._heavy, [self.key])
-        return rows.join(_in_every_block(lookup, self._heavy, [self.key]), [self.key, "_block"]).drop("_block")
+        return _join_in_blocks(self.rows, lookup, self._heavy, [self.key])

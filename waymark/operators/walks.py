@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waymark.functions.columns import sum_of
 from waymark.operators.graphs import both_ways
 from waymark.operators.ranking import first_per_key
-from waymark.operators.skew import SpreadTable, splittable
+from waymark.operators.skew import SpreadTable, splittable, spread_join
 from waymark.sources.scratch import stage, stage_together
 
 STEPS_PER_JOB = 6
@@ -36,7 +36,7 @@ def page_rank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         .groupBy("src")
         .agg(F.sum("is_out").alias("out_degree"), F.sum(1 - F.col("is_out")).alias("in_degree"))
     )
-    passed_on = arcs.join(nodes, "src").select("src", "dst", (damping / F.col("out_degree")).alias("share"))
+    passed_on = spread_join(arcs, nodes, ["src"]).select("src", "dst", (damping / F.col("out_degree")).alias("share"))
     # A loop without a share keeps each node, with its earlier values, in the table.
     flows = SpreadTable(passed_on.unionByName(nodes.selectExpr("src", "src AS dst", "0D AS share")), "src")
     # A residual of at most r * (1 + x / reach) at every node leaves a relative error of at most 2r in x, and 4r
