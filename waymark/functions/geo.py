@@ -19,9 +19,8 @@ def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon
         return F.pow(F.sin(F.radians(degrees) * 0.5), 2.0)
 
     h = hav(lat2 - lat1) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * hav(lon2 - lon1)
-    # Floating-point error can push h just below 0, or just above 1 for antipodes.
-    antipodal = F.when(is_finite(lat1 + lon1 + lat2 + lon2), math.pi / 2).otherwise(math.nan)
-    return F.nanvl(F.asin(F.sqrt(F.abs(h))), antipodal) * (2 * EARTH_RADIUS_KM)
+    # Floating-point error can push h just below 0, or just above 1 for antipodes. Rounding then clamps it.
+    return F.nanvl(F.asin(F.sqrt(h)), F.asin(F.round(h))) * (2 * EARTH_RADIUS_KM)
 
 
 def is_finite(*values: ColumnOrName) -> Column:
