@@ -84,6 +84,7 @@ def write_folder(
         "localities": (localities, schemas.RAW_PLACES),
         "city_timezones": ([("Perth", "Australia/Perth"), ("Darwin", "Australia/Darwin")], schemas.TIMEZONES),
         "city_file": (list(enumerate(city_lines, 1)), schemas.TEXT_LINES),
+        "account_reviews": ([], schemas.REVIEWS),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")

@@ -153,8 +153,7 @@ def channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts, in either log, that subscribe to the same channels in lockstep."""
-    data = Dataset(spark, data_dir)
-    return rings.subscription_rings(data.events.unionByName(data.app_events, allowMissingColumns=True))
+    return rings.subscription_rings(Dataset(spark, data_dir).both_logs)
 
 
 def similar_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

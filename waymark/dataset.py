@@ -49,6 +49,15 @@ class Dataset:
         """The log of the accounts that use the network through third-party apps."""
         return read_events(self.spark, self.path("app_events"), schemas.DATED_EVENTS)
 
+    @cached_property
+    def both_logs(self) -> DataFrame:
+        return self.events.unionByName(self.app_events, allowMissingColumns=True)
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        """What moderators said of some accounts."""
+        return read_snapshot(self.spark, self.path("account_reviews"), schemas.REVIEWS)
+
     @cached_property
     def raw_cities(self) -> DataFrame:
         return read_snapshot(self.spark, self.path(CITIES), schemas.RAW_PLACES)

@@ -71,17 +71,19 @@ def score_present(examples: DataFrame, keep: Sequence[str], features: Mapping[st
     return present.select(*keep, (1 / (1 + F.exp(-weighted - model.intercept))).alias("score"))
 
 
-def k_means(rows: DataFrame, key: str, features: Sequence[Column], k: int) -> list[list[float]]:
-    """At most ``k`` cluster centres of rows with a unique ``key``.
+def laid_out(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Partition and order ``size`` rows by their number and unique ``key`` alone, since seeded draws depend on both."""
+    tasks = min(-(-size // ROWS_PER_TRAINING_TASK), MAX_TRAINING_TASKS)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
-    Seeding depends on how rows are partitioned and ordered, so they are laid out by their number and keys alone.
-    """
+
+def k_means(rows: DataFrame, key: str, features: Sequence[Column], k: int) -> list[list[float]]:
+    """At most ``k`` cluster centres of rows with a unique ``key``."""
     point = F.array(*features)
     size, lowest, highest = rows.agg(F.count("*"), F.min(point), F.max(point)).first()
     if lowest == highest:
         # Spark's k-means fails on fewer than two distinct points.
         return [lowest] if size else []
-    tasks = min(-(-size // ROWS_PER_TRAINING_TASK), MAX_TRAINING_TASKS)
-    laid_out = rows.select(key, as_vector(features).alias("features")).repartition(tasks, key).sortWithinPartitions(key)
-    model = KMeans(k=k, seed=SEED, initSteps=3, maxIter=20, tol=1e-2).fit(laid_out)
+    points = laid_out(rows.select(key, as_vector(features).alias("features")), key, size)
+    model = KMeans(k=k, seed=SEED, initSteps=3, maxIter=20, tol=1e-2).fit(points)
     return [centre.tolist() for centre in model.clusterCenters()]

@@ -1,10 +1,10 @@
-"""Named queries for the models. Each learns from the log alone; the next delivery only supplies the outcomes."""
+"""Named queries for the models. Each learns from what was known at the cut-off; later data only supply outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.dataset import CUT_OFF, Dataset
 from waymark.marts import enrichment, friends, zones
-from waymark.models import accounts, channels, churn, clusters, contacts, forecast, travel
+from waymark.models import accounts, channels, churn, clusters, contacts, forecast, moderation, travel
 from waymark.models.learning import Backtest
 from waymark.sources.events import without_text
 from waymark.sources.scratch import stage
@@ -60,6 +60,13 @@ def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.automated_accounts(data.events, data.messages)
 
 
+def account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each account of both logs is to be automated, learned from reviews, and what later reviews said."""
+    data = Dataset(spark, data_dir)
+    messages = enrichment.enrich_messages(data.both_logs, data.cities, with_text=False)
+    return moderation.account_risk(moderation.habit_profiles(data.both_logs, messages), data.reviews, CUT_OFF)
+
+
 def zone_mart_without_automated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart over the events of accounts that the screen does not flag."""
     data = Dataset(spark, data_dir)

@@ -48,6 +48,7 @@ DATED_EVENTS = schema_of(*EVENTS, load_date=DATE)
 RAW_PLACES = schema_of(id=STRING, city=STRING, lat=STRING, lng=STRING)
 TIMEZONES = schema_of(city=STRING, timezone=STRING)
 TEXT_LINES = schema_of(line_no=LONG, line=STRING)
+REVIEWS = schema_of(review_id=LONG, user_id=LONG, reviewed_on=DATE, verdict=STRING)
 
 ENRICHED = schema_of(
     message_id=STRING,
