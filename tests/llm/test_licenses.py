@@ -1,5 +1,8 @@
 import textwrap
 from importlib import resources
+from pathlib import Path
+
+import pytest
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, corpus, prose
@@ -7,6 +10,10 @@ from waymark.llm import queries
 from waymark.llm.license_catalog import ALL_RIGHTS_RESERVED, known_licenses, read_license_texts
 from waymark.llm.licenses import license_digests, scan_licenses
 
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+# The long licences that Debian and its descendants install there, by file name.
+LONG_LICENCES = "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0".split()
+
 
 def bundled(name: str) -> str:
     return (resources.files("waymark.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
@@ -37,6 +44,25 @@ def test_a_licence_is_recognised_in_any_dress(spark):
     assert [row[:2] for row in scan(spark, copies)] == [((name,), True) for name in copies.values()]
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system has no copies of the long licences")
+def test_long_licences_are_known_by_their_digest(spark):
+    copies = {}
+    for name in LONG_LICENCES:
+        text, license_id = (SYSTEM_TEXTS / name).read_text(encoding="utf-8"), name if "." in name else f"{name}.0"
+        without_appendix = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        dressed = textwrap.indent(f"Copyright 2020 Example Ltd.\n{text}".upper(), "# ").replace("\n", "\r\n")
+        copies |= dict.fromkeys([text, without_appendix, dressed], license_id)
+        copies[text.replace(" not ", " ", 1)] = None
+    for (found, is_license, _), license_id in zip(scan(spark, copies), copies.values(), strict=True):
+        assert (is_license and license_id in found) if license_id else not is_license, license_id
+
+
+def test_a_reported_digest_can_stand_for_its_text_in_a_catalog(spark):
+    reported = scan_licenses(corpus(spark, [(1, "Share it with friends.")]))
+    catalog = reported.selectExpr("'House-2.0' AS license_id", "string(NULL) AS text", "canonical_sha256")
+    assert scan(spark, ["SHARE it, with friends", ""], catalog) == [(("House-2.0",), True, "other"), ((), False, None)]
+
+
 def test_a_changed_or_shortened_licence_and_talk_about_one_do_not_match(spark):
     mit = bundled("MIT")
     texts = [mit.replace("free of charge", "for a fee"), mit[:-40], f"{mit} No weapons.", "Not licensed under MIT."]

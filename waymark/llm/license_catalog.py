@@ -1,4 +1,4 @@
-"""Known licence wordings, as tables of ``license_id`` (the SPDX identifier) and ``text``."""
+"""Known licence wordings, as tables of ``license_id`` (the SPDX identifier) and ``text`` or ``canonical_sha256``."""
 
 from collections.abc import Iterator
 from importlib import resources
@@ -35,19 +35,26 @@ _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The short licences in full, the standard headers of the long ones, and one-line notices of them all.
+    """The short licences in full, the long ones by digest and standard header, and one-line notices of them all.
 
-    For the full texts of long licences, add ``read_license_texts`` to it.
+    For further licences or editions, add ``read_license_texts`` to it.
     """
     wordings = [*_full_texts(), *_notices(), (ALL_RIGHTS_RESERVED, "All rights reserved.")]
-    rows = ({"license_id": license_id, "text": text} for license_id, text in wordings)
-    return literal_table(spark, rows, "license_id string, text string")
+    rows = [{"license_id": license_id, "text": text} for license_id, text in wordings]
+    rows += [{"license_id": license_id, "canonical_sha256": digest} for digest, license_id in _long_licenses()]
+    return literal_table(spark, rows, "license_id string, text string, canonical_sha256 string")
 
 
 def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one ``<license_id>.txt`` per licence, which is how the SPDX licence list is published."""
     license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return spark.read.text(folder, wholetext=True).select(license_id.alias("license_id"), F.col("value").alias("text"))
+    texts = spark.read.text(folder, wholetext=True).withColumn("license_id", license_id)
+    return texts.selectExpr("license_id", "value AS text", "string(NULL) AS canonical_sha256")
+
+
+def _long_licenses() -> list[list[str]]:
+    lines = (resources.files(__package__) / "license_digests.txt").read_text(encoding="utf-8").splitlines()
+    return [line.split()[:2] for line in lines if not line.startswith("#")]
 
 
 def _names() -> Iterator[tuple[str, str]]:

@@ -60,10 +60,15 @@ def canonical_lines(text: Column) -> Column:
 
 
 def license_digests(catalog: DataFrame) -> DataFrame:
-    """One row per distinct canonical text of a ``catalog``: its ``digest`` and the ``license_ids`` that it states."""
-    canonical = _unwrapped(canonical_lines(text_or_empty()))
-    texts = catalog.select("license_id", canonical.alias("text")).where("text != '' AND license_id IS NOT NULL")
-    return texts.groupBy(_digest(F.col("text")).alias("digest")).agg(F.collect_set("license_id").alias("license_ids"))
+    """One row per distinct canonical text of a ``catalog``: its ``digest`` and the ``license_ids`` that it states.
+
+    A row without a ``text`` may give the ``canonical_sha256`` that ``scan_licenses`` reports for it.
+    """
+    digest = _digest(F.nullif(_unwrapped(canonical_lines(text_or_empty())), F.lit("")))
+    if "canonical_sha256" in catalog.columns:
+        digest = F.coalesce(digest, F.unhex("canonical_sha256"))
+    digests = catalog.select("license_id", digest.alias("digest")).dropna()
+    return digests.groupBy("digest").agg(F.collect_set("license_id").alias("license_ids"))
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
