@@ -12,7 +12,7 @@ import pytest
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import ODD_ROWS, assert_matches_definition
 from waymark.llm import queries
-from waymark.llm.warc import archived_pages, read_warc, write_warc
+from waymark.llm.warc import archived_pages, read_warc, resolve_revisits, write_warc
 from waymark.llm.warc_files import GZIP_MAGIC, Archive, DamagedArchive
 
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
@@ -93,6 +93,28 @@ def test_odd_pages_come_back_exactly(odd_docs, tmp_path):
         write_warc(pages, str(folder), NOON)
 
 
+def test_revisits_get_their_payload_from_any_file_or_none(large_spark, tmp_path):
+    def record(kind: bytes, name: bytes, block: bytes = b"", more: bytes = b"") -> bytes:
+        return member(block, fields=b"WARC-Type: %b\r\nWARC-Record-ID: %b%b" % (kind, name, more))
+
+    targets = {b"b": b"\r\nWARC-Refers-To: a", b"c": b"\r\nWARC-Refers-To: lost", b"d": b""}
+    (tmp_path / "1.warc.gz").write_bytes(record(b"resource", b"a", b"\xfffirst") + member(b"bare", fields=b"X: y"))
+    (tmp_path / "2.warc.gz").write_bytes(record(b"resource", b"a", b"second"))
+    (tmp_path / "3.warc.gz").write_bytes(b"".join(record(b"revisit", name, more=to) for name, to in targets.items()))
+    resolved = resolve_revisits(read_warc(large_spark, str(tmp_path)).selectExpr("*", "1 AS key", "2 AS record"))
+    expected = [(None, b"bare"), ("a", b"second"), ("a", b"\xfffirst"), ("b", b"\xfffirst"), ("c", None), ("d", None)]
+    assert rows_of(resolved, "record_id", "payload", "key", "record") == [(*row, 1, 2) for row in expected]
+
+
+def test_every_repeat_of_one_row_is_a_record_of_its_own(spark, tmp_path):
+    pages = spark.range(0, 3000, 1, 3).selectExpr("7 AS page_id", "'https://a.example' AS url", "'<p>' AS html")
+    write_warc(pages, f"{tmp_path}/crawl", NOON)
+    records = rows_of(read_warc(spark, f"{tmp_path}/crawl"), "record_type", "record_id")
+    assert [kind for kind, _ in records] == ["response"] + ["revisit"] * 2999
+    assert len({record_id for _, record_id in records}) == 3000
+
+
 def test_no_rows(no_docs, tmp_path):
     write_warc(no_docs.toDF("page_id", "html", "url"), f"{tmp_path}/crawl", NOON)
-    assert archived_pages(read_warc(no_docs.sparkSession, f"{tmp_path}/crawl")).isEmpty()
+    records = read_warc(no_docs.sparkSession, f"{tmp_path}/crawl")
+    assert archived_pages(records).isEmpty() and resolve_revisits(records).isEmpty()

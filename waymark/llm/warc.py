@@ -16,13 +16,15 @@ from itertools import chain, count
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.llm.batches import BYTES_PER_PASS, use_small_batches
 from waymark.llm.rows import row_key, take_copies
 from waymark.llm.text import let, text_or_empty
 from waymark.llm.warc_files import BLANK_LINE, Archive, gzip_member, locate
+from waymark.operators.ranking import first_per_key
+from waymark.operators.sieve import sieve
 from waymark.operators.skew import spread_join
 from waymark.session import split_bytes
 from waymark.sources import files
@@ -30,6 +32,7 @@ from waymark.sources.scratch import stage
 
 MAX_FILE_BYTES = 1 << 30
 COMPRESSION_LEVEL = 6
+REVISITS_PER_BLOCK = 2000
 # How the standard names a revisit whose payload equals an earlier one.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD, ORIGINAL_PAGE_FIELD = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
@@ -89,6 +92,22 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int | None = None, sk
     )
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of ``read_warc``, in which each revisit has the ``payload`` of the record that it refers to.
+
+    That is null if it names none, or one that is not among ``records``. Of records that share an id, the first by file
+    and offset counts. ``records`` are read three times; only payloads that may be referred to are shuffled.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    whole = records.where(~is_revisit)
+    revisits = stage(records.where(is_revisit).selectExpr("struct(*) AS record", "refers_to AS key"))
+    referred_to = sieve(whole.selectExpr("record_id AS key", "file", "`offset`", "payload"), revisits)[0]
+    payloads = stage(first_per_key(referred_to, ["key"], ["file", "offset"]).select("key", "payload"))
+    resolved = spread_join(revisits, payloads, ["key"], "left", REVISITS_PER_BLOCK)
+    filled = resolved.select(F.col("record").withField("payload", F.col("payload")).alias("record"))
+    return whole.union(filled.select("record.*"))
+
+
 def archived_pages(records: DataFrame) -> DataFrame:
     """The pages among the records that ``write_warc`` wrote.
 
@@ -160,7 +179,6 @@ def _records(pages: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
 
     responses = take_copies(pages, key, decided.select("key", (~is_revisit).alias("copies"))).withColumns(measures)
     response = _record("response", _record_id(date, "page_id", "uri"), date, {}, F.col("html"))
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("row"))
     reference = {
         "WARC-Profile": F.lit(REVISIT_PROFILE),
         "WARC-Refers-To": _record_id(date, "original.page_id", "original.uri"),
@@ -168,9 +186,9 @@ def _records(pages: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
         "WARC-Refers-To-Date": F.lit(date),
         ORIGINAL_PAGE_FIELD: F.col("original.page_id"),
     }
-    revisits = decided.where(is_revisit).withColumn("repeat", repeat)
-    revisit = _record("revisit", _record_id(date, "page_id", "uri", "repeat"), date, reference, F.lit(""))
-    return responses.select(response).union(revisits.select(revisit))
+    # The row's place in the table tells repeated rows apart, so that they need not meet to be numbered.
+    revisit = _record("revisit", _record_id(date, "page_id", "uri", "row"), date, reference, F.lit(""))
+    return responses.select(response).union(decided.where(is_revisit).select(revisit))
 
 
 def _uri() -> Column:
