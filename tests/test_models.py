@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tests import builders
 from tests.builders import PERTH, SYDNEY, day, enriched, event_log, frame, haversine, message, subscription
 from tests.compare import assert_same_rows, in_order, rows_of, sql_rows
+from waymark.dataset import Dataset
+from waymark.marts.friends import memberships
 from waymark.models import accounts, channels, forecast, queries, travel
 from waymark.session import run_together
 
@@ -107,6 +109,19 @@ def test_channel_suggestions_beat_the_largest_channels(results, folder):
     assert hits >= 2 * baseline
 
 
+def test_channel_suggestions_also_beat_the_largest_channels_in_an_earlier_month(spark, folder):
+    events = Dataset(spark, folder).events
+    before = memberships(events.where("load_date < '2024-11-01'"))
+    members = set(rows_of(before))
+    joined = set(rows_of(memberships(events.where("load_date BETWEEN '2024-11-01' AND '2024-11-28'")))) - members
+    sizes = Counter(channel for _, channel in members)
+    largest, users = sorted(sizes, key=lambda channel: (-sizes[channel], channel)), {user for user, _ in members}
+    lacking = {user: [name for name in largest if (user, name) not in members] for user, _ in joined if user in users}
+    baseline = sum(channel in lacking.get(user, ())[:10] for user, channel in joined)
+    hits = len(joined.intersection(rows_of(channels.suggest_channels(before), "user_id", "channel_id")))
+    assert hits >= 2 * baseline > 0
+
+
 def test_a_user_with_nearly_every_channel_gets_all_that_are_left(spark):
     members = [("most", str(n)) for n in range(40)] + [("all", str(n)) for n in range(43)] + [("one", "0")]
     found = channels.suggest_channels(frame(spark, members, "user_id string, channel_id string"))
