@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tests import builders
 from tests.builders import PERTH, SYDNEY, day, enriched, event_log, frame, haversine, message, subscription
 from tests.compare import assert_same_rows, in_order, rows_of, sql_rows
+from tests.work import work_of
 from waymark.dataset import Dataset
 from waymark.marts.friends import memberships
 from waymark.models import accounts, channels, forecast, queries, travel
+from waymark.operators.top_sums import top_sums
 from waymark.session import run_together
 
 # The column of each model's result that comes from the next delivery.
@@ -145,6 +147,30 @@ def test_suggestions_equal_those_from_scoring_every_link(large_spark):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_the_links_of_large_channels_are_not_listed_per_member(large_spark):
+    # Everyone has three large channels, each of which is linked to all 500 small ones.
+    members = [(str(user), channel) for user in range(1000) for channel in ("a", "b", "c", str(user // 2))]
+    members = frame(large_spark, members, "user_id string, channel_id string")
+    with work_of(large_spark) as work:
+        assert len(channels.suggest_channels(members).collect()) == 10_000
+    assert 0 < work["shuffleWriteRecords"] + work["outputRecords"] < 1000 * 500 / 2
+
+
+@pytest.mark.parametrize("links_per_tile", [1500, 10**6])
+def test_top_sums_are_exact_with_long_tied_lists_in_any_tiling(spark, links_per_tile):
+    rng = random.Random(1)
+    lists = [{target: rng.randint(1, 3) for target in rng.sample(range(700), size)} for size in (1, 9, 300, 600) * 4]
+    owned, expected = {owner: rng.sample(range(17), rng.randint(1, 6)) for owner in range(200)}, []
+    for owner, sources in owned.items():
+        totals = sum((Counter(lists[source]) for source in sources if source < len(lists)), Counter())
+        best = sorted(totals.keys() - set(sources), key=lambda target: (-totals[target], target))[:5]
+        expected += [(owner, target, totals[target], rank) for rank, target in enumerate(best, 1)]
+    holdings = frame(spark, [(owner, source) for owner in owned for source in owned[owner]], "owner long, source long")
+    links = [(source, *link) for source, weights in enumerate(lists) for link in weights.items()]
+    found = top_sums(holdings, frame(spark, links, "source long, target long, weight long"), 5, 60, links_per_tile)
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_every_observed_route_is_scored(spark, monkeypatch):
     trips = [(user, at, city) for user in range(2, 9) for at, city in ((0, 1), (1, user))] + [(99, 0, 1)]
     rows = [(str(user), day(at), f"{user}-{at}", city) for user, at, city in trips]

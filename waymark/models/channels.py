@@ -1,18 +1,19 @@
 """Channel suggestions by item-to-item collaborative filtering."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.analytics.network import channel_overlap
-from waymark.operators.ranking import global_rank, top_per_key
+from waymark.operators.ranking import global_rank
 from waymark.operators.skew import spread_join
+from waymark.operators.top_sums import top_sums
 from waymark.session import run_together
 from waymark.sources.scratch import stage
 
 # Added to a channel's size, so that a handful of members is not taken as strong evidence.
 SHRINKAGE = 3
-# Decimals add up to the same score in any order.
-_EXACT = "decimal(18, 12)"
+# Chances are added as whole multiples of their last decimal place, which gives the same score in any order.
+_EXACT, _UNIT = "decimal(18, 12)", "0.000000000001"
 
 
 def related_channels(members: DataFrame) -> DataFrame:
@@ -33,39 +34,34 @@ def suggest_channels(members: DataFrame, top: int = 10) -> DataFrame:
 
     A channel's score adds up its chances given each of the user's own. The largest channels fill any places left.
 
-    Every link counts, but those of a user's most linked channel are not all listed. A user with n channels lacks at
-    least ``top`` of its n + ``top`` strongest, so a weaker link matters only for a channel that something else
-    suggests too, and is then looked up.
+    Every link counts. A large channel is linked to nearly every other, so links are never listed per member.
     """
     members = stage(members)
-    strongest_first = Window.partitionBy("channel_id").orderBy(F.desc("chance"), "suggestion")
-    links, by_size = run_together(
+    # Channels go by numbers in the order of their ids, so that ties fall the same way.
+    sizes = global_rank(members.groupBy("channel_id").count(), ["channel_id"]).withColumnRenamed("rank", "number")
+    numbers = sizes.select("channel_id", "number")
+    numbered = stage(spread_join(members, numbers, ["channel_id"]).selectExpr("user_id", "number AS channel_id"))
+    related, by_size = run_together(
         members.sparkSession,
-        lambda: stage(related_channels(members).withColumn("rank", F.row_number().over(strongest_first).cast("long"))),
-        lambda: global_rank(members.groupBy("channel_id").count(), [F.desc("count"), "channel_id"]),
+        lambda: related_channels(numbered),
+        lambda: global_rank(sizes, [F.desc("count"), "number"]),
     )
-    users = stage(
-        spread_join(members, links.groupBy("channel_id").agg(F.count("*").alias("links")), ["channel_id"], "left")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("owned"), F.max(F.struct("links", "channel_id"))["channel_id"].alias("channel_id"))
+    # Each user also holds a list numbered -n, of the n largest channels: enough of them to lack ``top``.
+    fillers = numbered.groupBy("user_id").agg((-F.count("*") - top).alias("channel_id"))
+    popular = (
+        fillers.select("channel_id")
+        .distinct()
+        .selectExpr("channel_id", "explode(sequence(1, -channel_id)) AS rank")
+        .join(by_size.select("rank", "number"), "rank")
+        .selectExpr("channel_id", "number AS suggestion", f"CAST(1e-3 / rank AS {_EXACT}) AS chance")
     )
-    places = users.selectExpr("user_id", "channel_id", f"explode(sequence(1, owned + {top})) AS rank")
-    popular = by_size.selectExpr("rank", "channel_id AS suggestion", f"CAST(1e-3 / rank AS {_EXACT}) AS chance")
-    other_channels = members.join(users, ["user_id", "channel_id"], "left_anti")
-    candidates = (
-        spread_join(other_channels, links, ["channel_id"])
-        .unionByName(spread_join(places, popular, ["rank"]))
-        .unionByName(spread_join(places, links, ["channel_id", "rank"]).withColumn("chance", F.lit(0)))
-        .groupBy("user_id", "suggestion")
-        .agg(F.sum("chance").alias("other_chances"))
+    links = related.unionByName(popular).selectExpr(
+        "channel_id AS source", "suggestion AS target", f"bigint(chance / {_UNIT}) AS weight"
     )
-    scores = (
-        spread_join(stage(candidates.join(users, "user_id")), links, ["channel_id", "suggestion"], "left")
-        .selectExpr("user_id", "suggestion AS channel_id", "double(other_chances + coalesce(chance, 0)) AS score")
-        .join(members, ["user_id", "channel_id"], "left_anti")
+    best = top_sums(numbered.unionByName(fillers).toDF("owner", "source"), links, top).selectExpr(
+        "owner AS user_id", "rank", "target AS number", f"double(total * {_UNIT}) AS score"
     )
-    best = top_per_key(scores, ["user_id"], [F.desc("score"), "channel_id"], top)
-    return best.select("user_id", "rank", "channel_id", "score")
+    return spread_join(stage(best), numbers, ["number"]).select("user_id", "rank", "channel_id", "score")
 
 
 def with_later_joins(suggestions: DataFrame, later_members: DataFrame) -> DataFrame:
