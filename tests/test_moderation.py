@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import START, day, enriched, event_log, frame, message
@@ -61,6 +62,17 @@ def test_scores_learn_from_earlier_reviews_alone(spark):
     assert set(scores(profiles, contrary).values()) == {0.5}
 
 
+def test_accounts_are_scored_in_a_session_that_has_observed_metrics(spark):
+    counts = Observation()
+    spark.range(3).observe(counts, F.count("*").alias("rows")).collect()
+    assert counts.get == {"rows": 3}
+    signs = [f"id % 2 AS {name}" for name in moderation.FEATURES if name.isidentifier()]
+    profiles = spark.range(40).selectExpr("string(id) AS user_id", *signs)
+    reviews = [(user, user, EARLY, ("human", "automated")[user % 2]) for user in range(30)]
+    scored = moderation.account_risk(profiles, frame(spark, reviews, schemas.REVIEWS), CUT_OFF)
+    assert dict(rows_of(scored, "user_id", "score")) == {str(user): user % 2 for user in range(40)}
+
+
 def test_accounts_that_are_later_found_automated_score_higher(spark, data_root):
     scored = queries.account_risk(spark, f"{data_root}/sf0.1")
     unseen = scored.where(F.isnull("known_verdict") & F.isnotnull("later_verdict"))

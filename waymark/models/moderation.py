@@ -7,7 +7,7 @@ together with three more habits: posting on a timer, answering at once, and subs
 
 from datetime import datetime
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from waymark.models.accounts import account_profiles
 from waymark.models.learning import SEED, as_vector, laid_out
 from waymark.operators.timeline import with_previous
 from waymark.sources.events import MESSAGE, user_events
-from waymark.sources.scratch import stage
+from waymark.sources.scratch import scratch_path, stage
 
 TREES, TREE_DEPTH = 100, 8
 # Two gaps between messages count as the same if they differ by no more than this share.
@@ -97,5 +97,9 @@ def account_risk(profiles: DataFrame, reviews: DataFrame, cut_off: datetime) ->
     if automated in (0, size):
         return described.select(*profiles.columns, F.lit((automated + 1) / (size + 2)).alias("score"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, minInstancesPerNode=2, seed=SEED)
-    scored = forest.fit(laid_out(examples, "user_id", size)).transform(described)
+    # A model fresh from training holds the session in its summary, and a session that has observed metrics cannot be
+    # sent to tasks. The stored model has the trees alone.
+    path = scratch_path(profiles.sparkSession, "forest")
+    forest.fit(laid_out(examples, "user_id", size)).save(path)
+    scored = RandomForestClassificationModel.load(path).transform(described)
     return scored.select(*profiles.columns, vector_to_array("probability")[1].alias("score"))
