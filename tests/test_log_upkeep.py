@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import day, event, event_log, message, reaction, subscription, write_folder
 from tests.compare import assert_same_rows, rows_of
+from tests.work import work_of
 from waymark import cli
 from waymark.plans import erasure, queries, refresh
 from waymark.plans.archive import EventArchive
@@ -65,6 +66,15 @@ def test_erasure_matches_exact_ids_in_any_actor_field_and_can_be_repeated(large_
         assert_same_rows(rows_of(erasure.without_users(edition, users)), rows_of(expected))
 
 
+def test_erasure_does_not_shuffle_the_rows_that_it_leaves_alone(large_spark):
+    kept = [message(user, day(9), to=user + 1) for user in range(10, 2010)]
+    log = event_log(large_spark, [*kept, message(7, day(0))])
+    with work_of(large_spark) as work:
+        found = rows_of(erasure.without_users(log, large_spark.sql("SELECT '7' AS user_id")))
+    assert_same_rows(found, rows_of(event_log(large_spark, kept)))
+    assert 0 < work["shuffleWriteRecords"] < len(kept) / 10
+
+
 def test_a_stopped_erasure_is_finished_and_leaves_only_the_new_edition(spark, tmp_path):
     events = [message(7, day(0)), message(8, day(300)), subscription(7, 1), subscription(8, 1)]
     scratch = tmp_path / "scratch"

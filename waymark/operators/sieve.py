@@ -1,6 +1,8 @@
 """Keeping wide rows out of a join that few of them would match."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A Bloom filter has at most this many words, which bounds its broadcast. It is sharp up to some 20 million keys.
@@ -12,9 +14,26 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     This is a blocked Bloom filter of fixed size. The more keys there are, the more other rows it suspects as well.
     """
+    probed, is_suspect = _probe(rows, keys)
+    return probed.where(is_suspect).select(*rows.columns), probed.where(~is_suspect).select(*rows.columns)
+
+
+def sieve_by_any(rows: DataFrame, values: Sequence[Column], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like ``sieve``, for rows of which any of several ``values`` may be a ``key``. Null matches nothing."""
+    # The columns go by number meanwhile, so that none can clash with those of the filter.
+    own = [f"_own_{number}" for number in range(len(rows.columns))]
+    tested = [f"_value_{number}" for number in range(len(values))]
+    marked = rows.select("*", *values, F.lit(False)).toDF(*own, *tested, "is_hit")
+    for name in tested:
+        probed, is_suspect = _probe(marked.withColumn("key", F.col(name)), keys)
+        marked = probed.select(*own, *tested, (F.col("is_hit") | F.isnotnull("key") & is_suspect).alias("is_hit"))
+    suspects, others = (marked.where(side).select(*own).toDF(*rows.columns) for side in ("is_hit", "NOT is_hit"))
+    return suspects, others
+
+
+def _probe(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
     word = F.expr(f"pmod(xxhash64(key), {SIEVE_WORDS}) AS word")
     mask = F.expr(" | ".join(f"shiftleft(1L, int((xxhash64(key) >> {shift}) & 63))" for shift in (32, 38, 44, 50)))
     words = keys.groupBy(word).agg(F.bit_or(mask).alias("bits"))
     probed = rows.select("*", word).join(F.broadcast(words), "word", "left")
-    is_suspect = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(is_suspect).select(*rows.columns), probed.where(~is_suspect).select(*rows.columns)
+    return probed, F.col("bits").bitwiseAND(mask).eqNullSafe(mask)

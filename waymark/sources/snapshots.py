@@ -54,7 +54,7 @@ def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     if foreign or files.is_file(spark, path):
         raise FileExistsError(f"{path} holds something other than an earlier snapshot")
     draft = _beside(path, f"draft-{uuid.uuid4().hex}")
-    rows.write.parquet(draft)
+    rows.write.parquet(draft, compression="zstd")
     files.move(spark, draft, _beside(path, "next"))
     _finish_replacement(spark, path)
     return read_snapshot(spark, path, rows.schema)
