@@ -12,9 +12,11 @@ from pyspark.errors import StreamingQueryException
 from tests import builders
 from tests.builders import DARWIN, PERTH, START, SYDNEY, day, event_log, message, reaction, subscription, three_cities
 from tests.compare import assert_matches_sql, rows_of
+from tests.work import work_of
 from waymark import catalog
 from waymark.dataset import Dataset
 from waymark.definitions import definition
+from waymark.operators import timeline
 from waymark.plans import incremental
 from waymark.session import run_together
 from waymark.sources.changelog import ChangeLog
@@ -44,6 +46,39 @@ def test_a_repeated_delivery_changes_nothing_and_untouched_users_are_not_rewritt
     assert live.table.changes(2).isEmpty() and live.messages.table.changes(2).isEmpty()
 
 
+def test_a_large_delivery_to_the_user_mart_shuffles_no_stored_message_of_other_months(large_spark, tmp_path):
+    delivery = [message(number % 10, day(100 + number / 100), PERTH) for number in range(2000)]
+
+    def rows_shuffled(stored: int) -> int:
+        live = incremental.UserMart(large_spark, f"{tmp_path}/{stored}", three_cities(large_spark))
+        history = [message(number % 10, day(90 * number / stored)) for number in range(stored)]
+        live.apply(event_log(large_spark, history), 0)
+        with work_of(large_spark) as work:
+            live.apply(event_log(large_spark, delivery), 1)
+        assert rows_of(live.read(), "act_city", "travel_count", "home_city_id") == [(2, 2, 1)] * 10
+        return work["shuffleWriteRecords"]
+
+    assert rows_shuffled(9000) == pytest.approx(rows_shuffled(900), abs=100)
+
+
+def test_the_user_mart_is_exact_when_months_are_cut_and_the_sieve_is_full(large_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_CUT", 2)
+    monkeypatch.setattr("waymark.operators.sieve.SIEVE_WORDS", 2)
+    log = builders.awkward_events(random.Random(3), 3000, datetime(2024, 8, 20), 100, range(1, 2500), range(7, 20))
+    folder = builders.write_folder(tmp_path / "data", log, cities=builders.AWKWARD_CITIES)
+    live = incremental.UserMart(large_spark, f"{tmp_path}/live", Dataset(large_spark, folder).cities)
+    for number, delivery in enumerate([log[100::2], log[101::2], log[:100]]):
+        live.apply(event_log(large_spark, delivery), number)
+    assert not live.legs.read().groupBy("user_id", "month").count().where("count > 1").isEmpty()
+    assert_matches_sql(live.read(), folder, definition("user_mart"))
+
+
+def test_a_user_mart_folder_with_daily_state_is_refused(spark, tmp_path):
+    (tmp_path / "user_days").mkdir()
+    with pytest.raises(ValueError, match="new folder"):
+        incremental.UserMart(spark, str(tmp_path), three_cities(spark)).apply(event_log(spark, [message(1)]), 0)
+
+
 def test_deliveries_can_neither_overtake_an_unfinished_one_nor_be_mixed_with_a_stream(spark, tmp_path):
     live, events = incremental.UserMart(spark, f"{tmp_path}/live", three_cities(spark)), event_log(spark, [message(1)])
     live.messages.apply(events, 0)

@@ -1,7 +1,7 @@
 """The user mart: where each user is now, where they have been and where they live.
 
 A single account may send a third of all messages, so messages are never partitioned by user alone. They are first
-reduced per hour or per day, which leaves each user a number of rows that the calendar bounds.
+reduced per hour, day or month, which leaves each user a number of rows that the calendar bounds.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from waymark.functions.clock import local_time, month_start
 from waymark.marts.enrichment import MESSAGE_ORDER
 from waymark.operators.ranking import first_per_key
-from waymark.operators.timeline import summarise_runs, with_previous
+from waymark.operators.timeline import in_month_slices, summarise_runs, with_previous
 from waymark.sources.schemas import USER_MART, conform
+from waymark.sources.scratch import stage
 
 # Active days in one city that make it a home.
 HOME_DAYS = 27
@@ -74,18 +75,44 @@ def arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
-def travel_history(messages: DataFrame) -> DataFrame:
-    """Per user, the number of visits and the names of the cities visited, in order.
+def monthly_legs(messages: DataFrame) -> DataFrame:
+    """All that the user mart needs of the messages, from one shuffle: a row per user, ``month`` and ``leg``.
 
-    Visits are sorted month by month, and only the finished lists of names meet in the user's row.
+    A month is one leg unless it holds a burst, and depends on no other month. ``last`` is the leg's last message,
+    ``names`` are its visits as if nothing came before, and ``days`` has each day's last time in every city.
     """
-    in_month = F.sort_array(F.collect_list(F.struct(*MESSAGE_ORDER, "city_name")))["city_name"]
+    message = [*MESSAGE_ORDER, "city_id", "city_name", *(["timezone"] if "timezone" in messages.columns else [])]
+    in_leg = Window.partitionBy("user_id", "leg").orderBy(*MESSAGE_ORDER)
+    on_day = Window.partitionBy("user_id", "leg", F.to_date("event_time"), "city_id", "city_name")
+    opens = opens_visit(F.lag("city_name").over(in_leg), F.col("city_name"))
+    visits = F.collect_list(F.when(F.col("opens"), F.struct("step", "city_name")))
+    return (
+        in_month_slices(messages.select("user_id", *message), "user_id", MESSAGE_ORDER, "leg")
+        .withColumns({"step": F.row_number().over(in_leg), "opens": opens})
+        .withColumn("ends_day", F.row_number().over(on_day.orderBy(F.desc("step"))) == 1)
+        .where("opens OR ends_day")
+        .groupBy("user_id", month_start("event_time").alias("month"), "leg")
+        .agg(
+            F.max_by(F.struct(*message), "step").alias("last"),
+            F.sort_array(visits)["city_name"].alias("names"),
+            F.collect_list(F.when(F.col("ends_day"), F.struct("event_time", "city_id", "city_name"))).alias("days"),
+        )
+    )
+
+
+def travel_history(messages: DataFrame) -> DataFrame:
+    """Per user, the number of visits and the names of the cities visited, in order."""
+    return travel_history_of_legs(monthly_legs(messages))
+
+
+def travel_history_of_legs(legs: DataFrame) -> DataFrame:
+    """Only the finished lists of names meet in the user's row. A leg's first visit may continue the one before."""
+    came_from = F.lag("last.city_name").over(Window.partitionBy("user_id").orderBy("month", "leg"))
+    names = F.when(opens_visit(came_from, F.get("names", 0)), F.col("names"))
     return (
-        arrivals(messages)
-        .groupBy("user_id", month_start("event_time").alias("month"))
-        .agg(in_month.alias("names"))
+        legs.withColumn("names", names.otherwise(F.slice("names", 2, F.size("names"))))
         .groupBy("user_id")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("month", "names")))["names"]).alias("names"))
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("month", "leg", "names")))["names"]).alias("names"))
         .selectExpr("user_id", "bigint(size(names)) AS travel_count", "array_compact(names) AS travel_array")
     )
 
@@ -145,20 +172,13 @@ def home_city(messages: DataFrame, min_days: int = HOME_DAYS, max_gap_days: int
     )
 
 
-def landmark_messages(messages: DataFrame) -> DataFrame:
-    """Of messages with their ``day``, enough to give the same user mart; one may be listed twice.
-
-    These are each day's last message from every city, and all that don't just repeat the city name before them on
-    their day. So the landmarks of a day depend on no other day.
-    """
-    turns = with_previous(messages, "user_id", MESSAGE_ORDER, ["day", "city_name"]).where(
-        "(previous.day = day AND previous.city_name = city_name) IS NOT TRUE"
-    )
-    lasts = first_per_key(messages, ["user_id", "day", "city_id", "city_name"], list(map(F.desc, MESSAGE_ORDER)))
-    return turns.drop("previous").unionByName(lasts)
-
-
 def user_mart(messages: DataFrame, min_days: int = HOME_DAYS, max_gap_days: int | None = None) -> DataFrame:
     """One row per user: current city, local time of the last message, travel history and home city, if any."""
-    profile = current_city(messages).join(travel_history(messages), "user_id")
-    return conform(profile.join(home_city(messages, min_days, max_gap_days), "user_id", "left"), USER_MART)
+    return user_mart_of_legs(stage(monthly_legs(messages)), min_days, max_gap_days)
+
+
+def user_mart_of_legs(legs: DataFrame, min_days: int = HOME_DAYS, max_gap_days: int | None = None) -> DataFrame:
+    """The user mart from stored ``monthly_legs``. Days are unpacked only once they are with their user."""
+    days = legs.select("user_id", "days").repartition("user_id").select("user_id", F.inline("days"))
+    profile = current_city(legs.select("user_id", "last.*")).join(travel_history_of_legs(legs), "user_id")
+    return conform(profile.join(home_city(days, min_days, max_gap_days), "user_id", "left"), USER_MART)

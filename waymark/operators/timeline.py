@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from waymark.functions.clock import time_slot
+from waymark.functions.clock import month_start, time_slot
 from waymark.session import is_broadcastable, shuffle_width
 
 # Bursts are cut at a hash sample of the rows, which only places the borders. Its size bounds what is broadcast,
@@ -29,10 +29,10 @@ def _sampled_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return drawn.orderBy(draw).limit(CUTS_PER_TASK * shuffle_width(rows.sparkSession))
 
 
-def _in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, a number that never falls along a key's rows in ``order``."""
+def _in_slices(rows: DataFrame, key: str, order: Sequence[str], period: Column | None = None) -> DataFrame:
+    """Add ``_slice``, a number that never falls along a key's rows in ``order``. ``period`` stands in for the hour."""
     max_cuts = CUTS_PER_TASK * shuffle_width(rows.sparkSession)
-    hours = rows.withColumn("_slice", time_slot(order[0]) * (max_cuts + 1))
+    hours = rows.withColumn("_slice", (time_slot(order[0]) if period is None else period) * (max_cuts + 1))
     if is_broadcastable(rows):
         return hours
     place = F.struct(*order)
@@ -54,6 +54,11 @@ def _in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     )
 
 
+def in_month_slices(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's calendar months in a column ``name``. A month that holds a burst is cut into several."""
+    return _in_slices(rows, key, order, F.unix_date(month_start(order[0])).cast("long")).toDF(*rows.columns, name)
+
+
 def _in_few_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Like ``_in_slices``, but a key whose whole history is smaller than a burst is sliced by year."""
     year = time_slot(order[0], LONG_SLICE_SECONDS)

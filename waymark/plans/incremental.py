@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from waymark.functions.clock import month_start
 from waymark.functions.columns import ordered_pair
 from waymark.marts import enrichment, friends, users, zones
 from waymark.marts.friends import PAIR
 from waymark.operators.proximity import distance_join, in_own_cell, in_reached_cells, in_space, reach_km
 from waymark.operators.ranking import top_per_key
+from waymark.operators.sieve import sieve
 from waymark.operators.skew import spread_join
 from waymark.plans.live import LiveTable
-from waymark.session import run_together
-from waymark.sources import schemas
-from waymark.sources.changelog import ADDED, RETRACTED, difference, on_days_of, on_keys_of, signed
+from waymark.session import is_broadcastable, run_together
+from waymark.sources import files, schemas
+from waymark.sources.changelog import ADDED, RETRACTED, difference, near_keys_of, on_days_of, on_keys_of, signed
 from waymark.sources.events import MESSAGE
 from waymark.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
 from waymark.sources.scratch import stage
@@ -37,15 +39,23 @@ class EnrichedMessages(LiveTable):
             if not self.table.versions():
                 return signed(incoming, ADDED)
             incoming = stage(incoming, self.spark)
-            stored = on_keys_of(stored, incoming, "message_id")
-            rivals = stored.join(incoming, stored["message_id"].eqNullSafe(incoming["message_id"]), "left_semi")
-            # A stored row wins a full tie. Where it loses, it is retracted and the winner added.
-            both = signed(rivals, RETRACTED).unionByName(signed(incoming, ADDED))
-            ranked = top_per_key(both, ["message_id"], [*enrichment.version_order(both), "sign"], 2)
-            return ranked.where((F.col("rank") == 1) == (F.col("sign") == ADDED))
+            rivals = near_keys_of(on_keys_of(stored, incoming, "message_id"), incoming, ["message_id"])
+            if is_broadcastable(incoming):
+                return self._contest(rivals, incoming)
+            # Nearly all ids of a large delivery are new, and their rows need not be shuffled again.
+            rivals, key = stage(rivals), F.col("message_id").alias("key")
+            contested, new = (part.drop("key") for part in sieve(incoming.select("*", key), rivals.select(key)))
+            return self._contest(rivals, contested).unionByName(signed(new, ADDED))
 
         self.table.commit(delivery, merge)
 
+    @staticmethod
+    def _contest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """A stored row wins a full tie. Where it loses, it is retracted and the winner added."""
+        both = signed(stored, RETRACTED).unionByName(signed(incoming, ADDED))
+        ranked = top_per_key(both, ["message_id"], [*enrichment.version_order(both), "sign"], 2)
+        return ranked.where((F.col("rank") == 1) == (F.col("sign") == ADDED)).drop("rank")
+
     def read(self) -> DataFrame:
         return self.table.read().drop("distance_km")
 
@@ -55,44 +65,50 @@ class EnrichedMessages(LiveTable):
 
 
 class UserMart(LiveTable):
-    """The user mart, worked out from each user's landmark messages: the few per day that the mart depends on.
+    """The user mart, worked out from each user's monthly legs.
 
-    Only the days on which a user gained or lost a message are read again.
+    Only the months in which a user gained or lost a message are read again.
     """
 
     MESSAGE = schema_of(event_time=TIMESTAMP, message_id=STRING, city_id=INT, city_name=STRING, timezone=STRING)
+    MONTH = schema_of(user_id=STRING, month=DATE)
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
         super().__init__(spark, folder)
         self.messages = EnrichedMessages(spark, folder, cities, with_text=False)
-        self.trail = self._stored("trail", schema_of(*self.MESSAGE, user_id=STRING, day=DATE), ["message_id"], "day")
-        schema = schema_of(user_id=STRING, day=DATE, landmarks=ArrayType(self.MESSAGE))
-        self.days = self._stored("user_days", schema, ["user_id", "day"])
+        self.trail = self._stored("trail", schema_of(*self.MESSAGE, *self.MONTH), ["message_id"], "month", ["user_id"])
+        days = ArrayType(schema_of(event_time=TIMESTAMP, city_id=INT, city_name=STRING))
+        schema = schema_of(*self.MONTH, leg=LONG, last=self.MESSAGE, names=ArrayType(STRING), days=days)
+        self.legs = self._stored("user_legs", schema, [*self.MONTH.names, "leg"])
         self.table = self._stored("user_mart", schemas.USER_MART, ["user_id"])
 
+    def apply(self, events: DataFrame, delivery: int) -> None:
+        if files.exists(self.spark, f"{self.folder}/user_days"):
+            raise ValueError(f"{self.folder} keeps its state by day; replay the log into a new folder")
+        super().apply(events, delivery)
+
     def _take_in(self, events: DataFrame, delivery: int) -> None:
         self.messages.apply(events, delivery)
-        dated = self.messages.table.changes(delivery).withColumn("day", F.to_date("event_time"))
-        touched = stage(self.trail.commit(delivery, lambda _: dated).select(*self.days.keys).distinct())
-
-        def touched_part(stored: DataFrame, *keys: str) -> DataFrame:
-            return on_keys_of(stored, touched, "user_id").join(touched, list(keys), "left_semi")
-
-        def summarise(stored: DataFrame) -> DataFrame:
-            trail = on_days_of(self.trail.read(before=delivery + 1), touched, "day")
-            landmarks = users.landmark_messages(stage(trail.join(touched, self.days.keys, "left_semi")))
-            per_day = landmarks.groupBy(*self.days.keys).agg(
-                F.sort_array(F.collect_set(F.struct(*self.MESSAGE.names))).alias("landmarks")
-            )
-            return difference(touched_part(stored, *self.days.keys), per_day)
-
-        def update(stored: DataFrame) -> DataFrame:
-            days = touched_part(self.days.read(before=delivery + 1), "user_id")
-            history = stage(days).select("user_id", F.inline("landmarks"))
-            return difference(touched_part(stored, "user_id"), users.user_mart(history))
-
-        self.days.commit(delivery, summarise)
-        self.table.commit(delivery, update)
+        month = self.MONTH.names
+        dated = self.messages.table.changes(delivery).withColumn("month", month_start("event_time"))
+        changed = self.trail.commit(delivery, lambda _: dated.hint("rebalance", "month"))
+        touched = stage(changed.select(*month).distinct())
+
+        def of_touched_users(stored: DataFrame) -> DataFrame:
+            return on_keys_of(stored, touched, "user_id").join(touched, "user_id", "left_semi")
+
+        earlier = of_touched_users(self.legs.read(before=delivery))
+        earlier = stage(earlier.join(touched.withColumn("is_stale", F.lit(True)), month, "left"))
+
+        def summarise(_: DataFrame) -> DataFrame:
+            trail = on_keys_of(on_days_of(self.trail.read(before=delivery + 1), touched, "month"), touched, "user_id")
+            legs = users.monthly_legs(near_keys_of(trail, touched, month)).join(touched, month, "left_semi")
+            return signed(earlier.where("is_stale").drop("is_stale"), RETRACTED).unionByName(signed(legs, ADDED))
+
+        fresh = self.legs.commit(delivery, summarise).where(F.col("sign") == ADDED).drop("sign")
+        history = earlier.where("is_stale IS NULL").drop("is_stale").unionByName(fresh)
+        profiles = users.user_mart_of_legs(history)
+        self.table.commit(delivery, lambda stored: difference(of_touched_users(stored), profiles))
 
 
 class UserEndpoints(LiveTable):

@@ -8,7 +8,7 @@ Every piece of state is sorted by the day or the id that deliveries look it up b
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,8 +47,10 @@ class LiveTable(ABC):
     def _take_in(self, events: DataFrame, delivery: int) -> None:
         """Commit the delivery to every change log, and to ``table`` last."""
 
-    def _stored(self, name: str, schema: StructType, keys: list[str] | None = None, order: str = "") -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, keys, order)
+    def _stored(
+        self, name: str, schema: StructType, keys: list[str] | None = None, order: str = "", then_by: Sequence[str] = ()
+    ) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, keys, order, then_by)
 
     def _change_logs(self) -> Iterator[ChangeLog]:
         for part in vars(self).values():

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.functions.columns import same_keys
-from waymark.session import estimated_bytes
+from waymark.operators.sieve import sieve
+from waymark.session import estimated_bytes, is_broadcastable
 from waymark.sources import files
 from waymark.sources.schemas import DATE, INT, LONG, TIMESTAMP, conform, schema_of
 from waymark.sources.scratch import stage
@@ -77,18 +78,37 @@ def on_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.where(listed | F.col(key).isNull() if None in values else listed)
 
 
+def near_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Narrow a table to the ``keys`` of a stored ``batch`` of any size, without shuffling it. Null matches null.
+
+    A large batch lets some other keys through as well, each with all of its rows.
+    """
+    if is_broadcastable(batch):
+        return stored.join(F.broadcast(batch), same_keys(stored, batch, keys), "left_semi")
+    key = F.xxhash64(*keys).alias("key")
+    return sieve(stored.select("*", key), batch.select(key))[0].drop("key")
+
+
 class ChangeLog:
     """A table at ``path`` with at most one row per key, written by one job at a time. Null is a key like any other.
 
-    Its files are sorted by ``order``, or else by the first key. That is the column to narrow reads by.
+    Its files are sorted by ``order``, or else by the first key. That is the column to narrow reads by. Rows that
+    tie in it are sorted by the ``then_by`` columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] | None = None, order: str = ""
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str] | None = None,
+        order: str = "",
+        then_by: Sequence[str] = (),
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.keys = list(keys or schema.names)
         self.order = order or self.keys[0]
+        self._sorting = [self.order, *then_by]
         self._compacted = f"{path}/compacted"
 
     def versions(self) -> list[int]:
@@ -138,7 +158,8 @@ class ChangeLog:
     def compact(self) -> None:
         """Store the current rows in one piece. Reads start from there, and older versions can be archived."""
         for version in set(self.versions()[-1:]) - set(self._complete(self._compacted)):
-            self._write(signed(self.read().repartitionByRange(self.order, *self.keys), ADDED), self._compacted, version)
+            rows = self.read().repartitionByRange(*self._sorting, *self.keys)
+            self._write(signed(rows, ADDED), self._compacted, version)
 
     def _live_rows(self, before: int | None) -> DataFrame:
         def visible(root: str) -> list[int]:
@@ -155,7 +176,7 @@ class ChangeLog:
         return rows.drop("sign")
 
     def _write(self, changes: DataFrame, root: str, version: int) -> None:
-        in_order = conform(changes, schema_of(*self.schema, sign=INT)).sortWithinPartitions("sign", self.order)
+        in_order = conform(changes, schema_of(*self.schema, sign=INT)).sortWithinPartitions("sign", *self._sorting)
         writer = in_order.write.partitionBy("sign").option("parquet.page.row.count.limit", ROWS_PER_PAGE)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.option("partitionOverwriteMode", "static").parquet(f"{root}/version={version}", mode="overwrite")
