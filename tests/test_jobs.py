@@ -1,6 +1,7 @@
 """The stored jobs: what they write, and how they behave when stopped, restarted or given faulty input."""
 
 import logging
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,8 +9,9 @@ import pytest
 
 from tests.builders import DARWIN, PERTH, RAW_CITIES, START, day, event, message, reaction, subscription, write_events
 from tests.compare import rows_of
+from tests.work import work_of
 from waymark import cli
-from waymark.marts import zones
+from waymark.marts import enrichment, zones
 from waymark.plans import jobs, refresh, revisions, validation
 from waymark.sources import schemas, snapshots
 from waymark.sources.cities import read_cities
@@ -65,6 +67,21 @@ def test_enrichment_stores_in_time_order_and_reports_its_counts(spark, events, c
     assert "4 located messages, 1 of them without a readable time" in caplog.text
 
 
+def test_enrichment_shuffles_the_texts_once_and_still_merges_repeated_ids(spark, cities, output, tmp_path):
+    # The texts are made up of random digits, so that they don't compress.
+    rng, ids = random.Random(0), [*range(1000), 3, 3, 4, None, None]
+    log = [
+        message(1, day(rng.random()), (-33 - rng.random(), 151.0), message_id=number, message=rng.randbytes(1000).hex())
+        for number in ids
+    ]
+    events = write_events(tmp_path / "texts.parquet", [*log, message(1, "n/a", message_id=5)])
+    with work_of(spark) as work:
+        stored = jobs.build_enriched(spark, events, cities, output)
+    expected = enrichment.enrich_messages(spark.read.parquet(events), read_cities(spark, cities))
+    assert rows_of(stored) == rows_of(expected) and stored.count() == 1001
+    assert 0 < work["shuffleWriteBytes"] < 1.5 * 2000 * len(log)
+
+
 def test_without_a_usable_city_all_four_tables_are_empty(spark, run, cities, output, caplog):
     caplog.set_level(logging.INFO, "waymark")
     Path(cities).write_text("id;city;lat;lng\n")

@@ -7,6 +7,7 @@ from waymark.functions.columns import or_zero
 from waymark.functions.geo import is_finite
 from waymark.operators.geocoding import nearest_city
 from waymark.operators.ranking import first_per_key
+from waymark.operators.sieve import sieve
 from waymark.sources.events import MESSAGE, typed_events
 from waymark.sources.schemas import ENRICHED
 
@@ -71,6 +72,25 @@ def in_time_order(messages: DataFrame) -> DataFrame:
     return messages.orderBy(*MESSAGE_ORDER)
 
 
+def repeated_ids(located: DataFrame) -> DataFrame:
+    """Each ``message_id`` that has several versions. All null ids count as one id."""
+    return located.groupBy("message_id").count().where("count > 1").select("message_id")
+
+
+def enrich_in_time_order(located: DataFrame, cities: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``enrich_located`` in time order, given the ``repeated_ids``, at the cost of little more than the sort.
+
+    Only the versions of those ids compete, and the others get their city after the sort's shuffle.
+    """
+    keyed = located.withColumn("key", F.col("message_id"))
+    contested, alone = sieve(keyed, repeated.selectExpr("message_id AS key"))
+    winners = enrich_located(contested, cities).withColumnsRenamed({"lat_msg": "lat", "lon_msg": "lon"})
+    # The generator holds back the filter, which would otherwise parse each time a second time.
+    timed = timed_messages(alone.withColumn("event_time", F.explode(F.array("event_time"))))
+    kept = timed.select(*located.columns).unionByName(winners.select(*located.columns))
+    return in_time_order(place_messages(kept.repartitionByRange(*MESSAGE_ORDER), cities).drop("distance_km"))
+
+
 def message_audit(events: DataFrame) -> DataFrame:
     """One row that accounts for every raw message: how many the enrichment drops, merges and keeps."""
     usable = is_located() & F.col("event_time").isNotNull()

@@ -10,18 +10,21 @@ from waymark.functions.clock import DEFAULT_TIMEZONE
 from waymark.marts import enrichment, friends, users, zones
 from waymark.sources.cities import read_cities
 from waymark.sources.events import read_events
+from waymark.sources.scratch import scratch_scope, stage
 from waymark.sources.snapshots import Paths, read_enriched, write_snapshot
 
 log = logging.getLogger(__name__)
 
 
 def store_enriched(events: DataFrame, cities: DataFrame, output_path: str) -> DataFrame:
-    """Store the enriched messages in time order. The located and untimed ones are counted in the same pass."""
-    counts = Observation()
-    located = enrichment.located_messages(events).observe(
+    """Store the enriched messages in time order. The pass that finds repeated ids counts the located and untimed."""
+    counts, located = Observation(), enrichment.located_messages(events)
+    counted = located.select(*enrichment.MESSAGE_ORDER).observe(
         counts, F.count("*").alias("located"), F.count_if(F.col("event_time").isNull()).alias("untimed")
     )
-    stored = write_snapshot(enrichment.in_time_order(enrichment.enrich_located(located, cities)), output_path)
+    with scratch_scope(events.sparkSession):
+        repeated = stage(enrichment.repeated_ids(counted))
+        stored = write_snapshot(enrichment.enrich_in_time_order(located, cities, repeated), output_path)
     if stored.isEmpty():
         # Spark drops the counters of a plan that it finds to be empty.
         seen = enrichment.message_audit(events).first()
